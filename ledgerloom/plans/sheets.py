@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import cells as C
 from ledgerloom.operators import ordering as O
-from ledgerloom.operators.documents import assemble_documents, gate_documents
+from ledgerloom.operators.documents import (assemble_documents, balance_entries, consolidate_lines,
+                                             gate_documents)
+from ledgerloom.plans import sqltext as Q
 from ledgerloom.sources.tables import Tables, business_columns
 
 
@@ -225,7 +227,6 @@ def consolidate_stock_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
                      C.parse_number("price_unit").alias("price"))
     d = d.where(F.col("transfer_name").isNotNull() & F.col("product").isNotNull()
                 & F.col("qty").isNotNull())
-    from ledgerloom.operators.documents import consolidate_lines
     out = consolidate_lines(d, ["transfer_name", "product"], "qty", "price")
     return out.select("transfer_name", "product", "qty", "weighted_price", "mean_price", "first_row")
 
@@ -259,6 +260,170 @@ def balance_journal_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = d.where(F.col("document_number").isNotNull())
     debit = F.coalesce(C.parse_number("debit"), F.lit(0))
     credit = F.coalesce(C.parse_number("credit"), F.lit(0))
-    from ledgerloom.operators.documents import balance_entries
     return balance_entries(d.withColumn("_d", debit).withColumn("_c", credit),
                            "document_number", "_d", "_c")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ---
+
+_ORDERS = Q.distinct_rows("order_sheet_rows")
+_STOCK = Q.distinct_rows("stock_sheet_rows")
+
+FILL_DOWN_HEADERS_SQL = f"""
+SELECT _source, _row, {Q.filled('ref_name')} AS ref_name, {Q.filled('date_order')} AS date_order,
+       {Q.filled('partner_code')} AS partner_code
+FROM {_ORDERS}
+"""
+
+ORDER_LINE_GATES_SQL = f"""
+WITH k AS (SELECT *, {Q.filled('ref_name')} AS order_name FROM {_ORDERS}),
+b AS (SELECT order_name, ({Q.cell('product_id')} IS NULL OR coalesce({Q.number('product_uom_qty')} <= 0, TRUE)) AS bad
+      FROM k WHERE order_name IS NOT NULL)
+SELECT order_name, CAST(count(*) FILTER (WHERE NOT bad) AS INT) AS good_lines,
+       CAST(count(*) FILTER (WHERE bad) AS INT) AS bad_lines,
+       CASE WHEN count(*) FILTER (WHERE NOT bad) > 0 THEN 'keep' ELSE 'reject' END AS drop_line_status,
+       CASE WHEN count(*) FILTER (WHERE bad) > 0 THEN 'reject' ELSE 'keep' END AS reject_document_status
+FROM b GROUP BY order_name
+"""
+
+ORDER_DOCUMENTS_SQL = f"""
+WITH k AS (SELECT *, coalesce({Q.filled('ref_name')}, 'UNNAMED_' || _source || ':' || _row) AS order_name
+           FROM {_ORDERS})
+SELECT order_name,
+       arg_min_null(date_order, (_source, _row)) AS date_order,
+       arg_min_null(partner_code, (_source, _row)) AS partner_code,
+       arg_min_null(warehouse_id, (_source, _row)) AS warehouse_id,
+       list(product_id ORDER BY _source, _row) AS lines,
+       list(DISTINCT _source ORDER BY _source) AS sources
+FROM k GROUP BY order_name
+"""
+
+ORDER_LINE_NUMBERS_SQL = f"""
+WITH k AS (SELECT *, {Q.filled('ref_name')} AS order_name FROM {_ORDERS})
+SELECT order_name, _source, _row,
+       CAST(row_number() OVER (PARTITION BY order_name ORDER BY _source, _row) AS INT) AS sequence
+FROM k WHERE order_name IS NOT NULL AND {Q.cell('product_id')} IS NOT NULL
+"""
+
+ORDER_PARTS_SQL = f"""
+WITH k AS (SELECT *, {Q.filled('ref_name')} AS order_name FROM {_ORDERS}),
+p AS (SELECT _source, _row, order_name,
+             row_number() OVER (PARTITION BY order_name ORDER BY _source, _row) AS pos,
+             count(*) OVER (PARTITION BY order_name) AS n
+      FROM k WHERE order_name IS NOT NULL)
+SELECT _source, _row, order_name,
+       CASE WHEN n > 500 THEN order_name || '-' || CAST(CAST(ceil(pos / 500.0) AS BIGINT) AS VARCHAR)
+            ELSE order_name END AS part_name
+FROM p
+"""
+
+SHEET_ROW_COPIES_SQL = """
+SELECT _source, _row, any_value(ref_name) AS ref_name, any_value(product_id) AS product_id,
+       count(*) AS copies
+FROM order_sheet_rows GROUP BY _source, _row
+"""
+
+BLANK_CELLS_SQL = f"""
+SELECT _source, _row, {Q.cell('ref_name')} AS ref_name, {Q.cell('partner_code')} AS partner_code,
+       {Q.cell('product_id')} AS product_id, {Q.cell('product_uom_qty')} AS product_uom_qty,
+       {Q.cell('note')} AS note
+FROM order_sheet_rows
+WHERE coalesce({', '.join(Q.cell(c) for c in ('ref_name', 'date_order', 'commitment_date',
+    'client_order_ref', 'old_code_partner', 'partner_code', 'partner_id', 'partner_shipping_id',
+    'pricelist_id', 'warehouse_id', 'old_product_code', 'product_id', 'product_name',
+    'product_uom_qty', 'price_unit', 'tax_id', 'user_id', 'team_id', 'discount_fixed', 'discount',
+    'note', 'tags'))}) IS NOT NULL
+"""
+
+_VALIDATED = f"""
+WITH f AS (SELECT *, {Q.filled('ref_name')} AS ref, {Q.filled('date_order')} AS d FROM {_ORDERS}),
+wh AS (SELECT DISTINCT lower({Q.trim('name')}) AS w FROM setup_codes WHERE kind = 'warehouse'),
+v AS (SELECT f.*, list_filter([
+          CASE WHEN ref IS NULL THEN 'missing_key' END,
+          CASE WHEN {Q.date('d', ('dmy',))} IS NULL THEN 'bad_date' END,
+          CASE WHEN coalesce({Q.number('product_uom_qty')} <= 0, TRUE) THEN 'bad_quantity' END,
+          CASE WHEN {Q.cell('warehouse_id')} IS NOT NULL AND lower({Q.cell('warehouse_id')}) NOT IN (SELECT w FROM wh)
+               THEN 'unknown_warehouse' END], lambda x: x IS NOT NULL) AS errors
+      FROM f)
+"""
+
+ORDER_ROW_ERRORS_SQL = _VALIDATED + "SELECT _source, _row, errors FROM v"
+
+TOP_ERROR_ORDERS_SQL = _VALIDATED + """
+SELECT CAST(row_number() OVER (ORDER BY errors DESC, order_name) AS INT) AS rank, order_name, errors FROM (
+  SELECT ref AS order_name, CAST(sum(len(errors)) AS BIGINT) AS errors FROM v
+  WHERE ref IS NOT NULL GROUP BY ref) ORDER BY errors DESC, order_name LIMIT 10
+"""
+
+KEY_COLUMN_SQL = f"""
+WITH c AS (SELECT _source, count({Q.cell('ref_name')}) AS a, count({Q.cell('client_order_ref')}) AS b,
+                  count({Q.cell('partner_code')}) AS p
+           FROM order_sheet_rows GROUP BY _source)
+SELECT _source,
+       CASE WHEN greatest(a, b, p) = 0 THEN 'generated' WHEN a >= b AND a >= p THEN 'ref_name'
+            WHEN b >= p THEN 'client_order_ref' ELSE 'partner_code' END AS key_column,
+       CAST(greatest(a, b, p) AS BIGINT) AS filled
+FROM c
+"""
+
+PRICE_PROFILE_SQL = f"""
+WITH d AS (SELECT {Q.code('product_id')} AS product, {Q.number('price_unit', 'DOUBLE')} AS p FROM {_ORDERS})
+SELECT product, count(*) AS price_count, avg(p) AS mean_price, min(p) AS min_price, max(p) AS max_price
+FROM d WHERE product IS NOT NULL AND p IS NOT NULL GROUP BY product
+"""
+
+LATE_FILES_SQL = f"""
+SELECT _source, received_at, earliest_date, lag_days FROM (
+  SELECT _source, max(received_at) AS received_at, min({Q.iso_date('date_order')}) AS earliest_date,
+         CAST(CAST(max(received_at) AS DATE) - min({Q.iso_date('date_order')}) AS INT) AS lag_days
+  FROM order_sheet_rows GROUP BY _source) WHERE lag_days > 14
+"""
+
+STOCK_SEGMENTS_SQL = f"""
+WITH s AS (SELECT _source, _row, {Q.cell('name')} AS n,
+                  lag({Q.cell('name')}) OVER (PARTITION BY _source ORDER BY _row) AS p,
+                  row_number() OVER (PARTITION BY _source ORDER BY _row) AS rn
+           FROM {_STOCK})
+SELECT _source, _row, CAST(1 + sum(CASE WHEN rn > 1 AND (n IS NULL OR p IS NULL OR n <> p) THEN 1 ELSE 0 END)
+       OVER (PARTITION BY _source ORDER BY _row ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS group_id
+FROM s
+"""
+
+TRANSFER_GROUP_FILL_SQL = f"""
+WITH k AS (SELECT *, {Q.filled('name')} AS transfer_name FROM {_STOCK}),
+g AS (SELECT transfer_name,
+             arg_min({Q.cell('location_dest_id')}, (_source, _row)) FILTER (WHERE {Q.cell('location_dest_id')} IS NOT NULL) AS l,
+             arg_min({Q.cell('picking_type_id')}, (_source, _row)) FILTER (WHERE {Q.cell('picking_type_id')} IS NOT NULL) AS t
+      FROM k WHERE transfer_name IS NOT NULL GROUP BY transfer_name)
+SELECT _source, _row, k.transfer_name, coalesce({Q.cell('location_dest_id')}, g.l) AS location_dest_id,
+       coalesce({Q.cell('picking_type_id')}, g.t) AS picking_type_id
+FROM k JOIN g USING (transfer_name)
+"""
+
+STOCK_CONSOLIDATION_SQL = f"""
+WITH k AS (SELECT *, {Q.filled('name')} AS transfer_name FROM {_STOCK}),
+d AS (SELECT transfer_name, {Q.cell('product_id')} AS product, _source, _row,
+             {Q.number('product_uom_qty')} AS q, {Q.number('price_unit')} AS p FROM k)
+SELECT transfer_name, product, CAST(sum(q) AS DECIMAL(22,4)) AS qty,
+       CASE WHEN sum(q) <> 0 THEN CAST(sum(q * coalesce(p, 0)) / sum(q) AS DOUBLE) END AS weighted_price,
+       avg(CAST(p AS DOUBLE)) AS mean_price,
+       arg_min(_source || ':' || _row, (_source, _row)) AS first_row
+FROM d WHERE transfer_name IS NOT NULL AND product IS NOT NULL AND q IS NOT NULL
+GROUP BY transfer_name, product
+"""
+
+TRIAL_LINES_SQL = f"""
+WITH k AS (SELECT *, {Q.filled('name')} AS tn FROM {_STOCK})
+SELECT CAST(row_number() OVER (ORDER BY tn COLLATE "C" NULLS LAST, scheduled_date COLLATE "C" NULLS LAST,
+         CASE WHEN regexp_full_match({Q.cell('sequence')}, '[+-]?[0-9]+') THEN TRY_CAST({Q.cell('sequence')} AS INT) END NULLS LAST,
+         _source, _row) AS INT) AS rank, _source, _row, tn AS name
+FROM k ORDER BY rank LIMIT 100
+"""
+
+JOURNAL_BALANCES_SQL = f"""
+WITH k AS (SELECT *, {Q.filled('document_number', within='_source')} AS doc FROM {Q.distinct_rows('journal_sheet_rows')})
+SELECT doc AS document_number, CAST(sum(coalesce({Q.number('debit')}, 0)) AS DECIMAL(22,4)) AS total_debit,
+       CAST(sum(coalesce({Q.number('credit')}, 0)) AS DECIMAL(22,4)) AS total_credit,
+       round(sum(coalesce({Q.number('debit')}, 0)) - sum(coalesce({Q.number('credit')}, 0)), 2) = 0 AS balanced
+FROM k WHERE doc IS NOT NULL GROUP BY doc
+"""
