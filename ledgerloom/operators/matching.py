@@ -3,7 +3,7 @@
 The central operator is :func:`resolve`: ordered tiers of equality or substring
 tests, where the first tier with any match wins and, inside it, the lowest id
 wins.  Work is done once per distinct key, never per row, and substring tiers
-only see keys that earlier tiers left unresolved.
+only see keys that the equality tiers left unresolved.
 
 Substring tests (``master contains cell``) would be a nested loop if written
 naively.  :func:`contains_pairs` blocks them instead: every master value is
@@ -27,7 +27,8 @@ from ledgerloom.operators.ordering import join_back
 class Tier:
     """One step of a prioritised lookup.
 
-    ``cell`` is computed on the input rows and ``master`` on the master rows;
+    ``cell`` is computed on the input rows and ``master`` on the master rows
+    (a list of master expressions means "any of them");
     both should already be normalised (trimmed, case-folded) the same way.
     ``op`` is ``eq`` (equal) or ``contains`` (the master key contains the cell
     key, as literal text).  ``where`` restricts the master rows of this tier.
@@ -35,7 +36,7 @@ class Tier:
 
     name: str
     cell: Column
-    master: Column
+    master: Column | list
     op: str = "eq"
     where: Column | None = None
 
@@ -45,38 +46,41 @@ def _grams(c: str, n: int) -> Column:
         f"transform(sequence(1, greatest(length({c}) - {n} + 1, 1)), i -> substring({c}, i, {n}))"))
 
 
-def contains_pairs(needles: DataFrame, hay: DataFrame) -> DataFrame:
-    """All ``(v, id)`` where ``hay.h`` contains ``needles.v`` as literal text.
+def contains_pairs(needles: DataFrame, hay: DataFrame, tags: tuple[str, ...] = ()) -> DataFrame:
+    """All ``(*tags, v, id)`` where ``hay.h`` contains ``needles.v`` as literal text.
 
-    ``needles`` has a string column ``v``; ``hay`` has ``id`` and ``h``.
+    ``needles`` has a string column ``v``; ``hay`` has ``id`` and ``h``.  Rows
+    only meet rows with equal ``tags`` columns (e.g. a tier number), so several
+    independent substring lookups share one pass.
     """
-    needles = needles.select("v").where(F.length("v") > 0).distinct()
-    hay = hay.select("id", "h").where(F.col("h").isNotNull())
-    postings = hay.select("id", "h", F.explode(_grams("h", 3)).alias("g"))
-    freq = postings.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+    t = list(tags)
+    needles = needles.select(*t, "v").where(F.length("v") > 0).distinct()
+    hay = hay.select(*t, "id", "h").where(F.col("h").isNotNull())
+    postings = hay.select(*t, "id", "h", F.explode(_grams("h", 3)).alias("g"))
+    freq = postings.groupBy(*t, "g").agg(F.count(F.lit(1)).alias("n"))
     long_ = needles.where(F.length("v") >= 3)
-    picked = (long_.select("v", F.explode(_grams("v", 3)).alias("g"))
-              .join(freq, "g", "left").fillna(0, ["n"])
-              .groupBy("v").agg(F.min(F.struct("n", "g")).getField("g").alias("g")))
-    long_pairs = (picked.join(postings, "g")
-                  .where(F.instr(F.col("h"), F.col("v")) > 0).select("v", "id"))
-    short_grams = hay.select("id", F.explode(F.array_distinct(F.concat(
+    picked = (long_.select(*t, "v", F.explode(_grams("v", 3)).alias("g"))
+              .join(freq, [*t, "g"], "left").fillna(0, ["n"])
+              .groupBy(*t, "v").agg(F.min(F.struct("n", "g")).getField("g").alias("g")))
+    long_pairs = (picked.join(postings, [*t, "g"])
+                  .where(F.instr(F.col("h"), F.col("v")) > 0).select(*t, "v", "id"))
+    short_grams = hay.select(*t, "id", F.explode(F.array_distinct(F.concat(
         _grams("h", 1), _grams("h", 2)))).alias("v"))
-    short_pairs = needles.where(F.length("v") < 3).join(short_grams, "v").select("v", "id")
+    short_pairs = needles.where(F.length("v") < 3).join(short_grams, [*t, "v"]).select(*t, "v", "id")
     return long_pairs.unionByName(short_pairs).distinct()
 
 
-def _tier_hits(values: DataFrame, master: DataFrame, tier: Tier, id_col: str) -> DataFrame:
-    m = master if tier.where is None else master.where(tier.where)
-    m = m.select(F.col(id_col).alias("id"), tier.master.alias("h")).where(F.col("h").isNotNull())
-    if tier.op == "eq":
-        grouped = m.groupBy("h").agg(F.min("id").alias("_hid"),
-                                     F.countDistinct("id").alias("_hn"))
-        return values.join(grouped, values["v"] == grouped["h"]).select("v", "_hid", "_hn")
-    if tier.op == "contains":
-        pairs = contains_pairs(values, m)
-        return pairs.groupBy("v").agg(F.min("id").alias("_hid"), F.countDistinct("id").alias("_hn"))
-    raise ValueError(f"unknown tier op {tier.op!r}")
+def _master_keys(master: DataFrame, tiers: list[tuple[int, Tier]], id_col: str) -> DataFrame:
+    parts = []
+    for i, tier in tiers:
+        m = master if tier.where is None else master.where(tier.where)
+        keys = tier.master if isinstance(tier.master, (list, tuple)) else [tier.master]
+        for k in keys:
+            parts.append(m.select(F.lit(i).alias("_t"), F.col(id_col).alias("id"), k.alias("h")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.where(F.col("h").isNotNull())
 
 
 def resolve(df: DataFrame, master: DataFrame, tiers: list[Tier], prefix: str,
@@ -87,32 +91,48 @@ def resolve(df: DataFrame, master: DataFrame, tiers: list[Tier], prefix: str,
     inside it, and ``candidates`` counts that tier's matches.  Null keys never
     match; unmatched rows get a null id, tier ``none`` and 0 candidates.  The
     row count of ``df`` is kept.
+
+    Work is done on distinct keys.  All equality tiers run as one join on
+    ``(tier, key)``; all substring tiers run as one gram-blocked join, and only
+    for keys that no equality tier resolved.  The winning tier per key is one
+    aggregation, joined back to the rows.
     """
     kcols = [f"_k{i}" for i in range(len(tiers))]
-    d = df.withColumns({k: t.cell for k, t in zip(kcols, tiers)})
-    keys = (d.select(*kcols).distinct()
-            .withColumn("_id", F.lit(None).cast("long"))
-            .withColumn("_tier", F.lit(None).cast("string"))
-            .withColumn("_n", F.lit(None).cast("long")))
-    for k, t in zip(kcols, tiers):
-        if t.op == "eq":
-            values = d.select(F.col(k).alias("v")).where(F.col("v").isNotNull()).distinct()
-        else:
-            values = (keys.where(F.col("_tier").isNull() & F.col(k).isNotNull())
-                      .select(F.col(k).alias("v")).distinct())
-        hits = _tier_hits(values, master, t, id_col)
-        keys = keys.join(hits, keys[k] == hits["v"], "left")
-        take = F.col("_tier").isNull() & F.col("_hid").isNotNull()
-        keys = keys.select(
-            *kcols,
-            F.when(take, F.col("_hid")).otherwise(F.col("_id")).alias("_id"),
-            F.when(take, F.lit(t.name)).otherwise(F.col("_tier")).alias("_tier"),
-            F.when(take, F.col("_hn")).otherwise(F.col("_n")).alias("_n"))
-    out = join_back(d, keys, kcols)
+    d = df.withColumns({k: t.cell for k, t in zip(kcols, tiers)}).withColumn(
+        "_key", F.struct(*kcols))
+    keys = d.select("_key").distinct()
+    exploded = keys.select("_key", F.posexplode(F.array(*[F.col("_key")[k] for k in kcols]))
+                           .alias("_t", "v")).where(F.col("v").isNotNull())
+    eq = [(i, t) for i, t in enumerate(tiers) if t.op == "eq"]
+    contains = [(i, t) for i, t in enumerate(tiers) if t.op == "contains"]
+    unknown = [t.op for t in tiers if t.op not in ("eq", "contains")]
+    if unknown:
+        raise ValueError(f"unknown tier op {unknown[0]!r}")
+    hits = None
+    if eq:
+        grouped = (_master_keys(master, eq, id_col).groupBy("_t", "h")
+                   .agg(F.min("id").alias("_hid"), F.countDistinct("id").alias("_hn")))
+        hits = exploded.join(grouped, (exploded["_t"] == grouped["_t"]) & (exploded["v"] == grouped["h"])
+                             ).select("_key", exploded["_t"], "_hid", "_hn")
+    if contains:
+        pending = exploded
+        if hits is not None:
+            pending = exploded.join(hits.select("_key").distinct(), "_key", "left_anti")
+        needles = pending.where(F.col("_t").isin([i for i, _ in contains])).select("_t", "v")
+        pairs = contains_pairs(needles, _master_keys(master, contains, id_col), tags=("_t",))
+        per_value = pairs.groupBy("_t", "v").agg(F.min("id").alias("_hid"),
+                                                 F.countDistinct("id").alias("_hn"))
+        found = pending.join(per_value, ["_t", "v"]).select("_key", "_t", "_hid", "_hn")
+        hits = found if hits is None else hits.unionByName(found)
+    best = hits.groupBy("_key").agg(F.min(F.struct("_t", "_hid", "_hn")).alias("_b"))
+    names = F.element_at(F.array(*[F.lit(t.name) for t in tiers]), F.col("_b._t") + 1)
+    best = best.select("_key", F.col("_b._hid").alias("_id"), names.alias("_tier"),
+                       F.col("_b._hn").alias("_n"))
+    out = d.join(best, d["_key"].eqNullSafe(best["_key"]), "left").drop(best["_key"])
     return (out.withColumn(f"{prefix}_id", F.col("_id"))
             .withColumn(f"{prefix}_tier", F.coalesce(F.col("_tier"), F.lit("none")))
             .withColumn(f"{prefix}_candidates", F.coalesce(F.col("_n"), F.lit(0)).cast("long"))
-            .drop("_id", "_tier", "_n", *kcols))
+            .drop("_id", "_tier", "_n", "_key", *kcols))
 
 
 def lookup(df: DataFrame, master: DataFrame, cell: Column, master_key: Column, prefix: str,
