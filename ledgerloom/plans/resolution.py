@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import cells as C
 from ledgerloom.operators import ordering as O
 from ledgerloom.operators.matching import Tier, contains_pairs, match_band, match_unique, resolve
+from ledgerloom.plans import sqltext as Q
 from ledgerloom.sources.tables import Tables
 
 
@@ -426,3 +427,57 @@ def resolve_accounts(spark: SparkSession, tables_dir: str, company_id: int = 1)
              Tier("name", F.lower("cell"), _lc("name"))]
     out = resolve(cells, accounts, tiers, "account")
     return out.select("cell", "account_id", F.col("account_tier").alias("tier"))
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------
+
+
+
+
+def _tier_sql(rows: str, tiers: list[tuple[str, str, str]], cols: str = "_source, _row") -> str:
+    """Reference SQL for a tier cascade: ``tiers`` holds ``(name, condition, master)``
+    where the condition relates row ``r`` and master row ``m``."""
+    hits = " UNION ALL ".join(
+        f"SELECT {cols}, {i} AS t, '{name}' AS tier, m.id FROM {rows} r JOIN {master} m ON {cond}"
+        for i, (name, cond, master) in enumerate(tiers))
+    return f"""
+WITH h AS ({hits}),
+b AS (SELECT {cols}, min(t) AS t FROM h GROUP BY ALL),
+w AS (SELECT h.{cols.replace(', ', ', h.')}, any_value(tier) AS tier, min(id) AS id, count(DISTINCT id) AS n
+      FROM h JOIN b USING ({cols}) WHERE h.t = b.t GROUP BY ALL)
+SELECT {', '.join('r.' + c.strip() for c in cols.split(','))}, w.id, coalesce(w.tier, 'none'), coalesce(w.n, 0)
+FROM {rows} r LEFT JOIN w USING ({cols})
+"""
+
+
+_O = Q.distinct_rows("order_sheet_rows")
+
+PARTNER_SALES_TIERS_SQL = _tier_sql(f"(SELECT _source, _row, lower({Q.cell('partner_code')}) AS c, lower({Q.cell('old_code_partner')}) AS o, lower({Q.cell('partner_id')}) AS nm FROM {_O})", [
+    ("code", "r.c = lower(m.partner_code)", "partner_master"),
+    ("code_contains", "contains(lower(m.partner_code), r.c)", "partner_master"),
+    ("old_code", "r.o = lower(m.old_code_partner)", "partner_master"),
+    ("old_code_contains", "contains(lower(m.old_code_partner), r.o)", "partner_master"),
+    ("name", "r.nm = lower(m.name)", "partner_master"),
+    ("name_contains", "contains(lower(m.name), r.nm)", "partner_master"),
+    ("name_prefix", "length(r.nm) > 10 AND contains(lower(m.name), r.nm[1:20])", "partner_master"),
+]).replace("coalesce(w.tier, 'none'), coalesce(w.n, 0)",
+           "coalesce(w.tier, 'none') AS partner_tier, coalesce(w.n, 0) AS partner_candidates").replace(
+    "w.id,", "w.id AS partner_id,")
+
+PRODUCT_SALES_TIERS_SQL = _tier_sql(f"(SELECT _source, _row, lower({Q.code('product_id')}) AS c, lower({Q.code('old_product_code')}) AS o, lower({Q.cell('product_name')}) AS nm FROM {_O})", [
+    ("code", "r.c = lower(m.default_code)", "product_master"),
+    ("old_as_code", "r.o = lower(m.default_code)", "product_master"),
+    ("name", "r.nm = lower(m.name)", "product_master"),
+]).replace("coalesce(w.tier, 'none'), coalesce(w.n, 0)",
+           "coalesce(w.tier, 'none') AS product_tier, coalesce(w.n, 0) AS product_candidates").replace(
+    "w.id,", "w.id AS product_id,")
+
+JOURNAL_TIERS_SQL = _tier_sql(f"""(SELECT DISTINCT cell FROM (SELECT {Q.cell('journal')} AS cell FROM journal_sheet_rows
+    UNION ALL SELECT {Q.cell('journal')} FROM invoice_sheet_rows) WHERE cell IS NOT NULL)""", [
+    ("code", "lower(r.cell) = lower(m.code)", "(SELECT * FROM setup_codes WHERE kind = 'journal')"),
+    ("name", "lower(r.cell) = lower(m.name)", "(SELECT * FROM setup_codes WHERE kind = 'journal')"),
+    ("code_contains", "contains(lower(m.code), lower(r.cell))", "(SELECT * FROM setup_codes WHERE kind = 'journal')"),
+    ("name_contains", "contains(lower(m.name), lower(r.cell))", "(SELECT * FROM setup_codes WHERE kind = 'journal')"),
+], cols="cell").replace("coalesce(w.tier, 'none'), coalesce(w.n, 0)",
+                        "coalesce(w.tier, 'none') AS tier, coalesce(w.n, 0) AS candidates").replace(
+    "w.id,", "w.id AS journal_id,")
