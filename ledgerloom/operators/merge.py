@@ -83,3 +83,61 @@ def delete_by_key(docs: DataFrame, names: DataFrame, name_col: str = "name") ->
         "name", F.lit(None).cast("long").alias("order_id"), F.lit("missing").alias("status"),
         F.lit(0).cast("int").alias("lines_deleted"))
     return hit.unionByName(missing)
+
+
+def apply_plan(target: DataFrame, plan: DataFrame, key: str, dry_run: bool = False) -> DataFrame:
+    """The next snapshot of ``target`` after a change plan, or the plan itself
+    on a dry run.
+
+    ``plan`` has ``key`` (each key at most once), ``_action`` (create, update
+    or delete) and any of the target's columns.  A delete drops the key; an
+    update sets the plan's non-null values on the stored row (an update of a
+    key that is not stored does nothing); a create inserts the plan row, or
+    overwrites the stored row when the key already exists, so applying the same
+    plan again changes nothing.  Plan columns the target lacks are added.  One
+    full outer join on the key; nothing is collected.
+    """
+    if dry_run:
+        return plan
+    values = [c for c in plan.columns if c not in (key, "_action")]
+    cols = list(dict.fromkeys([*target.columns, *values]))
+    types = {f.name: f.dataType for f in target.schema.fields}
+    types.update({f.name: f.dataType for f in plan.schema.fields if f.name not in types})
+    t = target.withColumn("_stored", F.lit(True))
+    p = plan.select(key, "_action", *[F.col(c).alias(f"_n_{c}") for c in values])
+    d = t.join(p, key, "full_outer")
+    act = F.col("_action")
+    keep = (F.coalesce(F.col("_stored"), F.lit(False)) & ~F.coalesce(act == "delete", F.lit(False))) | (
+        act == "create")
+    d = d.where(keep)
+
+    def value(c: str) -> Column:
+        old = F.col(c) if c in target.columns else F.lit(None)
+        if c not in values:
+            return F.when(act == "create", F.lit(None)).otherwise(old).cast(types[c])
+        new = F.col(f"_n_{c}")
+        return (F.when(act == "create", new).when(act == "update", F.coalesce(new, old))
+                .otherwise(old).cast(types[c]))
+
+    return d.select(*[F.col(key) if c == key else value(c).alias(c) for c in cols])
+
+
+def verify_plan(snapshot: DataFrame, plan: DataFrame, key: str) -> DataFrame:
+    """Reads a snapshot back against the plan that produced it: one row per
+    sent (key, field) with the sent and stored values as text and whether they
+    agree, plus one row per deleted key telling whether it is gone."""
+    values = [c for c in plan.columns if c not in (key, "_action")]
+    sent = plan.where(F.col("_action") != "delete").select(key, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("sent")) for c in values]))
+        .alias("s")).select(key, "s.*").where(F.col("sent").isNotNull())
+    stored = snapshot.select(key, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("stored"))
+        for c in values if c in snapshot.columns])).alias("s")).select(key, "s.*")
+    fields = sent.join(stored, [key, "field"], "left").withColumn(
+        "matches", F.col("sent").eqNullSafe(F.col("stored")))
+    deleted = plan.where(F.col("_action") == "delete").select(key).join(
+        snapshot.select(key, F.lit(True).alias("_still")), key, "left").select(
+        key, F.lit("_deleted").alias("field"), F.lit("true").alias("sent"),
+        F.when(F.col("_still"), F.lit("false")).otherwise(F.lit("true")).alias("stored"),
+        F.col("_still").isNull().alias("matches"))
+    return fields.unionByName(deleted)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import cells as C
 from ledgerloom.operators import ordering as O
 from ledgerloom.operators.matching import Tier, resolve
-from ledgerloom.operators.merge import allocate_ids, first_by_key, state_action, stored_lines
+from ledgerloom.operators.merge import (allocate_ids, delete_by_key, first_by_key, state_action,
+                                        stored_lines)
 from ledgerloom.sources.tables import Tables
 
 # Header cells of a sales-order sheet that carry down over a document's later rows.
@@ -401,3 +402,103 @@ def correct_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("order_name", "order_id", "new_date",
                       F.when(F.col("_n") == 1, F.col("new_partner_id")).alias("new_partner_id"),
                       reason.alias("reason"))
+
+
+# --- purchase and blanket orders -------------------------------------------
+
+def plan_purchase_orders(rows: DataFrame, partners: DataFrame, products: DataFrame,
+                         existing: DataFrame) -> DataFrame:
+    """Purchase orders from purchase sheet rows keyed by the order number cell
+    (``ref_name``, filled down within each file).  The partner of the order's first
+    row is matched by old code, else code (trimmed, case-insensitive, lowest
+    id); a line's product by code, else old code.  A blank quantity means 1.
+    An unknown partner, or any line with an unknown product or a quantity that
+    is not positive, rejects the whole order.  A stored purchase order in state
+    purchase or done is locked; another stored one gets the lines whose product
+    it lacks (``add_missing``); a new name is created."""
+    d = O.fill_down(O.distinct_rows(rows), {"_ref": C.cell("ref_name")})
+    d = d.where(F.col("_ref").isNotNull()).withColumnRenamed("_ref", "order_name")
+    d = d.withColumnRenamed("product_id", "product_cell")
+    code = C.code("product_cell")
+    d = resolve(d, products, [Tier("code", code, F.col("default_code")),
+                              Tier("old_code", code, F.col("old_product_code"))], "product")
+    qty = F.when(C.cell("product_uom_qty").isNull(), F.lit(1).cast("decimal(18,4)")).otherwise(
+        C.parse_number("product_uom_qty"))
+    d = d.withColumn("qty", qty)
+    heads = d.groupBy("order_name").agg(
+        F.min(F.struct("_source", "_row", C.key("old_code_partner").alias("o"),
+                       C.key("partner_code").alias("c"))).alias("f"),
+        F.count(F.lit(1)).cast("int").alias("line_count"),
+        F.count_if(F.col("product_id").isNull()).alias("_bad_products"),
+        F.count_if(F.coalesce(F.col("qty") <= 0, F.lit(True))).alias("_bad_qty"))
+    heads = heads.select("order_name", "line_count", "_bad_products", "_bad_qty",
+                         F.col("f.o").alias("_o"), F.col("f.c").alias("_c"))
+    heads = resolve(heads, partners, [
+        Tier("old_code", F.col("_o"), F.lower(C.strip_space("old_code_partner"))),
+        Tier("code", F.col("_c"), F.lower(C.strip_space("partner_code")))], "partner")
+    stored = first_by_key(existing.where(F.col("kind") == "purchase").select("name", "id", "state"),
+                          "name").select(F.col("name").alias("order_name"),
+                                         F.col("id").alias("stored_id"), "state")
+    heads = heads.join(stored, "order_name", "left")
+    held = (existing.join(stored.select(F.col("stored_id").alias("id")), "id", "left_semi")
+            .select(F.col("id").alias("stored_id"), F.explode("lines").alias("l"))
+            .select("stored_id", F.col("l.product_id").alias("product_id")).distinct())
+    incoming = d.select("order_name", "product_id").join(
+        stored.select("order_name", "stored_id"), "order_name")
+    missing = incoming.join(held, ["stored_id", "product_id"], "left_anti").groupBy("order_name").agg(
+        F.count(F.lit(1)).alias("_missing"))
+    heads = heads.join(missing, "order_name", "left")
+    reason = (F.when(F.col("partner_id").isNull(), F.lit("unknown_partner"))
+              .when(F.col("_bad_products") > 0, F.lit("unknown_product"))
+              .when(F.col("_bad_qty") > 0, F.lit("bad_quantity"))
+              .when(F.col("state").isin("purchase", "done"), F.lit("locked")))
+    action = (F.when(reason.isNotNull(), F.lit("reject"))
+              .when(F.col("stored_id").isNotNull(), F.lit("add_missing"))
+              .otherwise(F.lit("create")))
+    added = (F.when(reason.isNotNull(), F.lit(0))
+             .when(F.col("stored_id").isNotNull(), F.coalesce(F.col("_missing"), F.lit(0)))
+             .otherwise(F.col("line_count")))
+    return heads.select("order_name", action.alias("action"), "partner_id", "line_count",
+                        added.cast("int").alias("added_lines"), reason.alias("reason"))
+
+
+def plan_blanket_orders(rows: DataFrame, products: DataFrame, partners: DataFrame) -> DataFrame:
+    """Blanket purchase agreements from order sheet rows.
+
+    Lines resolve their product by code, else old code, else the old-code cell
+    against current codes.  The vendor is the first seller of the product of
+    the agreement's first resolved line, and must be a known supplier.  An
+    agreement is loaded by replacing all its lines; one without a vendor or
+    without resolved lines is rejected.
+    """
+    d = O.fill_down(O.distinct_rows(rows), {"_ref": C.cell("ref_name")}).where(F.col("_ref").isNotNull())
+    d = d.withColumnRenamed("_ref", "agreement")
+    d = d.withColumnRenamed("product_id", "product_cell")
+    d = resolve(d, products, [Tier("code", C.code("product_cell"), F.col("default_code")),
+                              Tier("old_code", C.code("product_cell"), F.col("old_product_code")),
+                              Tier("old_as_code", C.code("old_product_code"), F.col("default_code"))],
+                "product")
+    d = d.withColumn("qty", F.coalesce(C.parse_number("product_uom_qty"), F.lit(1).cast("decimal(18,4)")))
+    ok = F.col("product_id").isNotNull() & (F.col("qty") > 0)
+    heads = d.groupBy("agreement").agg(
+        F.min(F.when(F.col("product_id").isNotNull(), F.struct("_source", "_row", "product_id")))
+        .getField("product_id").alias("first_product_id"),
+        F.count_if(ok).cast("int").alias("line_count"),
+        F.count_if(~ok).cast("int").alias("rejected_lines"))
+    sellers = products.select(F.col("id").alias("first_product_id"), "seller_partner_id")
+    suppliers = partners.where(F.col("supplier_rank") > 0).select(F.col("id").alias("seller_partner_id"))
+    heads = heads.join(sellers, "first_product_id", "left").join(
+        suppliers.withColumn("_supplier", F.lit(True)), "seller_partner_id", "left")
+    vendor = F.when(F.col("_supplier"), F.col("seller_partner_id"))
+    reason = (F.when(F.col("line_count") == 0, F.lit("no_lines"))
+              .when(vendor.isNull(), F.lit("no_vendor")))
+    return heads.select("agreement", vendor.alias("vendor_id"), "first_product_id", "line_count",
+                        "rejected_lines",
+                        F.when(reason.isNull(), F.lit("replace_lines")).otherwise(F.lit("reject"))
+                        .alias("action"), reason.alias("reason"))
+
+
+def load_blanket_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blanket agreements with their vendor from the first line's product seller."""
+    t = Tables(spark, tables_dir)
+    return plan_blanket_orders(t.order_sheet_rows, t.product_master, t.partner_master)
