@@ -141,3 +141,12 @@ def verify_plan(snapshot: DataFrame, plan: DataFrame, key: str) -> DataFrame:
         F.when(F.col("_still"), F.lit("false")).otherwise(F.lit("true")).alias("stored"),
         F.col("_still").isNull().alias("matches"))
     return fields.unionByName(deleted)
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Adds the columns of a one-row frame (a global aggregate such as the
+    highest stored id) to every row of ``df``.  The one row is broadcast and
+    joined on a constant key, so the plan stays a broadcast hash join."""
+    key = "_scalar_key"
+    return (df.withColumn(key, F.lit(1))
+            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key, "left").drop(key))

@@ -12,7 +12,7 @@ from ledgerloom.functions import cells as C
 from ledgerloom.operators import ordering as O
 from ledgerloom.operators.matching import Tier, resolve
 from ledgerloom.operators.merge import (allocate_ids, delete_by_key, first_by_key, state_action,
-                                        stored_lines)
+                                        stored_lines, with_scalars)
 from ledgerloom.sources.tables import Tables
 
 # Header cells of a sales-order sheet that carry down over a document's later rows.
@@ -137,7 +137,7 @@ def summarize_plan(plan: SalesOrderPlan) -> DataFrame:
         (F.col("_ok_docs") / F.col("documents")).alias("doc_rate"),
         (F.col("_ok_rows") / F.col("rows")).alias("row_rate"))
     table = per_action.unionByName(overall.select("action", "documents", "rows"))
-    return table.join(F.broadcast(rates), how="left").select(
+    return with_scalars(table, rates).select(
         "action", F.col("documents").cast("long"), F.col("rows").cast("long"), "doc_rate", "row_rate")
 
 
@@ -342,7 +342,7 @@ def plan_new_partners(rows: DataFrame, partners: DataFrame) -> DataFrame:
     firsts = firsts.select("name", C.address("f._source", "f._row").alias("first_row"), "f.code")
     top = partners.agg(F.max("id").alias("_base"))
     ranked = allocate_ids(firsts, ["name"], 0)
-    out = firsts.join(ranked, "name").join(F.broadcast(top), how="left")
+    out = with_scalars(firsts.join(ranked, "name"), top)
     return out.select("name", "first_row", "code",
                       (F.col("_base") + F.col("new_id")).cast("long").alias("new_id"))
 

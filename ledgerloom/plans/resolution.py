@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import cells as C
 from ledgerloom.operators import ordering as O
 from ledgerloom.operators.matching import Tier, contains_pairs, match_band, match_unique, resolve
+from ledgerloom.operators.merge import allocate_ids, with_scalars
 from ledgerloom.plans import sqltext as Q
 from ledgerloom.sources.tables import Tables
 
@@ -359,7 +360,7 @@ def resolve_warehouses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _attach_default(resolved: DataFrame, default: DataFrame, id_col: str, tier_col: str) -> DataFrame:
     """Fills unresolved rows from a one-row default frame (a broadcast of one value)."""
-    d = resolved.join(F.broadcast(default), how="left")
+    d = with_scalars(resolved, default)
     miss = F.col(id_col).isNull() & F.col("_default").isNotNull()
     return (d.withColumn(tier_col, F.when(miss, F.lit("default")).otherwise(F.col(tier_col)))
             .withColumn(id_col, F.coalesce(F.col(id_col), F.col("_default"))).drop("_default"))
@@ -408,7 +409,7 @@ def resolve_pricelists(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = cells.join(best, "cell", "left")
     thb = lists.where(F.col("h").endswith("(thb)")).agg(
         F.min("id").alias("_thb"), F.count(F.lit(1)).alias("_thbn"))
-    out = out.join(F.broadcast(thb), how="left")
+    out = with_scalars(out, thb)
     blank = F.col("cell").isNull()
     return out.select(
         "cell", F.when(blank, F.col("_thb")).otherwise(F.col("pricelist_id")).alias("pricelist_id"),
@@ -429,6 +430,199 @@ def resolve_accounts(spark: SparkSession, tables_dir: str, company_id: int = 1)
     return out.select("cell", "account_id", F.col("account_tier").alias("tier"))
 
 
+# --- currencies, units, payment terms, operation types, addresses ----------
+
+def resolve_currency_cells(cells: DataFrame, currencies: DataFrame, default_code: str = "THB") -> DataFrame:
+    """Currency of each ``cell``: a whole number is an id, else the ISO code
+    (case-insensitive), else the symbol, else the currency ``default_code``
+    (tier ``default``).  Only active currencies are candidates."""
+    active = currencies.where(F.col("active"))
+    cell = C.strip_space("cell")
+    tiers = [Tier("id", F.when(cell.rlike(r"^[0-9]+$"), cell), F.col("id").cast("string")),
+             Tier("code", F.upper(cell), F.upper("code")),
+             Tier("symbol", cell, F.col("scope"))]
+    out = resolve(cells, active, tiers, "currency")
+    default = _one_row(active.where(F.upper("code") == default_code.upper()), F.min("id"))
+    return _attach_default(out, default, "currency_id", "currency_tier")
+
+
+def resolve_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Currency cells of the order sheets (the ``(CUR)`` of pricelist cells and
+    the leading symbol of price cells) resolved to currencies."""
+    t = Tables(spark, tables_dir)
+    rows = t.order_sheet_rows
+    from_lists = rows.select(F.regexp_extract(C.cell("pricelist_id"), r"\(([^)]*)\)\s*$", 1).alias("cell"))
+    from_prices = rows.select(F.regexp_extract(C.cell("price_unit"), r"^(\p{Sc}+)", 1).alias("cell"))
+    cells = from_lists.unionByName(from_prices).where(F.col("cell") != "").distinct()
+    out = resolve_currency_cells(cells, _setup(t, "currency"))
+    return out.select("cell", "currency_id", F.col("currency_tier").alias("tier"))
+
+
+# Unit synonym groups: a canonical Thai unit name and the names that mean it,
+# tried in this order (a name may sit in several groups; the first wins).
+UNIT_SYNONYMS = [
+    ("ชิ้น", ["piece", "pieces", "ชิ้น", "pcs", "pc"]),
+    ("กล่อง", ["box", "boxes", "กล่อง"]),
+    ("แพ็ค", ["pack", "packs", "แพ็ค", "แพค"]),
+    ("เซต", ["set", "sets", "เซต"]),
+    ("ชุด", ["ชุด", "set", "sets"]),
+    ("อัน", ["อัน", "piece", "pieces"]),
+    ("คู่", ["pair", "pairs", "คู่"]),
+    ("ม้วน", ["roll", "rolls", "ม้วน"]),
+    ("แกลลอน", ["gallon", "gallons", "แกลลอน"]),
+    ("ถุง", ["bag", "bags", "ถุง"]),
+    ("กิโลกรัม", ["kg", "kgs", "kilogram", "kilograms", "กิโลกรัม"]),
+    ("เมตร", ["meter", "meters", "m", "เมตร"]),
+    ("ลิตร", ["liter", "liters", "l", "ลิตร"]),
+]
+
+
+def _synonym_needles(spark: SparkSession) -> DataFrame:
+    """(variant, rank, needle): for a cell equal to ``variant``, the names to
+    look for in rank order, the group's canonical name first, then its variants."""
+    rows = []
+    for g, (canonical, variants) in enumerate(UNIT_SYNONYMS):
+        needles = [canonical, *variants]
+        for v in variants:
+            rows.extend((v, g * 100 + i, n) for i, n in enumerate(needles))
+    return spark.createDataFrame(rows, "variant string, rank int, needle string")
+
+
+def resolve_unit_cells(cells: DataFrame, units: DataFrame) -> DataFrame:
+    """Unit of each ``cell`` (compared trimmed and lower-cased): an equal name;
+    else, for a cell in a synonym group, the first unit whose name contains the
+    group's canonical name, then each variant in turn; else a unit whose name
+    contains the cell.  Lowest id within a step."""
+    d = cells.withColumn("_k", F.lower(C.strip_space("cell")))
+    names = units.select("id", F.lower("name").alias("h"))
+    equal = d.join(names, d["_k"] == names["h"]).groupBy("_k").agg(F.min("id").alias("_id")).select(
+        "_k", F.struct(F.lit(0).alias("r"), F.col("_id").alias("id"), F.lit("name").alias("t")).alias("b"))
+    needles = _synonym_needles(cells.sparkSession)
+    wanted = d.select("_k").distinct().join(F.broadcast(needles), F.col("_k") == F.col("variant"))
+    pairs = contains_pairs(wanted.select(F.col("needle").alias("v")), names)
+    syn = wanted.join(pairs, wanted["needle"] == pairs["v"]).groupBy("_k").agg(
+        F.min(F.struct((F.lit(1) + F.col("rank")).alias("r"), F.col("id").alias("id"),
+                       F.lit("synonym").alias("t"))).alias("b"))
+    part = contains_pairs(d.select(F.col("_k").alias("v")), names).groupBy("v").agg(
+        F.min("id").alias("_id")).select(F.col("v").alias("_k"), F.struct(
+            F.lit(1 << 20).alias("r"), F.col("_id").alias("id"), F.lit("name_contains").alias("t")).alias("b"))
+    best = equal.unionByName(syn).unionByName(part).groupBy("_k").agg(F.min("b").alias("b"))
+    out = d.join(best, "_k", "left")
+    return out.select(*cells.columns, F.col("b.id").alias("unit_id"),
+                      F.coalesce(F.col("b.t"), F.lit("none")).alias("unit_tier"))
+
+
+def resolve_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit names of the product master resolved to units of measure."""
+    t = Tables(spark, tables_dir)
+    cells = t.product_master.select(F.col("uom_name").alias("cell")).where(
+        F.col("cell").isNotNull()).distinct()
+    return resolve_unit_cells(cells, _setup(t, "uom")).select("cell", "unit_id", F.col("unit_tier").alias("tier"))
+
+
+def resolve_payment_term_cells(cells: DataFrame, terms: DataFrame, default_days: int = 30) -> DataFrame:
+    """Payment term of each ``cell``: a whole number equal to an id, an equal
+    code or an equal name (case-insensitive); for a cell
+    that is a number N, the first of ``N Days``, ``N Day``, ``Net N``, ``N``
+    (and ``Immediate`` ... for 0) naming a term; a term whose name contains
+    the cell; a term of the day count found in the cell; else the term of
+    ``default_days`` days (tier ``default``)."""
+    cell = F.lower(C.strip_space("cell"))
+    n = F.when(cell.rlike(r"^[0-9]+$"), cell.try_cast("int"))
+    days = F.regexp_extract(cell, r"([0-9]+)", 1)
+    patterns = [F.concat(n.cast("string"), F.lit(" days")), F.concat(n.cast("string"), F.lit(" day")),
+                F.concat(F.lit("net "), n.cast("string")), n.cast("string")]
+    tiers = [Tier("id", F.when(cell.rlike(r"^[0-9]+$"), cell), F.col("id").cast("string")),
+             Tier("code", cell, F.lower("code")),
+             Tier("name", cell, F.lower("name"))]
+    tiers += [Tier(f"days_{i}", p, F.lower("name")) for i, p in enumerate(patterns)]
+    tiers += [Tier("immediate", F.when(n == 0, F.lit("immediate")), F.lower("name"), "contains"),
+              Tier("name_contains", cell, F.lower("name"), "contains"),
+              Tier("day_count", F.when(days != "", days.cast("int").cast("string")),
+                   F.col("amount").cast("int").cast("string"))]
+    out = resolve(cells, terms, tiers, "term")
+    out = out.withColumn("term_tier", F.regexp_replace("term_tier", r"^days_[0-9]+$", "days"))
+    default = _one_row(terms.where(F.col("amount") == default_days), F.min("id"))
+    return _attach_default(out, default, "term_id", "term_tier")
+
+
+def warehouse_operation_types(warehouses: DataFrame) -> DataFrame:
+    """The standard operation types every warehouse gets: receipts (incoming),
+    delivery orders (outgoing) and internal transfers (internal), with ids
+    ``warehouse id * 10 + 1..3`` and names such as ``WH: Receipts``."""
+    kinds = F.array(*[F.struct(F.lit(i).alias("k"), F.lit(name).alias("type_name"), F.lit(code).alias("code"))
+                      for i, (name, code) in enumerate([("Receipts", "incoming"), ("Delivery Orders", "outgoing"),
+                                                        ("Internal Transfers", "internal")], start=1)])
+    d = warehouses.select(F.col("id").alias("warehouse_id"), F.col("code").alias("warehouse_code"),
+                          F.col("name").alias("warehouse_name"), F.explode(kinds).alias("t"))
+    return d.select((F.col("warehouse_id") * 10 + F.col("t.k")).alias("id"), "warehouse_id",
+                    "warehouse_code", "warehouse_name", F.col("t.type_name").alias("name"),
+                    F.concat_ws(": ", "warehouse_code", "t.type_name").alias("full_name"),
+                    F.col("t.code").alias("code"))
+
+
+def resolve_operation_type_cells(cells: DataFrame, types: DataFrame) -> DataFrame:
+    """Operation type of each ``cell``: a whole number is an id; a warehouse
+    code or name gives its incoming type; ``WH: Name`` or an equal name gives
+    the type of that name (first warehouse by id); else an equal code."""
+    cell = F.lower(C.strip_space("cell"))
+    tiers = [Tier("id", F.when(cell.rlike(r"^[0-9]+$"), cell), F.col("id").cast("string")),
+             Tier("warehouse", cell, [F.lower("warehouse_code"), F.lower("warehouse_name")],
+                  where=F.col("code") == "incoming"),
+             Tier("full_name", cell, F.lower("full_name")),
+             Tier("name", cell, F.lower("name")),
+             Tier("code", cell, F.lower("code"))]
+    return resolve(cells, types, tiers, "operation_type")
+
+
+def resolve_operation_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operation type cells of the stock sheets resolved against the standard
+    types of the active warehouses."""
+    t = Tables(spark, tables_dir)
+    cells = _distinct_cells(t.stock_sheet_rows, "picking_type_id")
+    types = warehouse_operation_types(_setup(t, "warehouse").where(F.col("active")))
+    out = resolve_operation_type_cells(cells, types)
+    return out.select("cell", "operation_type_id", F.col("operation_type_tier").alias("tier"))
+
+
+def resolve_delivery_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery address of each (order partner, shipping cell): the order's own
+    partner when its name contains the cell, else the lowest-id partner whose
+    name contains it, else one new address per distinct pair (tier
+    ``create``, with new ids above the stored maximum)."""
+    t = Tables(spark, tables_dir)
+    rows = O.fill_down(O.distinct_rows(t.order_sheet_rows.select(
+        "_source", "_row", "ref_name", "partner_code", "partner_shipping_id")),
+        {"_ref": C.cell("ref_name"), "_pc": C.key("partner_code")})
+    rows = rows.where(C.cell("partner_shipping_id").isNotNull())
+    rows = resolve(rows, t.partner_master, [Tier("code", F.col("_pc"), F.lower(C.strip_space("partner_code")))],
+                   "parent")
+    pairs = rows.select(F.col("parent_id"), C.cell("partner_shipping_id").alias("cell")).distinct()
+    partners = t.partner_master.select("id", F.lower("name").alias("h"))
+    hits = contains_pairs(pairs.select(F.lower("cell").alias("v")), partners)
+    cand = pairs.join(hits, F.lower(pairs["cell"]) == hits["v"], "left")
+    best = cand.groupBy("parent_id", "cell").agg(
+        F.min(F.when(F.col("id").isNotNull(), F.struct(
+            (~F.col("id").eqNullSafe(F.col("parent_id"))).alias("_other"), F.col("id").alias("id")))).alias("b"))
+    best = best.select("parent_id", "cell", F.col("b.id").alias("address_id"),
+                       F.when(F.col("b").isNull(), F.lit("create"))
+                       .when(F.col("b._other"), F.lit("any_partner")).otherwise(F.lit("parent")).alias("tier"))
+    new = _new_address_ids(best.where(F.col("tier") == "create").select("parent_id", "cell"), t.partner_master)
+    out = best.join(new, ["parent_id", "cell"], "left")
+    return out.select("parent_id", "cell", F.coalesce("address_id", "_new").cast("long").alias("address_id"),
+                      "tier")
+
+
+def _new_address_ids(keys: DataFrame, master: DataFrame) -> DataFrame:
+    """Ids above the stored maximum for new (parent, name) addresses."""
+    ranked = allocate_ids(keys.withColumn("_pk", F.coalesce(F.col("parent_id"), F.lit(-1))),
+                          ["_pk", "cell"], 0)
+    top = master.agg(F.max("id").alias("_base"))
+    return with_scalars(ranked, top).select(
+        F.when(F.col("_pk") >= 0, F.col("_pk")).alias("parent_id"), "cell",
+        (F.col("_base") + F.col("new_id")).alias("_new"))
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------
 
 
