@@ -190,6 +190,23 @@ def parse_flag(c, default: bool | None = None, true_words=("true", "t", "yes", "
             .when(n.isNotNull(), n != 0))
 
 
+# Extra words for yes and no in company flags (Thai: yes, company; no, person).
+THAI_TRUE_WORDS = ("ใช่", "บริษัท", "นิติบุคคล")
+THAI_FALSE_WORDS = ("ไม่ใช่", "บุคคล", "บุคคลธรรมดา")
+
+
+def company_flag(c, default: bool | None = False) -> Column:
+    """A company yes/no cell: English and Thai yes words, or exactly the number
+    1, give true; any other number or a no word gives false; blank takes
+    ``default``."""
+    t = F.lower(cell(c))
+    n = F.when(t.rlike(r"^[0-9]+(\.[0-9]+)?$"), t.try_cast("double"))
+    return (F.when(t.isNull(), F.lit(default))
+            .when(t.isin("true", "t", "yes", "y", *THAI_TRUE_WORDS), F.lit(True))
+            .when(t.isin("false", "f", "no", "n", *THAI_FALSE_WORDS), F.lit(False))
+            .when(n.isNotNull(), n == 1))
+
+
 def clean_tax_id(c) -> tuple[Column, Column, Column]:
     """(clean, tax_id, branch): letters and digits only, left-padded with zeros
     to 13 when shorter (never cut); 13 digits split 10 + 3, else branch 000."""
