@@ -48,7 +48,13 @@ def plan_sales_orders(rows: DataFrame, partners: DataFrame, products: DataFrame,
     rejects.  A stored draft order has its lines replaced, a sent one its
     header updated, any other state is locked.
     """
-    sheet = order_sheet(rows).withColumnRenamed("product_id", "product_cell")
+    return plan_filled_orders(order_sheet(rows), partners, products, existing)
+
+
+def plan_filled_orders(sheet: DataFrame, partners: DataFrame, products: DataFrame,
+                       existing: DataFrame) -> SalesOrderPlan:
+    """:func:`plan_sales_orders` over rows already keyed by :func:`order_sheet`."""
+    sheet = sheet.withColumnRenamed("product_id", "product_cell")
     code = C.code("product_cell")
     lines = resolve(sheet.withColumn("_code", code), products,
                     [Tier("code", F.col("_code"), F.col("default_code")),
@@ -102,6 +108,8 @@ def _sales_plan(spark: SparkSession, tables_dir: str) -> SalesOrderPlan:
 
 SALES_ORDER_COLUMNS = ["order_name", "action", "partner_id", "partner_created", "line_count",
                        "dropped_lines", "reason"]
+SALES_ORDER_SCHEMA = ("order_name string, action string, partner_id bigint, partner_created boolean, "
+                      "line_count int, dropped_lines int, reason string")
 
 
 def load_sales_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
