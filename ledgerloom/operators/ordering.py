@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.functions.cells import address, cell
+from ledgerloom.session import cut_lineage
 
 BLOCK_ROWS = 1 << 16
 SHEET_KEYS = ["_source", "_row"]
@@ -193,9 +194,10 @@ def uniquify_names(runs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     ``n-k``.  Families of names sharing a root (the name without trailing
     ``-<digits>`` parts) in which such a name occurs are replayed in order in
     one pandas group; every other name simply gets ``-1``, ``-2``... on its
-    second, third... run, numbered with :func:`positions`.
+    second, third... run, numbered with :func:`positions`.  The runs (one row
+    per run) are checkpointed first, since every branch reads them.
     """
-    runs = runs.withColumn("_root", F.regexp_replace("name", r"(-[0-9]+)+$", ""))
+    runs = cut_lineage(runs.withColumn("_root", F.regexp_replace("name", r"(-[0-9]+)+$", "")))
     names = runs.select("name").distinct()
     prefixed = (names.where(F.col("name").rlike(r"-[0-9]+$"))
                 .withColumn("_prefix", F.regexp_extract("name", r"^(.*)-[0-9]+$", 1)))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import cells as C
 from ledgerloom.operators import ordering as O
 from ledgerloom.operators.matching import Tier, resolve
+from ledgerloom.plans import sqltext as Q
 from ledgerloom.sources.tables import Tables
 
 # Sheet tab name and the document type it holds.
@@ -247,3 +248,63 @@ def reclassify_lines(spark: SparkSession, tables_dir: str, company_id: int = 1)
     return first.select(F.col("doc_name").alias("name"), "move_type", side.alias("line_side"),
                         C.address("_source", "_row").alias("line_row"),
                         "account_id", maturity.alias("date_maturity"))
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------
+
+
+_INVOICE_ROWS = f"""
+WITH k AS (SELECT *, {Q.filled('name')} AS doc,
+                  CASE sheet_name WHEN 'Invoice' THEN 'out_invoice' WHEN 'Credit Note' THEN 'out_refund'
+                       WHEN 'Vendor Bill' THEN 'in_invoice' WHEN 'Refund' THEN 'in_refund' END AS move_type
+           FROM {Q.distinct_rows('invoice_sheet_rows')}),
+pc AS {Q.lowest_id('partner_master', f"lower({Q.trim('partner_code')})")},
+po AS {Q.lowest_id('partner_master', f"lower({Q.trim('old_code_partner')})")},
+pn AS {Q.lowest_id('partner_master', f"lower({Q.trim('name')})")},
+acc AS {Q.lowest_id('account_chart', 'code', 'company_id = 1')},
+r AS (SELECT k.*, coalesce(pc.id, po.id, pn.id) AS pid, acc.id AS acc_id,
+             {Q.number('quantity', thai=False)} AS q, {Q.number('price_unit', thai=False)} AS p
+      FROM k LEFT JOIN pc ON pc.k = lower({Q.cell('k.partner_code')})
+             LEFT JOIN po ON po.k = lower({Q.cell('k.old_partner_code')})
+             LEFT JOIN pn ON pn.k = lower({Q.cell('k.partner_id')})
+             LEFT JOIN acc ON acc.k = nullif(regexp_extract({Q.cell('k.account_id')}, '^([0-9]+)', 1), '')),
+v AS (SELECT *, doc IS NOT NULL AND move_type IS NOT NULL AND q IS NOT NULL AND p IS NOT NULL AS ok FROM r)
+"""
+
+INVOICE_DOCUMENTS_SQL = _INVOICE_ROWS + f"""
+SELECT name, move_type, invoice_date, partner_id, line_count, lines_without_account, rejected_lines,
+       amount_untaxed, CASE WHEN invoice_date IS NULL THEN 'bad_date' END AS reason
+FROM (SELECT doc AS name, move_type,
+             {Q.date('arg_min_null(invoice_date, (_source, _row))', ('mdy', 'dmy'))} AS invoice_date,
+             arg_max(pid, (_source, _row)) FILTER (WHERE pid IS NOT NULL) AS partner_id,
+             CAST(count(*) FILTER (WHERE ok) AS INT) AS line_count,
+             CAST(count(*) FILTER (WHERE ok AND acc_id IS NULL) AS INT) AS lines_without_account,
+             CAST(count(*) FILTER (WHERE NOT ok) AS INT) AS rejected_lines,
+             CAST(coalesce(sum(q * p) FILTER (WHERE ok), 0) AS DECIMAL(22,4)) AS amount_untaxed
+      FROM v WHERE doc IS NOT NULL AND move_type IS NOT NULL GROUP BY doc, move_type)
+"""
+
+JOURNAL_ENTRIES_SQL = f"""
+WITH k AS (SELECT *, {Q.filled('document_number')} AS doc, {Q.filled('journal')} AS jr
+           FROM {Q.distinct_rows('journal_sheet_rows')}),
+ac AS {Q.lowest_id('account_chart', 'code', 'company_id = 1')},
+an AS {Q.lowest_id('account_chart', 'name', 'company_id = 1')},
+jc AS {Q.lowest_id('setup_codes', 'lower(code)', "kind = 'journal'")},
+jn AS {Q.lowest_id('setup_codes', 'lower(name)', "kind = 'journal'")},
+r AS (SELECT k.*, coalesce(dc.id, dn.id) AS debit_acc, coalesce(cc.id, cn.id) AS credit_acc,
+             coalesce(jc.id, jn.id) AS journal_id,
+             CASE WHEN {Q.number('debit')} > 0 THEN {Q.number('debit')} ELSE {Q.number('credit')} END AS amount
+      FROM k
+      LEFT JOIN ac dc ON dc.k = nullif(regexp_extract({Q.cell('k.account_debit')}, '^([0-9]+)', 1), '')
+      LEFT JOIN an dn ON dn.k = {Q.cell('k.account_debit')}
+      LEFT JOIN ac cc ON cc.k = nullif(regexp_extract({Q.cell('k.account_credit')}, '^([0-9]+)', 1), '')
+      LEFT JOIN an cn ON cn.k = {Q.cell('k.account_credit')}
+      LEFT JOIN jc ON jc.k = lower(k.jr) LEFT JOIN jn ON jn.k = lower(k.jr)),
+v AS (SELECT *, amount > 0 AND debit_acc IS NOT NULL AND credit_acc IS NOT NULL AS ok FROM r WHERE doc IS NOT NULL)
+SELECT doc AS document_number, arg_min_null(journal_id, (_source, _row)) FILTER (WHERE ok) AS journal_id,
+       CAST(2 * count(*) FILTER (WHERE ok) AS INT) AS line_count,
+       CAST(sum(amount) FILTER (WHERE ok) AS DECIMAL(22,4)) AS total_debit,
+       CAST(sum(amount) FILTER (WHERE ok) AS DECIMAL(22,4)) AS total_credit,
+       CAST(count(*) FILTER (WHERE NOT coalesce(ok, FALSE)) AS INT) AS rejected_rows
+FROM v GROUP BY doc HAVING count(*) FILTER (WHERE ok) > 0
+"""

@@ -13,6 +13,7 @@ from ledgerloom.operators import ordering as O
 from ledgerloom.operators.matching import Tier, resolve
 from ledgerloom.operators.merge import (allocate_ids, delete_by_key, first_by_key, state_action,
                                         stored_lines, with_scalars)
+from ledgerloom.session import cut_lineage
 from ledgerloom.sources.tables import Tables
 
 # Header cells of a sales-order sheet that carry down over a document's later rows.
@@ -64,6 +65,7 @@ def plan_filled_orders(sheet: DataFrame, partners: DataFrame, products: DataFram
              .withColumn("line_reason", F.when(F.col("product_id").isNull(), F.lit("bad_product"))
                          .when(F.coalesce(F.col("quantity") <= 0, F.lit(True)), F.lit("bad_quantity")))
              .withColumn("line_ok", F.col("line_reason").isNull()))
+    lines = cut_lineage(lines)
     heads = lines.groupBy("order_name").agg(
         F.min(F.struct("_source", "_row", "h_partner_code", "h_old_code_partner", "h_partner_id",
                        "h_warehouse_id", "h_date_order")).alias("first"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import cells as C
 from ledgerloom.operators.merge import allocate_ids, with_scalars
+from ledgerloom.session import cut_lineage
 
 
 def _named_ids(values: DataFrame, stored: DataFrame | None, kind: str) -> DataFrame:
@@ -66,7 +67,7 @@ def plan_employees(rows: DataFrame, employees: DataFrame | None = None,
     people = people.withColumn("_stored", stored_id)
     new = with_scalars(allocate_ids(people.where(F.col("_stored").isNull()).select("_key"), ["_key"], 0), base)
     people = people.join(new.select("_key", (F.col("_base") + F.col("new_id")).alias("_new")), "_key", "left")
-    people = people.withColumn("employee_id", F.coalesce("_stored", "_new").cast("long"))
+    people = cut_lineage(people.withColumn("employee_id", F.coalesce("_stored", "_new").cast("long")))
     for kind, stored in (("department", departments), ("job", jobs), ("location", locations)):
         ids = _named_ids(people.select(F.col(kind).alias("name")), stored, kind)
         people = people.join(ids, kind, "left")

@@ -24,13 +24,13 @@ def nospace(x: str) -> str:
     return f"regexp_replace({x}, '{_WS}+', '', 'g')"
 
 
-def num_text(x: str) -> str:
+def num_text(x: str, thai: bool = True) -> str:
     s = f"regexp_replace({x}, '[฿,]|{_WS}', '', 'g')"
-    return f"translate({s}, '๐๑๒๓๔๕๖๗๘๙', '0123456789')"
+    return f"translate({s}, '๐๑๒๓๔๕๖๗๘๙', '0123456789')" if thai else s
 
 
-def number(x: str, dtype: str = "DECIMAL(18,4)") -> str:
-    s = num_text(x)
+def number(x: str, dtype: str = "DECIMAL(18,4)", thai: bool = True) -> str:
+    s = num_text(x, thai)
     return (f"(CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
             f"THEN TRY_CAST({s} AS {dtype}) END)")
 
@@ -75,3 +75,8 @@ def filled(x: str, within: str = "_source", order: str = "_row") -> str:
 
 def distinct_rows(table: str) -> str:
     return f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY _source, _row) = 1)"
+
+
+def lowest_id(table: str, key: str, where: str = "TRUE") -> str:
+    """Lowest id per key value of a table, as ``(k, id)``."""
+    return f"(SELECT {key} AS k, min(id) AS id FROM {table} WHERE ({where}) AND {key} IS NOT NULL GROUP BY 1)"
