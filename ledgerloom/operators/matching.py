@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.ordering import join_back
+from ledgerloom.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -71,16 +72,15 @@ def contains_pairs(needles: DataFrame, hay: DataFrame, tags: tuple[str, ...] = (
 
 
 def _master_keys(master: DataFrame, tiers: list[tuple[int, Tier]], id_col: str) -> DataFrame:
-    parts = []
+    """``(_t, id, h)``: every tier's master key values, from one scan of the
+    master (an array of tagged keys exploded per row)."""
+    keys = []
     for i, tier in tiers:
-        m = master if tier.where is None else master.where(tier.where)
-        keys = tier.master if isinstance(tier.master, (list, tuple)) else [tier.master]
-        for k in keys:
-            parts.append(m.select(F.lit(i).alias("_t"), F.col(id_col).alias("id"), k.alias("h")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.where(F.col("h").isNotNull())
+        for k in (tier.master if isinstance(tier.master, (list, tuple)) else [tier.master]):
+            value = k if tier.where is None else F.when(tier.where, k)
+            keys.append(F.struct(F.lit(i).alias("_t"), value.alias("h")))
+    out = master.select(F.col(id_col).alias("id"), F.explode(F.array(*keys)).alias("_k"))
+    return out.select("_k._t", "id", "_k.h").where(F.col("h").isNotNull())
 
 
 def resolve(df: DataFrame, master: DataFrame, tiers: list[Tier], prefix: str,
@@ -92,7 +92,8 @@ def resolve(df: DataFrame, master: DataFrame, tiers: list[Tier], prefix: str,
     match; unmatched rows get a null id, tier ``none`` and 0 candidates.  The
     row count of ``df`` is kept.
 
-    Work is done on distinct keys.  All equality tiers run as one join on
+    Work is done on distinct keys, checkpointed once because every tier
+    reads them (so the input is not recomputed per tier).  All equality tiers run as one join on
     ``(tier, key)``; all substring tiers run as one gram-blocked join, and only
     for keys that no equality tier resolved.  The winning tier per key is one
     aggregation, joined back to the rows.
@@ -100,7 +101,7 @@ def resolve(df: DataFrame, master: DataFrame, tiers: list[Tier], prefix: str,
     kcols = [f"_k{i}" for i in range(len(tiers))]
     d = df.withColumns({k: t.cell for k, t in zip(kcols, tiers)}).withColumn(
         "_key", F.struct(*kcols))
-    keys = d.select("_key").distinct()
+    keys = cut_lineage(d.select("_key").distinct())
     exploded = keys.select("_key", F.posexplode(F.array(*[F.col("_key")[k] for k in kcols]))
                            .alias("_t", "v")).where(F.col("v").isNotNull())
     eq = [(i, t) for i, t in enumerate(tiers) if t.op == "eq"]

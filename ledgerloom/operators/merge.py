@@ -145,8 +145,11 @@ def verify_plan(snapshot: DataFrame, plan: DataFrame, key: str) -> DataFrame:
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Adds the columns of a one-row frame (a global aggregate such as the
-    highest stored id) to every row of ``df``.  The one row is broadcast and
-    joined on a constant key, so the plan stays a broadcast hash join."""
-    key = "_scalar_key"
-    return (df.withColumn(key, F.lit(1))
-            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key, "left").drop(key))
+    highest stored id) to every row of ``df`` as literals.  The aggregate runs
+    once as its own small job; its single row is all that reaches the driver,
+    so the plan needs no join at all."""
+    rows = one_row.take(2)
+    if len(rows) > 1:
+        raise ValueError("with_scalars needs a frame of at most one row")
+    values = rows[0].asDict() if rows else {f.name: None for f in one_row.schema.fields}
+    return df.withColumns({f.name: F.lit(values[f.name]).cast(f.dataType) for f in one_row.schema.fields})

@@ -134,21 +134,26 @@ def write_sales_order_plan(plan: SalesOrderPlan, out_dir: str) -> None:
 
 def summarize_plan(plan: SalesOrderPlan) -> DataFrame:
     """Documents and sheet rows per action plus an ``all`` row, with the document
-    success rate and the accepted-row rate reported separately."""
+    success rate and the accepted-row rate reported separately (on every row).
+
+    One ``rollup`` aggregation gives the per-action rows and the total; the
+    rates are then spread over those few aggregated rows."""
     rows = plan.lines.select("order_name", "action", "line_ok")
-    per_action = rows.groupBy("action").agg(
-        F.countDistinct("order_name").alias("documents"), F.count(F.lit(1)).alias("rows"))
-    overall = rows.agg(
-        F.lit("all").alias("action"), F.countDistinct("order_name").alias("documents"),
-        F.count(F.lit(1)).alias("rows"),
+    agg = rows.rollup("action").agg(
+        F.grouping("action").alias("_total"),
+        F.countDistinct("order_name").alias("documents"), F.count(F.lit(1)).alias("rows"),
         F.countDistinct(F.when(F.col("action") != "reject", F.col("order_name"))).alias("_ok_docs"),
         F.count_if((F.col("action") != "reject") & F.col("line_ok")).alias("_ok_rows"))
-    rates = overall.select(
-        (F.col("_ok_docs") / F.col("documents")).alias("doc_rate"),
-        (F.col("_ok_rows") / F.col("rows")).alias("row_rate"))
-    table = per_action.unionByName(overall.select("action", "documents", "rows"))
-    return with_scalars(table, rates).select(
-        "action", F.col("documents").cast("long"), F.col("rows").cast("long"), "doc_rate", "row_rate")
+    everything = Window.partitionBy(F.lit(1))
+
+    def total(c: str) -> Column:
+        return F.max(F.when(F.col("_total") == 1, F.col(c))).over(everything)
+
+    return agg.select(
+        F.when(F.col("_total") == 1, F.lit("all")).otherwise(F.col("action")).alias("action"),
+        F.col("documents").cast("long"), F.col("rows").cast("long"),
+        (total("_ok_docs") / total("documents")).alias("doc_rate"),
+        (total("_ok_rows") / total("rows")).alias("row_rate"))
 
 
 def summarize_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,7 +202,8 @@ def merge_order_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incoming_draft_lines(t: Tables, resolve_products: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
     """Sheet rows of orders already stored as draft sales orders (lowest id per
     name), with the product resolved by code; unresolved lines dropped.
-    Columns: order_id, _source, _row, product_id, plus ``extra`` cells."""
+    Columns: order_id, _source, _row, product_id, plus ``extra`` cells.  The
+    rows are checkpointed: every merge policy reads them several times."""
     sheet = O.fill_down(O.distinct_rows(t.order_sheet_rows.select(
         "_source", "_row", "ref_name", "product_id", *extra)), {"order_name": C.cell("ref_name")})
     drafts = first_by_key(t.existing_orders.where((F.col("kind") == "sale") & (F.col("state") == "draft"))
@@ -205,12 +211,12 @@ def incoming_draft_lines(t: Tables, resolve_products: bool = True, extra: tuple[
     rows = sheet.join(drafts.select(F.col("name").alias("order_name"), F.col("id").alias("order_id")),
                       "order_name")
     if not resolve_products:
-        return rows.withColumnRenamed("product_id", "product_cell")
+        return cut_lineage(rows.withColumnRenamed("product_id", "product_cell"))
     products = (t.product_master.where(F.col("default_code").isNotNull())
                 .groupBy(F.col("default_code").alias("_code")).agg(F.min("id").alias("_pid")))
     rows = rows.withColumn("_cell", C.code("product_id")).join(
         products, F.col("_cell") == F.col("_code"))
-    return rows.drop("product_id", "_cell", "_code").withColumnRenamed("_pid", "product_id")
+    return cut_lineage(rows.drop("product_id", "_cell", "_code").withColumnRenamed("_pid", "product_id"))
 
 
 def _stored_of(t: Tables, order_ids: DataFrame) -> DataFrame:
