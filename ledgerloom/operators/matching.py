@@ -17,11 +17,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.ordering import join_back
-from ledgerloom.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -92,8 +92,9 @@ def resolve(df: DataFrame, master: DataFrame, tiers: list[Tier], prefix: str,
     match; unmatched rows get a null id, tier ``none`` and 0 candidates.  The
     row count of ``df`` is kept.
 
-    Work is done on distinct keys, checkpointed once because every tier
-    reads them (so the input is not recomputed per tier).  All equality tiers run as one join on
+    Work is done on distinct keys, persisted because every tier reads them
+    (so the input is not recomputed per tier; a lost block is recomputed
+    from its lineage).  All equality tiers run as one join on
     ``(tier, key)``; all substring tiers run as one gram-blocked join, and only
     for keys that no equality tier resolved.  The winning tier per key is one
     aggregation, joined back to the rows.
@@ -101,7 +102,7 @@ def resolve(df: DataFrame, master: DataFrame, tiers: list[Tier], prefix: str,
     kcols = [f"_k{i}" for i in range(len(tiers))]
     d = df.withColumns({k: t.cell for k, t in zip(kcols, tiers)}).withColumn(
         "_key", F.struct(*kcols))
-    keys = cut_lineage(d.select("_key").distinct())
+    keys = d.select("_key").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     exploded = keys.select("_key", F.posexplode(F.array(*[F.col("_key")[k] for k in kcols]))
                            .alias("_t", "v")).where(F.col("v").isNotNull())
     eq = [(i, t) for i, t in enumerate(tiers) if t.op == "eq"]

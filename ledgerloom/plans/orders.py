@@ -39,7 +39,7 @@ def order_sheet(rows: DataFrame, header_cells=SALES_HEADER_CELLS) -> DataFrame:
 
 
 def plan_sales_orders(rows: DataFrame, partners: DataFrame, products: DataFrame,
-                      existing: DataFrame) -> SalesOrderPlan:
+                      existing: DataFrame, materialize: bool = True) -> SalesOrderPlan:
     """Which orders of the sheet would be created, updated or rejected, and why.
 
     Partner: code, else old code (case-insensitive, lowest id); none creates a
@@ -49,12 +49,16 @@ def plan_sales_orders(rows: DataFrame, partners: DataFrame, products: DataFrame,
     rejects.  A stored draft order has its lines replaced, a sent one its
     header updated, any other state is locked.
     """
-    return plan_filled_orders(order_sheet(rows), partners, products, existing)
+    return plan_filled_orders(order_sheet(rows), partners, products, existing, materialize)
 
 
 def plan_filled_orders(sheet: DataFrame, partners: DataFrame, products: DataFrame,
-                       existing: DataFrame) -> SalesOrderPlan:
-    """:func:`plan_sales_orders` over rows already keyed by :func:`order_sheet`."""
+                       existing: DataFrame, materialize: bool = True) -> SalesOrderPlan:
+    """:func:`plan_sales_orders` over rows already keyed by :func:`order_sheet`.
+
+    With ``materialize`` (the default) the row-level verdicts are checkpointed
+    first: the headers, the verdicts, the rejects and the summaries all read
+    them, and the checkpoint is also where a restarted job resumes."""
     sheet = sheet.withColumnRenamed("product_id", "product_cell")
     code = C.code("product_cell")
     lines = resolve(sheet.withColumn("_code", code), products,
@@ -65,7 +69,8 @@ def plan_filled_orders(sheet: DataFrame, partners: DataFrame, products: DataFram
              .withColumn("line_reason", F.when(F.col("product_id").isNull(), F.lit("bad_product"))
                          .when(F.coalesce(F.col("quantity") <= 0, F.lit(True)), F.lit("bad_quantity")))
              .withColumn("line_ok", F.col("line_reason").isNull()))
-    lines = cut_lineage(lines)
+    if materialize:
+        lines = cut_lineage(lines)
     heads = lines.groupBy("order_name").agg(
         F.min(F.struct("_source", "_row", "h_partner_code", "h_old_code_partner", "h_partner_id",
                        "h_warehouse_id", "h_date_order")).alias("first"),
@@ -102,10 +107,10 @@ def plan_filled_orders(sheet: DataFrame, partners: DataFrame, products: DataFram
     return SalesOrderPlan(orders=orders, lines=verdict, rejects=rejects)
 
 
-def _sales_plan(spark: SparkSession, tables_dir: str) -> SalesOrderPlan:
+def _sales_plan(spark: SparkSession, tables_dir: str, materialize: bool = True) -> SalesOrderPlan:
     t = Tables(spark, tables_dir)
     return plan_sales_orders(t.order_sheet_rows, t.partner_master, t.product_master,
-                             t.existing_orders)
+                             t.existing_orders, materialize)
 
 
 SALES_ORDER_COLUMNS = ["order_name", "action", "partner_id", "partner_created", "line_count",
@@ -158,7 +163,7 @@ def summarize_plan(plan: SalesOrderPlan) -> DataFrame:
 
 def summarize_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome counts of the sales-order load with document and row success rates."""
-    return summarize_plan(_sales_plan(spark, tables_dir))
+    return summarize_plan(_sales_plan(spark, tables_dir, materialize=True))
 
 
 def summarize_errors(rejects: DataFrame, examples: int = 3) -> DataFrame:
@@ -178,7 +183,7 @@ def summarize_errors(rejects: DataFrame, examples: int = 3) -> DataFrame:
 
 def summarize_import_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected and dropped sales-order rows grouped by reason."""
-    return summarize_errors(_sales_plan(spark, tables_dir).rejects)
+    return summarize_errors(_sales_plan(spark, tables_dir, materialize=True).rejects)
 
 
 # --- merging into stored orders --------------------------------------------
