@@ -13,6 +13,7 @@ from ledgerloom.operators import ordering as O
 from ledgerloom.operators.matching import Tier, resolve
 from ledgerloom.operators.merge import (allocate_ids, delete_by_key, first_by_key, state_action,
                                         stored_lines, with_scalars)
+from ledgerloom.plans import sqltext as Q
 from ledgerloom.session import cut_lineage
 from ledgerloom.sources.tables import Tables
 
@@ -172,7 +173,13 @@ def summarize_errors(rejects: DataFrame, examples: int = 3) -> DataFrame:
     counts = rejects.groupBy(F.col("reject_reason").alias("category")).agg(
         F.count(F.lit(1)).alias("error_rows"), F.countDistinct("order_name").alias("orders"),
         F.countDistinct("product_cell").alias("products"))
-    ranked = rejects.withColumn("_r", F.row_number().over(
+    # First the earliest rows per category within each row block (bounded
+    # windows), then the earliest of those per category: a category holding
+    # most rows never sorts them all in one task.
+    blocked = O.with_blocks(rejects.select("reject_reason", "_source", "_row"))
+    local = blocked.withColumn("_r", F.row_number().over(
+        Window.partitionBy("reject_reason", "_source", "_blk").orderBy("_row"))).where(F.col("_r") <= examples)
+    ranked = local.withColumn("_r", F.row_number().over(
         Window.partitionBy("reject_reason").orderBy("_source", "_row"))).where(F.col("_r") <= examples)
     firsts = ranked.groupBy(F.col("reject_reason").alias("category")).agg(
         F.array_sort(F.collect_list(F.struct("_r", C.address("_source", "_row").alias("a")))).alias("_e"))
@@ -523,3 +530,39 @@ def load_blanket_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blanket agreements with their vendor from the first line's product seller."""
     t = Tables(spark, tables_dir)
     return plan_blanket_orders(t.order_sheet_rows, t.product_master, t.partner_master)
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------
+
+SALES_ORDER_PLAN_SQL = f"""
+WITH k AS (SELECT *, {Q.filled('ref_name')} AS h_ref, {Q.filled('partner_code')} AS h_pc,
+                  {Q.filled('old_code_partner')} AS h_oc, {Q.filled('partner_id')} AS h_pn,
+                  {Q.filled('warehouse_id')} AS h_wh
+           FROM {Q.distinct_rows('order_sheet_rows')}),
+o AS (SELECT *, coalesce(h_ref, 'UNNAMED_' || _source || ':' || _row) AS order_name FROM k),
+pc AS {Q.lowest_id('product_master', 'default_code')},
+po AS {Q.lowest_id('product_master', 'old_product_code')},
+l AS (SELECT o.*, coalesce(pc.id, po.id) AS pid, {Q.number('o.product_uom_qty')} AS q
+      FROM o LEFT JOIN pc ON pc.k = {Q.code('o.product_id')} LEFT JOIN po ON po.k = {Q.code('o.product_id')}),
+h AS (SELECT order_name, arg_min_null(h_pc, (_source, _row)) AS pcode, arg_min_null(h_oc, (_source, _row)) AS ocode,
+             arg_min_null(h_pn, (_source, _row)) AS pname, arg_min_null(h_wh, (_source, _row)) AS wh,
+             count(*) FILTER (WHERE pid IS NOT NULL AND coalesce(q > 0, FALSE)) AS line_count,
+             count(*) FILTER (WHERE NOT (pid IS NOT NULL AND coalesce(q > 0, FALSE))) AS dropped
+      FROM l GROUP BY order_name),
+ppc AS {Q.lowest_id('partner_master', f"lower({Q.trim('partner_code')})")},
+ppo AS {Q.lowest_id('partner_master', f"lower({Q.trim('old_code_partner')})")},
+hp AS (SELECT h.*, coalesce(ppc.id, ppo.id) AS partner_id FROM h
+       LEFT JOIN ppc ON ppc.k = lower(h.pcode) LEFT JOIN ppo ON ppo.k = lower(h.ocode)),
+st AS (SELECT name, arg_min(state, id) AS state FROM existing_orders WHERE kind = 'sale' GROUP BY name),
+r AS (SELECT hp.*, st.state,
+             CASE WHEN partner_id IS NULL AND pname IS NULL THEN 'no_partner' WHEN wh IS NULL THEN 'no_warehouse'
+                  WHEN line_count = 0 THEN 'no_lines'
+                  WHEN st.state IS NOT NULL AND st.state NOT IN ('draft', 'sent') THEN 'locked' END AS reason
+      FROM hp LEFT JOIN st ON st.name = hp.order_name)
+SELECT order_name,
+       CASE WHEN reason IS NOT NULL THEN 'reject' WHEN state IS NULL THEN 'create'
+            WHEN state = 'draft' THEN 'replace_lines' WHEN state = 'sent' THEN 'update_header' ELSE 'reject' END AS action,
+       partner_id, partner_id IS NULL AND pname IS NOT NULL AS partner_created,
+       CAST(line_count AS INT) AS line_count, CAST(dropped AS INT) AS dropped_lines, reason
+FROM r
+"""
