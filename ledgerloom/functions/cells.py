@@ -132,10 +132,12 @@ def date_error(c, parsed: Column) -> Column:
     return cell(c).isNotNull() & parsed.isNull()
 
 
-def clean_text(c) -> Column:
+def clean_text(c, normalize: bool = False) -> Column:
     """Collapses white space runs to one space, removes spaces just inside round
-    and square brackets, drops U+FFFD and trims the ends."""
-    s = F.regexp_replace(as_col(c), "�", "")
+    and square brackets, drops U+FFFD and trims the ends; with ``normalize``
+    the text is NFKC-normalised first (see :func:`nfkc`)."""
+    s = nfkc(c) if normalize else as_col(c)
+    s = F.regexp_replace(s, "\ufffd", "")
     s = F.regexp_replace(s, _ANY_SPACE, " ")
     s = F.regexp_replace(s, r"([(\[]) ", "$1")
     s = F.regexp_replace(s, r" ([)\]])", "$1")
@@ -236,3 +238,78 @@ def join_parts(*parts, sep: str = ", ") -> Column:
 def address(source, row) -> Column:
     """The ``source:row`` address of a sheet row."""
     return F.concat(as_col(source), F.lit(":"), as_col(row).cast("string"))
+
+
+# --- vocabularies ------------------------------------------------------------------
+
+# Account type labels used in chart sheets and the account type each means.
+ACCOUNT_TYPE_LABELS = {
+    "receivable": "asset_receivable",
+    "payable": "liability_payable",
+    "bank": "asset_cash",
+    "cash": "asset_cash",
+    "current assets": "asset_current",
+    "non-current assets": "asset_non_current",
+    "prepayments": "asset_prepayments",
+    "fixed assets": "asset_fixed",
+    "current liabilities": "liability_current",
+    "non-current liabilities": "liability_non_current",
+    "equity": "equity",
+    "current year earnings": "equity_unaffected",
+    "income": "income",
+    "other income": "income_other",
+    "expenses": "expense",
+    "other expenses": "expense_depreciation",
+    "cost of revenue": "expense_direct_cost",
+}
+# Account types of the target; a cell already holding one is kept.
+ACCOUNT_TYPES = sorted(set(ACCOUNT_TYPE_LABELS.values()) | {"liability_credit_card", "off_balance"})
+ACCOUNT_TYPE_DEFAULT = "asset_current"
+
+# Product types of the target, and the ordered rules that read type labels:
+# English words by substring, then Thai words (stock item; raw material or
+# consumable; service).
+PRODUCT_TYPES = ("product", "consu", "service", "combo")
+PRODUCT_TYPE_RULES = [
+    ("service", "service"),
+    ("consumable|consu", "consu"),
+    ("storable|product", "product"),
+    ("สินค้าคงคลัง|คงคลัง", "product"),
+    ("วัตถุดิบ|วัสดุสิ้นเปลือง", "consu"),
+    ("บริการ", "service"),
+]
+PRODUCT_TYPE_DEFAULT = "product"
+
+# Valuation labels: real time when the label says so, else periodic.
+VALUATION_RULES = [("real|auto|perpetual", "real_time")]
+VALUATION_DEFAULT = "manual_periodic"
+
+
+def account_type(c) -> Column:
+    """An account type cell: a target type as it is, else a known label
+    (trimmed, any case), else ``asset_current``."""
+    t = F.lower(strip_space(as_col(c)))
+    labels = F.create_map(*[F.lit(x) for kv in ACCOUNT_TYPE_LABELS.items() for x in kv])
+    return (F.when(t.isin(*ACCOUNT_TYPES), t)
+            .otherwise(F.coalesce(F.try_element_at(labels, t), F.lit(ACCOUNT_TYPE_DEFAULT))))
+
+
+def product_type(c, default: str | None = PRODUCT_TYPE_DEFAULT) -> Column:
+    """A product type cell: a target type as it is, else the first matching
+    rule, else ``default`` (blank cells give null)."""
+    t = F.lower(cell(c))
+    return F.when(t.isNull(), F.lit(None).cast("string")).when(t.isin(*PRODUCT_TYPES), t).otherwise(
+        recode(t, PRODUCT_TYPE_RULES, default))
+
+
+def _nfkc_series(s):
+    import unicodedata
+    return s.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))
+
+
+def nfkc(c) -> Column:
+    """Unicode NFKC normalisation (full-width letters and digits, ligatures and
+    compatibility forms folded).  Spark has no built-in for it, so this is an
+    Arrow-batched pandas UDF; use it only where such characters occur."""
+    from pyspark.sql.functions import pandas_udf
+    return pandas_udf(_nfkc_series, "string")(as_col(c))

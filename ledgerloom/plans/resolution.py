@@ -430,6 +430,52 @@ def resolve_accounts(spark: SparkSession, tables_dir: str, company_id: int = 1)
     return out.select("cell", "account_id", F.col("account_tier").alias("tier"))
 
 
+def _rate_key(x: Column) -> Column:
+    """A rate as comparable text (six decimals)."""
+    return F.format_string("%.6f", x.cast("double"))
+
+
+def resolve_purchase_tax_tokens(tokens: DataFrame, taxes: DataFrame, tolerance: float = 0.0001) -> DataFrame:
+    """Tax of each ``tok`` (one comma-separated part of a tax cell) in the
+    purchase order: a whole number without ``%`` is a tax id; else the rate
+    (``7%`` and ``7`` are 7 percent, ``0.07`` is 7 percent) equal to an active
+    purchase tax, then within ``tolerance`` of one (as fractions), then the
+    number equal to a purchase tax's percent, then equal to a tax of any use;
+    then an equal name, then a name containing the token."""
+    t = C.strip_space("tok")
+    is_id = t.rlike(r"^[0-9]+$") & (t.try_cast("long") > 0)
+    num = F.when(t.rlike(r"^[0-9]+(\.[0-9]+)?(?U)\s*%?$"),
+                 F.regexp_replace(t, r"(?U)\s*%$", "").try_cast("double"))
+    frac = F.when(t.endswith("%") | (num > 1), num / 100).otherwise(num)
+    d = tokens.withColumn("_frac", F.when(~is_id, frac)).withColumn("_num", F.when(~is_id, num))
+    purchase = taxes.where(F.col("active") & (F.col("scope") == "purchase"))
+    first = resolve(d, taxes, [Tier("id", F.when(is_id, t), F.col("id").cast("string")),
+                               Tier("fraction", _rate_key(F.col("_frac")), _rate_key(F.col("amount") / 100),
+                                    where=F.col("active") & (F.col("scope") == "purchase"))], "tax")
+    done = first.where(F.col("tax_id").isNotNull())
+    rest = first.where(F.col("tax_id").isNull()).drop("tax_id", "tax_tier", "tax_candidates")
+    banded = match_band(rest, F.col("_frac"), purchase, F.col("amount") / 100, tolerance, "tax")
+    near = banded.where(F.col("tax_id").isNotNull()).withColumn("tax_tier", F.lit("close"))
+    rest = banded.where(F.col("tax_id").isNull()).drop("tax_id", "tax_candidates")
+    last = resolve(rest, taxes, [
+        Tier("percent", _rate_key(F.col("_num")), _rate_key(F.col("amount")),
+             where=F.col("active") & (F.col("scope") == "purchase")),
+        Tier("any_use", _rate_key(F.col("_frac")), _rate_key(F.col("amount") / 100)),
+        Tier("name", F.lower(t), F.lower("name")),
+        Tier("name_contains", F.lower(t), F.lower("name"), "contains")], "tax")
+    cols = [*tokens.columns, "tax_id", "tax_tier", "tax_candidates"]
+    return done.select(*cols).unionByName(near.select(*cols)).unionByName(last.select(*cols))
+
+
+def resolve_taxes_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each comma-separated token of the order sheets' tax cells resolved as a
+    purchase tax (one row per distinct token)."""
+    t = Tables(spark, tables_dir)
+    toks = (t.order_sheet_rows.select(F.explode(_tokens(C.cell("tax_id"))).alias("tok")).distinct())
+    out = resolve_purchase_tax_tokens(toks, _setup(t, "tax"))
+    return out.select("tok", "tax_id", F.col("tax_tier").alias("tier"), F.col("tax_candidates").alias("candidates"))
+
+
 # --- currencies, units, payment terms, operation types, addresses ----------
 
 def resolve_currency_cells(cells: DataFrame, currencies: DataFrame, default_code: str = "THB") -> DataFrame:

@@ -323,3 +323,29 @@ def test_jobs_run_on_odd_tables(spark, name):
     df = jobs[name](spark, odd)
     keys = ODD_JOBS[name]
     assert df.count() == df.select(*keys).distinct().count()
+
+
+def test_vocabularies_and_nfkc(spark):
+    df = spark.createDataFrame([("ＡＢＣ　１２ ( x )",), ("Receivable",), (" cost of revenue ",),
+                                ("liability_credit_card",), ("Storable Product",), ("วัตถุดิบ",), (None,)], "c string")
+    got = {r["c"]: r for r in df.select("c", C.clean_text("c", normalize=True).alias("t"),
+                                        C.account_type("c").alias("a"), C.product_type("c").alias("p")).collect()}
+    assert got["ＡＢＣ　１２ ( x )"]["t"] == "ABC 12 (x)"
+    assert got["Receivable"]["a"] == "asset_receivable" and got[" cost of revenue "]["a"] == "expense_direct_cost"
+    assert got["liability_credit_card"]["a"] == "liability_credit_card" and got[None]["a"] == "asset_current"
+    assert got["Storable Product"]["p"] == "product" and got["วัตถุดิบ"]["p"] == "consu" and got[None]["p"] is None
+
+
+def test_purchase_tax_tokens(spark):
+    from ledgerloom.plans.resolution import resolve_purchase_tax_tokens
+    taxes = spark.createDataFrame(
+        [(1, "VAT 7% (P)", 7.0, "purchase", True), (2, "VAT 7% (S)", 7.0, "sale", True),
+         (3, "WHT 3% (P)", 3.00005, "purchase", True), (4, "Old 5%", 5.0, "purchase", False),
+         (9, "Zero", 0.0, "none", True)],
+        "id long, name string, amount double, scope string, active boolean")
+    toks = spark.createDataFrame([("9",), ("7%",), ("0.07",), ("3%",), ("old 5%",), ("5",), ("0",), ("x",)], "tok string")
+    got = {r["tok"]: (r["tax_id"], r["tax_tier"]) for r in resolve_purchase_tax_tokens(toks, taxes).collect()}
+    assert got["9"] == (9, "id") and got["7%"] == (1, "fraction") and got["0.07"] == (1, "fraction")
+    assert got["3%"] == (3, "close") and got["old 5%"] == (4, "name") and got["x"] == (None, "none")
+    # "5" is read as an id; with no tax 5 it falls through to the name tiers.
+    assert got["0"] == (9, "any_use") and got["5"] == (4, "name_contains")
