@@ -141,6 +141,51 @@ def suggest_partner_matches(spark: SparkSession, tables_dir: str, k: int = 3,
         "name", "rank", F.col("id").alias("partner_id"), "partner_name")
 
 
+def partner_tiers(preset: str, code: Column | None = None, old_code: Column | None = None,
+                  name: Column | None = None, ref: Column | None = None) -> list[Tier]:
+    """Tier orders of the partner lookups, by preset; cells are expected
+    trimmed and lower-cased, master keys are compared the same way.
+
+    ``purchase``: old code, then code.  ``invoice``: code, old code, name.
+    ``credit``: ref, old code, name, name substring.  ``blanket`` (suppliers
+    only): the old-code cell against ref, ref, name substring.  ``tax_id``:
+    the code cell against ref, code or old code, then old code.  ``rename``
+    (suppliers only): code, then ref.  ``sales`` and ``journal`` have their
+    own jobs (see :func:`partner_sales_tiers`)."""
+    m = {"code": _lc(C.strip_space("partner_code")), "old": _lc(C.strip_space("old_code_partner")),
+         "name": _lc(C.strip_space("name")), "ref": _lc(C.strip_space("ref"))}
+    supplier = F.col("supplier_rank") > 0
+    presets = {
+        "purchase": [Tier("old_code", old_code, m["old"]), Tier("code", code, m["code"])],
+        "invoice": [Tier("code", code, m["code"]), Tier("old_code", old_code, m["old"]),
+                    Tier("name", name, m["name"])],
+        "credit": [Tier("ref", ref, m["ref"]), Tier("old_code", old_code, m["old"]),
+                   Tier("name", name, m["name"]), Tier("name_contains", name, m["name"], "contains")],
+        "blanket": [Tier("old_as_ref", old_code, m["ref"], where=supplier),
+                    Tier("ref", ref, m["ref"], where=supplier),
+                    Tier("name_contains", name, m["name"], "contains", where=supplier)],
+        "tax_id": [Tier("code_any", code, [m["ref"], m["code"], m["old"]]), Tier("old_code", old_code, m["old"])],
+        "rename": [Tier("code", code, m["code"], where=supplier), Tier("ref", ref, m["ref"], where=supplier)],
+    }
+    if preset not in presets:
+        raise ValueError(f"unknown partner preset {preset!r}")
+    return [t for t in presets[preset] if t.cell is not None]
+
+
+def resolve_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales-team cells of the order sheets: a team whose name contains the
+    cell (any case, lowest id); a blank cell picks the first active team."""
+    t = Tables(spark, tables_dir)
+    cells = t.order_sheet_rows.select(C.cell("team_id").alias("cell")).distinct()
+    teams = _setup(t, "team").where(F.col("active"))
+    out = resolve(cells, teams, [Tier("name_contains", F.lower("cell"), F.lower("name"), "contains")], "team")
+    default = _one_row(teams, F.min("id"))
+    blank = out.where(F.col("cell").isNull())
+    filled = out.where(F.col("cell").isNotNull())
+    blank = _attach_default(blank, default, "team_id", "team_tier")
+    return filled.unionByName(blank).select("cell", "team_id", F.col("team_tier").alias("tier"))
+
+
 # --- products -------------------------------------------------------------
 
 def resolve_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -349,3 +349,18 @@ def test_purchase_tax_tokens(spark):
     assert got["3%"] == (3, "close") and got["old 5%"] == (4, "name") and got["x"] == (None, "none")
     # "5" is read as an id; with no tax 5 it falls through to the name tiers.
     assert got["0"] == (9, "any_use") and got["5"] == (4, "name_contains")
+
+
+def test_partner_presets(spark):
+    from ledgerloom.plans.resolution import partner_tiers
+    partners = spark.createDataFrame(
+        [(1, "C001", "OLD-1", "Acme Co", "c001", 0), (2, "C002", "OLD-2", "Acme Supply", "ref-2", 1),
+         (3, "C003", "OLD-1", "Beta", "c003", 1)],
+        "id long, partner_code string, old_code_partner string, name string, ref string, supplier_rank int")
+    rows = spark.createDataFrame([("old-1", "c002", "acme", "ref-2")], "o string, c string, n string, r string")
+    cols = {"code": F.col("c"), "old_code": F.col("o"), "name": F.col("n"), "ref": F.col("r")}
+    expect = {"purchase": (1, "old_code"), "invoice": (2, "code"), "credit": (2, "ref"),
+              "blanket": (2, "ref"), "tax_id": (2, "code_any"), "rename": (2, "code")}
+    for preset, want in expect.items():
+        got = resolve(rows, partners, partner_tiers(preset, **cols), "p").first()
+        assert (got["p_id"], got["p_tier"]) == want, preset
