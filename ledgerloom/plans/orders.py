@@ -313,7 +313,7 @@ def merge_order_lines_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored lines updated by product with the last incoming quantity; new products added."""
     t = Tables(spark, tables_dir)
     incoming = incoming_draft_lines(t, extra=("product_uom_qty",))
-    incoming = incoming.withColumn("_q", C.parse_number("product_uom_qty", dtype="double")).where(
+    incoming = incoming.withColumn("_q", C.parse_number("product_uom_qty", thai_digits=False, dtype="double")).where(
         F.col("_q").isNotNull())
     last = incoming.groupBy("order_id", "product_id").agg(
         F.max_by("_q", F.struct("_source", "_row")).alias("new_qty"))

@@ -200,9 +200,9 @@ def resolve_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stock_product_cell(c) -> Column:
-    """A stock sheet product cell: white space collapsed, trimmed, the code
+    """A stock sheet product cell (blank as null): white space collapsed, trimmed, the code
     inside a leading ``[...]`` taken, and ``.0`` dropped from digits."""
-    s = C.strip_space(F.regexp_replace(C.as_col(c), r"(?U)\s+", " "))
+    s = C.strip_space(F.regexp_replace(C.cell(c), r"(?U)\s+", " "))
     inner = F.regexp_extract(s, r"^\[([^\]]*)\]", 1)
     s = F.when(s.rlike(r"^\[[^\]]*\]"), C.strip_space(inner)).otherwise(s)
     s = F.regexp_replace(s, r"^([0-9]+)\.0$", "$1")

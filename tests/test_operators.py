@@ -364,3 +364,29 @@ def test_partner_presets(spark):
     for preset, want in expect.items():
         got = resolve(rows, partners, partner_tiers(preset, **cols), "p").first()
         assert (got["p_id"], got["p_tier"]) == want, preset
+
+
+def test_snapshots_per_run_and_dry_run(spark, tmp_path):
+    from ledgerloom.sources import sinks
+    base = str(tmp_path / "partners")
+    target = spark.createDataFrame([(1, 5.0), (2, 7.0)], "id long, credit_limit double")
+    plan = spark.createDataFrame([(2, "update", 1.0), (3, "create", 2.0)], "id long, _action string, credit_limit double")
+    assert sinks.write_snapshot(apply_plan(target, plan, "id"), base, "r001", dry_run=True) is None
+    assert sinks.complete_runs(spark, base) == []
+    sinks.write_snapshot(target, base, "r001")
+    sinks.write_snapshot(apply_plan(target, plan, "id"), base, "r002")
+    sinks.write_snapshot(apply_plan(target, plan, "id"), base, "r002")  # a replay of the same run
+    assert sinks.complete_runs(spark, base) == ["r001", "r002"]
+    latest = sorted(map(tuple, sinks.read_latest_snapshot(spark, base).collect()))
+    assert latest == [(1, 5.0), (2, 1.0), (3, 2.0)]
+    assert sorted(map(tuple, spark.read.parquet(sinks.snapshot_path(base, "r001")).collect())) == [(1, 5.0), (2, 7.0)]
+
+
+def test_rejects_csv_round_trip(spark, tmp_path):
+    from ledgerloom.sources import sinks
+    rejects = spark.createDataFrame([("s.xlsx#A", 3, " 00123 ", "bad_quantity"), ("s.xlsx#A", 9, None, "no_lines")],
+                                    "_source string, _row long, product_id string, reject_reason string")
+    sinks.write_rejects(rejects, str(tmp_path / "rejects"), fmt="csv")
+    back = FS.read_delimited(spark, str(tmp_path / "rejects" / "*.csv"), max_columns=4)
+    rows = sorted((r["c1"], r["c2"], r["c3"]) for r in back.where(F.col("_row") > 1).collect())
+    assert rows == [("3", " 00123 ", "bad_quantity"), ("9", None, "no_lines")]
