@@ -766,3 +766,92 @@ JOURNAL_TIERS_SQL = _tier_sql(f"""(SELECT DISTINCT cell FROM (SELECT {Q.cell('jo
 ], cols="cell").replace("coalesce(w.tier, 'none'), coalesce(w.n, 0)",
                         "coalesce(w.tier, 'none') AS tier, coalesce(w.n, 0) AS candidates").replace(
     "w.id,", "w.id AS journal_id,")
+
+
+def _named(sql: str, prefix: str, tier_col: str = None, cand_col: str = None) -> str:
+    tier_col = tier_col or f"{prefix}_tier"
+    cand_col = cand_col or f"{prefix}_candidates"
+    return (sql.replace("coalesce(w.tier, 'none'), coalesce(w.n, 0)",
+                        f"coalesce(w.tier, 'none') AS {tier_col}, coalesce(w.n, 0) AS {cand_col}")
+            .replace("w.id,", f"w.id AS {prefix}_id,"))
+
+
+_INV = Q.distinct_rows("invoice_sheet_rows")
+_JRN = Q.distinct_rows("journal_sheet_rows")
+_STK = Q.distinct_rows("stock_sheet_rows")
+
+PARTNER_INVOICE_TIERS_SQL = _named(_tier_sql(
+    f"(SELECT _source, _row, lower({Q.cell('partner_code')}) AS c, lower({Q.cell('old_partner_code')}) AS o, "
+    f"lower({Q.cell('partner_id')}) AS nm FROM {_INV})", [
+        ("code", "r.c = lower(m.partner_code)", "partner_master"),
+        ("old_code", "r.o = lower(m.old_code_partner)", "partner_master"),
+        ("name", "r.nm = lower(m.name)", "partner_master")]), "partner")
+
+PARTNER_JOURNAL_TIERS_SQL = _named(_tier_sql(
+    f"(SELECT _source, _row, lower({Q.cell('partner_code')}) AS c, lower({Q.cell('old_partner_code')}) AS o, "
+    f"lower({Q.cell('partner_name')}) AS nm FROM {_JRN} WHERE coalesce({Q.cell('partner_code')}, "
+    f"{Q.cell('old_partner_code')}, {Q.cell('partner_name')}) IS NOT NULL)", [
+        ("code", "r.c = lower(m.partner_code)", "partner_master"),
+        ("old_code", "r.o = lower(m.old_code_partner)", "partner_master"),
+        ("old_as_code", "r.o = lower(m.partner_code)", "partner_master"),
+        ("name", "r.nm = lower(m.name)", "partner_master"),
+        ("name_contains", "contains(lower(m.name), r.nm)", "partner_master")]), "partner")
+
+def _stock_cell_sql(x: str) -> str:
+    """SQL of :func:`stock_product_cell`: blank as null, white space collapsed
+    and trimmed, a leading ``[code]`` taken, ``.0`` dropped from digits."""
+    y = Q.trim(Q.collapse_space(Q.cell(x)))
+    inner = Q.trim("regexp_extract(" + y + r", '^\[([^\]]*)\]', 1)")
+    picked = "CASE WHEN regexp_matches(" + y + r", '^\[[^\]]*\]') THEN " + inner + " ELSE " + y + " END"
+    return "nullif(regexp_replace(" + picked + r", '^([0-9]+)\.0$', '\1'), '')"
+
+
+PRODUCT_STOCK_TIERS_SQL = _named(_tier_sql(
+    f"(SELECT _source, _row, lower({_stock_cell_sql('product_id')}) AS c FROM {_STK})", [
+        ("code", "r.c = lower(m.default_code)", "product_master"),
+        ("code_contains", "contains(lower(m.default_code), r.c)", "product_master"),
+        ("old_code", "r.c = lower(m.old_product_code)", "product_master"),
+        ("old_code_contains", "contains(lower(m.old_product_code), r.c)", "product_master"),
+        ("name_contains", "contains(lower(m.name), r.c)", "product_master")]), "product")
+
+PARTNER_BY_CODE_SQL = f"""
+SELECT j._source, j._row, j.partner_code, p.id AS partner_id
+FROM journal_sheet_rows j LEFT JOIN {Q.lowest_id('partner_master', 'partner_code')} p ON p.k = {Q.cell('j.partner_code')}
+"""
+
+UNIQUE_PARTNER_CODES_SQL = f"""
+WITH c AS (SELECT DISTINCT upper({Q.cell('partner_code')}) AS code FROM order_sheet_rows WHERE {Q.cell('partner_code')} IS NOT NULL),
+m AS (SELECT upper({Q.trim('partner_code')}) AS code, count(DISTINCT id) AS n, min(id) AS id FROM partner_master
+      WHERE partner_code IS NOT NULL GROUP BY 1)
+SELECT c.code, CASE WHEN m.n = 1 THEN m.id END AS partner_id,
+       CASE WHEN m.n = 1 THEN 'found' WHEN m.n > 1 THEN 'ambiguous' ELSE 'missing' END AS status,
+       coalesce(m.n, 0) AS matches
+FROM c LEFT JOIN m USING (code)
+"""
+
+PRODUCTS_ANY_KEY_SQL = f"""
+WITH k AS (SELECT _source, _row, {Q.code('product_id')} AS c FROM {_O}),
+m AS (SELECT h, min(id) AS id, count(DISTINCT id) AS n FROM (SELECT default_code AS h, id FROM product_master
+      UNION ALL SELECT barcode, id FROM product_master) WHERE h IS NOT NULL GROUP BY h)
+SELECT _source, _row, m.id AS product_id, coalesce(m.n, 0) AS product_candidates FROM k LEFT JOIN m ON m.h = k.c
+"""
+
+PRODUCT_CODES_FOUND_SQL = f"""
+WITH c AS (SELECT DISTINCT code FROM (SELECT {Q.code('product_id')} AS code FROM order_sheet_rows
+           UNION ALL SELECT {Q.code('product_id')} FROM stock_sheet_rows
+           UNION ALL SELECT {Q.code('product_code')} FROM invoice_sheet_rows) WHERE code IS NOT NULL)
+SELECT c.code, CASE WHEN d.id IS NOT NULL THEN 'code' WHEN o.id IS NOT NULL THEN 'old_code'
+                    WHEN b.id IS NOT NULL THEN 'barcode' ELSE 'missing' END AS found_by,
+       coalesce(d.id, o.id, b.id) AS product_id
+FROM c LEFT JOIN {Q.lowest_id('product_master', 'default_code')} d ON d.k = c.code
+       LEFT JOIN {Q.lowest_id('product_master', 'old_product_code')} o ON o.k = c.code
+       LEFT JOIN {Q.lowest_id('product_master', 'barcode')} b ON b.k = c.code
+"""
+
+KEY_COLLISIONS_SQL = f"""
+WITH k AS (SELECT id, 'code' AS kind, upper({Q.nospace('partner_code')}) AS key_value FROM partner_master
+           UNION ALL SELECT id, 'old_code', upper({Q.nospace('old_code_partner')}) FROM partner_master
+           UNION ALL SELECT id, 'ref', upper({Q.nospace('ref')}) FROM partner_master)
+SELECT kind, key_value, count(DISTINCT id) AS partners, list(DISTINCT id ORDER BY id) AS ids
+FROM k WHERE key_value IS NOT NULL AND key_value <> '' GROUP BY kind, key_value HAVING count(DISTINCT id) > 1
+"""

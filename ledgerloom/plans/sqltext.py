@@ -20,6 +20,11 @@ def code(x: str) -> str:
     return f"regexp_replace({cell(x)}, '^([0-9]+)\\.0$', '\\1')"
 
 
+def collapse_space(x: str) -> str:
+    """White space runs (Unicode) collapsed to one space."""
+    return f"regexp_replace({x}, '{_WS}+', ' ', 'g')"
+
+
 def nospace(x: str) -> str:
     return f"regexp_replace({x}, '{_WS}+', '', 'g')"
 

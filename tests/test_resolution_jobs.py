@@ -7,6 +7,14 @@ CASES = [
     (R.resolve_partner_sales, R.PARTNER_SALES_TIERS_SQL),
     (R.resolve_product_sales, R.PRODUCT_SALES_TIERS_SQL),
     (R.resolve_journals, R.JOURNAL_TIERS_SQL),
+    (R.resolve_partner_invoice, R.PARTNER_INVOICE_TIERS_SQL),
+    (R.resolve_partner_journal, R.PARTNER_JOURNAL_TIERS_SQL),
+    (R.resolve_product_stock, R.PRODUCT_STOCK_TIERS_SQL),
+    (R.lookup_partner_by_code, R.PARTNER_BY_CODE_SQL),
+    (R.match_partner_unique, R.UNIQUE_PARTNER_CODES_SQL),
+    (R.match_products_any_key, R.PRODUCTS_ANY_KEY_SQL),
+    (R.verify_product_codes, R.PRODUCT_CODES_FOUND_SQL),
+    (R.partner_key_collisions, R.KEY_COLLISIONS_SQL),
 ]
 
 
