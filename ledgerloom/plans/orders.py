@@ -566,3 +566,71 @@ SELECT order_name,
        CAST(line_count AS INT) AS line_count, CAST(dropped AS INT) AS dropped_lines, reason
 FROM r
 """
+
+_DRAFT_LINES = f"""
+WITH k AS (SELECT *, {Q.filled('ref_name')} AS order_name FROM {Q.distinct_rows('order_sheet_rows')}),
+d AS (SELECT name, min(id) AS order_id FROM existing_orders WHERE kind = 'sale' AND state = 'draft' GROUP BY name),
+inc AS (SELECT d.order_id, k._source, k._row, p.id AS product_id
+        FROM k JOIN d ON d.name = k.order_name
+        JOIN {Q.lowest_id('product_master', 'default_code')} p ON p.k = {Q.code('k.product_id')}),
+st AS (SELECT order_id, l.line_id, l.product_id, l.source_row,
+              CAST(row_number() OVER (PARTITION BY order_id ORDER BY l.sequence, l.line_id) AS INT) AS spos
+       FROM (SELECT id AS order_id, unnest(lines) AS l FROM existing_orders
+             WHERE id IN (SELECT order_id FROM inc)))
+"""
+
+LINES_REPLACED_SQL = _DRAFT_LINES + """
+SELECT order_id, CAST(row_number() OVER (PARTITION BY order_id ORDER BY _source, _row) AS INT) AS position,
+       product_id, CAST(NULL AS BIGINT) AS line_id, 'new' AS origin FROM inc
+"""
+
+LINES_APPENDED_SQL = _DRAFT_LINES + """
+, n AS (SELECT * FROM inc WHERE NOT EXISTS (SELECT 1 FROM st WHERE st.order_id = inc.order_id
+                                             AND st.source_row = inc._source || ':' || inc._row))
+SELECT order_id, spos AS position, product_id, line_id, 'stored' AS origin FROM st
+UNION ALL
+SELECT n.order_id, CAST(coalesce(c.k, 0) + row_number() OVER (PARTITION BY n.order_id ORDER BY _source, _row) AS INT),
+       n.product_id, NULL, 'new'
+FROM n LEFT JOIN (SELECT order_id, count(*) AS k FROM st GROUP BY 1) c USING (order_id)
+"""
+
+LINES_ADDED_MISSING_SQL = _DRAFT_LINES + """
+, n AS (SELECT * FROM inc WHERE NOT EXISTS (SELECT 1 FROM st WHERE st.order_id = inc.order_id
+                                             AND st.product_id = inc.product_id))
+SELECT order_id, spos AS position, product_id, line_id, 'stored' AS origin FROM st
+UNION ALL
+SELECT n.order_id, CAST(coalesce(c.k, 0) + row_number() OVER (PARTITION BY n.order_id ORDER BY _source, _row) AS INT),
+       n.product_id, NULL, 'new'
+FROM n LEFT JOIN (SELECT order_id, count(*) AS k FROM st GROUP BY 1) c USING (order_id)
+"""
+
+LINES_REPLACED_MATCHING_SQL = _DRAFT_LINES + """
+, kept AS (SELECT *, CAST(row_number() OVER (PARTITION BY order_id ORDER BY spos) AS INT) AS pos FROM st
+           WHERE NOT EXISTS (SELECT 1 FROM inc WHERE inc.order_id = st.order_id AND inc.product_id = st.product_id))
+SELECT order_id, pos AS position, product_id, line_id, 'stored' AS origin FROM kept
+UNION ALL
+SELECT inc.order_id, CAST(coalesce(c.k, 0) + row_number() OVER (PARTITION BY inc.order_id ORDER BY _source, _row) AS INT),
+       inc.product_id, NULL, 'new'
+FROM inc LEFT JOIN (SELECT order_id, count(*) AS k FROM kept GROUP BY 1) c USING (order_id)
+"""
+
+ORDER_MERGE_ACTIONS_SQL = f"""
+WITH n AS (SELECT DISTINCT order_name FROM (SELECT {Q.filled('ref_name')} AS order_name
+           FROM {Q.distinct_rows('order_sheet_rows')}) WHERE order_name IS NOT NULL),
+s AS (SELECT name, min(id) AS order_id, arg_min(state, id) AS state FROM existing_orders WHERE kind = 'sale' GROUP BY name)
+SELECT n.order_name, s.order_id, s.state,
+       CASE WHEN s.state IS NULL THEN 'create' WHEN s.state = 'draft' THEN 'full_update'
+            WHEN s.state = 'sent' THEN 'header_update' WHEN s.state = 'cancel' THEN 'skip'
+            ELSE 'reject' END AS action
+FROM n LEFT JOIN s ON s.name = n.order_name
+"""
+
+PURCHASE_CANCELLATIONS_SQL = """
+WITH po AS (SELECT * FROM existing_orders WHERE kind = 'purchase' AND state <> 'draft')
+SELECT id AS order_id, name AS order_name, l.product_id, 'return' AS action, sum(l.quantity) AS return_qty
+FROM (SELECT id, name, unnest(lines) AS l FROM po WHERE state = 'done') GROUP BY id, name, l.product_id
+UNION ALL
+SELECT id, name, NULL, 'return', 0.0 FROM po WHERE state = 'done' AND len(lines) = 0
+UNION ALL
+SELECT id, name, NULL, CASE WHEN state = 'cancel' THEN 'skip' ELSE 'cancel' END, 0.0 FROM po WHERE state <> 'done'
+"""
