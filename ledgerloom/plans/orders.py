@@ -534,7 +534,7 @@ def load_blanket_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) -----------------------------------------------
 
-SALES_ORDER_PLAN_SQL = f"""
+_SALES_PLAN = f"""
 WITH k AS (SELECT *, {Q.filled('ref_name')} AS h_ref, {Q.filled('partner_code')} AS h_pc,
                   {Q.filled('old_code_partner')} AS h_oc, {Q.filled('partner_id')} AS h_pn,
                   {Q.filled('warehouse_id')} AS h_wh
@@ -558,13 +558,37 @@ r AS (SELECT hp.*, st.state,
              CASE WHEN partner_id IS NULL AND pname IS NULL THEN 'no_partner' WHEN wh IS NULL THEN 'no_warehouse'
                   WHEN line_count = 0 THEN 'no_lines'
                   WHEN st.state IS NOT NULL AND st.state NOT IN ('draft', 'sent') THEN 'locked' END AS reason
-      FROM hp LEFT JOIN st ON st.name = hp.order_name)
-SELECT order_name,
+      FROM hp LEFT JOIN st ON st.name = hp.order_name),
+plan AS (SELECT order_name,
        CASE WHEN reason IS NOT NULL THEN 'reject' WHEN state IS NULL THEN 'create'
             WHEN state = 'draft' THEN 'replace_lines' WHEN state = 'sent' THEN 'update_header' ELSE 'reject' END AS action,
        partner_id, partner_id IS NULL AND pname IS NOT NULL AS partner_created,
        CAST(line_count AS INT) AS line_count, CAST(dropped AS INT) AS dropped_lines, reason
-FROM r
+FROM r)
+"""
+
+SALES_ORDER_PLAN_SQL = _SALES_PLAN + "SELECT * FROM plan"
+
+RUN_SUMMARY_SQL = _SALES_PLAN + """
+, v AS (SELECT l.order_name, p.action, l.pid IS NOT NULL AND coalesce(l.q > 0, FALSE) AS ok FROM l JOIN plan p USING (order_name)),
+a AS (SELECT action, count(DISTINCT order_name) AS documents, count(*) AS rows FROM v GROUP BY action
+      UNION ALL SELECT 'all', count(DISTINCT order_name), count(*) FROM v),
+t AS (SELECT count(DISTINCT order_name) FILTER (WHERE action <> 'reject') / count(DISTINCT order_name) AS doc_rate,
+             count(*) FILTER (WHERE action <> 'reject' AND ok) / count(*) AS row_rate FROM v)
+SELECT action, CAST(documents AS BIGINT) AS documents, CAST(rows AS BIGINT) AS rows,
+       (SELECT doc_rate FROM t) AS doc_rate, (SELECT row_rate FROM t) AS row_rate
+FROM a
+"""
+
+IMPORT_ERRORS_SQL = _SALES_PLAN + """
+, e AS (SELECT l._source, l._row, l.order_name, l.product_id,
+               CASE WHEN p.action = 'reject' THEN p.reason WHEN l.pid IS NULL THEN 'bad_product'
+                    WHEN NOT coalesce(l.q > 0, FALSE) THEN 'bad_quantity' END AS category
+        FROM l JOIN plan p USING (order_name))
+SELECT category, CAST(count(*) AS BIGINT) AS error_rows, CAST(count(DISTINCT order_name) AS BIGINT) AS orders,
+       CAST(count(DISTINCT product_id) AS BIGINT) AS products,
+       list(_source || ':' || _row ORDER BY _source, _row)[1:3] AS examples
+FROM e WHERE category IS NOT NULL GROUP BY category
 """
 
 _DRAFT_LINES = f"""
