@@ -658,3 +658,16 @@ SELECT id, name, NULL, 'return', 0.0 FROM po WHERE state = 'done' AND len(lines)
 UNION ALL
 SELECT id, name, NULL, CASE WHEN state = 'cancel' THEN 'skip' ELSE 'cancel' END, 0.0 FROM po WHERE state <> 'done'
 """
+
+DOCUMENT_CORRECTIONS_SQL = f"""
+WITH k AS (SELECT *, {Q.filled('ref_name')} AS ref, {Q.filled('date_order')} AS d, {Q.filled('partner_code')} AS pc
+           FROM {Q.distinct_rows('order_sheet_rows')}),
+h AS (SELECT ref AS order_name, {Q.date('arg_min_null(d, (_source, _row))', ('dmy',))} AS new_date,
+             lower(arg_min_null(pc, (_source, _row))) AS pc FROM k WHERE ref IS NOT NULL GROUP BY ref),
+p AS {Q.lowest_id('partner_master', f"lower({Q.trim('partner_code')})")},
+h2 AS (SELECT h.*, p.id AS partner FROM h JOIN p ON p.k = h.pc WHERE new_date IS NOT NULL),
+s AS (SELECT name, min(id) AS oid, count(*) AS n FROM existing_orders GROUP BY name)
+SELECT order_name, s.oid AS order_id, new_date, CASE WHEN n = 1 THEN partner END AS new_partner_id,
+       CASE WHEN n IS NULL THEN 'missing' WHEN n > 1 THEN 'ambiguous' END AS reason
+FROM h2 LEFT JOIN s ON s.name = h2.order_name
+"""

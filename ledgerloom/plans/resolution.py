@@ -855,3 +855,14 @@ WITH k AS (SELECT id, 'code' AS kind, upper({Q.nospace('partner_code')}) AS key_
 SELECT kind, key_value, count(DISTINCT id) AS partners, list(DISTINCT id ORDER BY id) AS ids
 FROM k WHERE key_value IS NOT NULL AND key_value <> '' GROUP BY kind, key_value HAVING count(DISTINCT id) > 1
 """
+
+TAX_RATE_MATCHES_SQL = f"""
+WITH c AS (SELECT DISTINCT {Q.trim('tax_id')} AS cell FROM order_sheet_rows),
+n AS (SELECT cell, regexp_extract_all(cell, '([0-9]+(?:\\.[0-9]+)?)', 1) AS nums FROM c WHERE cell IS NOT NULL AND cell <> ''),
+r AS (SELECT cell, CASE WHEN regexp_matches(cell, '[0-9]+(\\.[0-9]+)?{Q.WS}*%') OR CAST(nums[1] AS DOUBLE) > 1
+                        THEN CAST(nums[1] AS DOUBLE) ELSE CAST(nums[1] AS DOUBLE) * 100 END AS rate
+      FROM n WHERE len(nums) = 1),
+t AS (SELECT id, amount FROM setup_codes WHERE kind = 'tax' AND active AND scope = 'sale')
+SELECT cell, rate, min(t.id) AS tax_id, count(DISTINCT t.id) AS candidates
+FROM r LEFT JOIN t ON abs(t.amount - r.rate) < 0.01 GROUP BY cell, rate
+"""

@@ -15,6 +15,7 @@ CASES = [
     (R.match_products_any_key, R.PRODUCTS_ANY_KEY_SQL),
     (R.verify_product_codes, R.PRODUCT_CODES_FOUND_SQL),
     (R.partner_key_collisions, R.KEY_COLLISIONS_SQL),
+    (R.match_tax_rate, R.TAX_RATE_MATCHES_SQL),
 ]
 
 
