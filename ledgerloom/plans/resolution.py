@@ -130,7 +130,13 @@ def suggest_partner_matches(spark: SparkSession, tables_dir: str, k: int = 3,
     pairs = contains_pairs(names.select(F.col("p").alias("v")),
                            partners.select("id", F.lower("name").alias("h")))
     cands = pairs.join(partners.select("id", F.length("name").alias("plen")), "id")
-    per_len = cands.withColumn("_r", F.row_number().over(
+    # The k lowest ids per (prefix, length): first within blocks of ids, then
+    # over the few survivors, so a prefix shared by most partners never
+    # lands whole in one task.
+    cands = cands.withColumn("_blk", F.floor(F.col("id") / F.lit(O.BLOCK_ROWS)))
+    local = cands.withColumn("_r", F.row_number().over(
+        Window.partitionBy("v", "plen", "_blk").orderBy("id"))).where(F.col("_r") <= k)
+    per_len = local.withColumn("_r", F.row_number().over(
         Window.partitionBy("v", "plen").orderBy("id"))).where(F.col("_r") <= k)
     needs = names.select("p", "L").distinct()
     ranked = needs.join(per_len, needs["p"] == per_len["v"]).withColumn(

@@ -390,3 +390,25 @@ def test_rejects_csv_round_trip(spark, tmp_path):
     back = FS.read_delimited(spark, str(tmp_path / "rejects" / "*.csv"), max_columns=4)
     rows = sorted((r["c1"], r["c2"], r["c3"]) for r in back.where(F.col("_row") > 1).collect())
     assert rows == [("3", " 00123 ", "bad_quantity"), ("9", None, "no_lines")]
+
+
+def test_suggest_partner_matches_against_brute_force(spark, tmp_path):
+    from ledgerloom.plans.resolution import suggest_partner_matches
+    from ledgerloom.sources.tables import SHEET_SCHEMAS
+    # Made-up partner names: many share the first five characters.
+    partners = [(i, f"บริษัท {chr(0x0E01 + i % 20)}{'x' * (i % 7)} จำกัด") for i in range(1, 60)]
+    partners += [(100, "Acme Trading"), (101, "Acme"), (102, "ACME Supply Co")]
+    spark.createDataFrame(partners, "id long, name string").write.parquet(str(tmp_path / "partner_master.parquet"))
+    cells = ["บริษัท ไม่มี จำกัด", "acme widgets", "Acme", "Zeta", None, "  "]
+    fields = [f.name for f in SHEET_SCHEMAS["order_sheet_rows"].fields]
+    rows = [tuple({"_source": "s#A", "_row": i + 2, "partner_id": c}.get(f) for f in fields) for i, c in enumerate(cells)]
+    spark.createDataFrame(rows, SHEET_SCHEMAS["order_sheet_rows"]).write.parquet(str(tmp_path / "order_sheet_rows.parquet"))
+    got = sorted((r["name"], r["rank"], r["partner_id"]) for r in suggest_partner_matches(spark, str(tmp_path)).collect())
+    expect = []
+    names = {n.lower() for _, n in partners}
+    for c in {c.strip() for c in cells if c and c.strip()}:
+        if c.lower() in names:
+            continue
+        cands = sorted((abs(len(n) - len(c)), i) for i, n in partners if c[:5].lower() in n.lower())
+        expect += [(c, rank, i) for rank, (_, i) in enumerate(cands[:3], start=1)]
+    assert got == sorted(expect) and got
