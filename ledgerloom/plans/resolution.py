@@ -872,3 +872,43 @@ t AS (SELECT id, amount FROM setup_codes WHERE kind = 'tax' AND active AND scope
 SELECT cell, rate, min(t.id) AS tax_id, count(DISTINCT t.id) AS candidates
 FROM r LEFT JOIN t ON abs(t.amount - r.rate) < 0.01 GROUP BY cell, rate
 """
+
+PRODUCT_SELLERS_SQL = f"""
+WITH k AS (SELECT _source, _row, {Q.code('product_id')} AS c FROM {_O})
+SELECT k._source, k._row, p.id AS product_id, v.id AS vendor_id, v.partner_code AS vendor_code
+FROM k JOIN {Q.lowest_id('product_master', 'default_code')} p ON p.k = k.c
+JOIN product_master pm ON pm.id = p.id LEFT JOIN partner_master v ON v.id = pm.seller_partner_id
+"""
+
+ACCOUNT_CELLS_SQL = _named(_tier_sql(
+    f"""(SELECT DISTINCT cell, nullif(regexp_extract(regexp_replace(cell, '^([0-9]+)\\.0$', '\\1'), '^([0-9]+)', 1), '') AS d
+         FROM (SELECT {Q.cell('account_id')} AS cell FROM invoice_sheet_rows) WHERE cell IS NOT NULL)""", [
+        ("code", "r.d = m.code", "(SELECT * FROM account_chart WHERE company_id = 1 AND NOT deprecated)"),
+        ("name", "lower(r.cell) = lower(m.name)", "(SELECT * FROM account_chart WHERE company_id = 1 AND NOT deprecated)")],
+    cols="cell"), "account", tier_col="tier", cand_col="_n")
+ACCOUNT_CELLS_SQL = f"SELECT cell, account_id, tier FROM ({ACCOUNT_CELLS_SQL})"
+
+WAREHOUSE_CELLS_SQL = f"""
+SELECT cell, coalesce(warehouse_id, (SELECT min(id) FROM setup_codes WHERE kind = 'warehouse' AND active)) AS warehouse_id,
+       CASE WHEN warehouse_id IS NULL AND (SELECT min(id) FROM setup_codes WHERE kind = 'warehouse' AND active) IS NOT NULL
+            THEN 'default' ELSE tier END AS tier
+FROM ({_named(_tier_sql(
+    f"(SELECT DISTINCT {Q.cell('warehouse_id')} AS cell FROM order_sheet_rows WHERE {Q.cell('warehouse_id')} IS NOT NULL)", [
+        ("name", "lower(r.cell) = lower(m.name)", "(SELECT * FROM setup_codes WHERE kind = 'warehouse')"),
+        ("name_contains", "contains(lower(m.name), lower(r.cell))", "(SELECT * FROM setup_codes WHERE kind = 'warehouse')")],
+    cols="cell"), "warehouse", tier_col="tier", cand_col="_n")})
+"""
+
+_INTERNAL = "(SELECT * FROM stock_locations WHERE active AND usage = 'internal')"
+
+LOCATION_CELLS_SQL = f"""
+WITH d AS (SELECT min(id) AS id FROM {_INTERNAL} WHERE lower(name) = 'stock')
+SELECT cell, coalesce(location_id, (SELECT id FROM d)) AS location_id,
+       CASE WHEN location_id IS NULL AND (SELECT id FROM d) IS NOT NULL THEN 'default' ELSE tier END AS tier
+FROM ({_named(_tier_sql(
+    f"(SELECT DISTINCT {Q.cell('location_dest_id')} AS cell FROM stock_sheet_rows WHERE {Q.cell('location_dest_id')} IS NOT NULL)", [
+        ("exact", "lower(r.cell) = lower(m.name) OR lower(r.cell) = lower(m.complete_name)", _INTERNAL),
+        ("path_contains", "contains(lower(m.complete_name), lower(r.cell))", _INTERNAL),
+        ("name_contains", "contains(lower(m.name), lower(r.cell))", _INTERNAL)],
+    cols="cell"), "location", tier_col="tier", cand_col="_n")})
+"""

@@ -16,6 +16,10 @@ CASES = [
     (R.verify_product_codes, R.PRODUCT_CODES_FOUND_SQL),
     (R.partner_key_collisions, R.KEY_COLLISIONS_SQL),
     (R.match_tax_rate, R.TAX_RATE_MATCHES_SQL),
+    (R.resolve_product_seller, R.PRODUCT_SELLERS_SQL),
+    (R.resolve_accounts, R.ACCOUNT_CELLS_SQL),
+    (R.resolve_warehouses, R.WAREHOUSE_CELLS_SQL),
+    (R.resolve_locations, R.LOCATION_CELLS_SQL),
 ]
 
 
