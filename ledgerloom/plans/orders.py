@@ -671,3 +671,24 @@ SELECT order_name, s.oid AS order_id, new_date, CASE WHEN n = 1 THEN partner END
        CASE WHEN n IS NULL THEN 'missing' WHEN n > 1 THEN 'ambiguous' END AS reason
 FROM h2 LEFT JOIN s ON s.name = h2.order_name
 """
+
+LINES_UPSERTED_SQL = f"""
+WITH k AS (SELECT *, {Q.filled('ref_name')} AS order_name FROM {Q.distinct_rows('order_sheet_rows')}),
+d AS (SELECT name, min(id) AS order_id FROM existing_orders WHERE kind = 'sale' AND state = 'draft' GROUP BY name),
+inc AS (SELECT d.order_id, k._source, k._row, p.id AS product_id, {Q.number('k.product_uom_qty', 'DOUBLE', thai=False)} AS q
+        FROM k JOIN d ON d.name = k.order_name
+        JOIN {Q.lowest_id('product_master', 'default_code')} p ON p.k = {Q.code('k.product_id')}),
+last AS (SELECT order_id, product_id, arg_max(q, (_source, _row)) AS new_qty FROM inc WHERE q IS NOT NULL GROUP BY ALL),
+st AS (SELECT order_id, l.line_id, l.product_id, l.quantity, l.sequence
+       FROM (SELECT id AS order_id, unnest(lines) AS l FROM existing_orders
+             WHERE id IN (SELECT order_id FROM inc WHERE q IS NOT NULL))),
+tgt AS (SELECT order_id, product_id, arg_min(line_id, (sequence, line_id)) AS line_id FROM st GROUP BY ALL)
+SELECT st.order_id, st.product_id, st.line_id,
+       CASE WHEN tgt.line_id = st.line_id AND last.new_qty IS NOT NULL THEN last.new_qty ELSE st.quantity END AS quantity,
+       CASE WHEN tgt.line_id = st.line_id AND last.new_qty IS NOT NULL THEN 'updated' ELSE 'stored' END AS origin
+FROM st LEFT JOIN tgt ON tgt.order_id = st.order_id AND tgt.product_id IS NOT DISTINCT FROM st.product_id
+        LEFT JOIN last ON last.order_id = st.order_id AND last.product_id IS NOT DISTINCT FROM st.product_id
+UNION ALL
+SELECT order_id, product_id, NULL, new_qty, 'new' FROM last
+WHERE NOT EXISTS (SELECT 1 FROM st WHERE st.order_id = last.order_id AND st.product_id = last.product_id)
+"""

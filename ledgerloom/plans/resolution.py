@@ -912,3 +912,37 @@ FROM ({_named(_tier_sql(
         ("name_contains", "contains(lower(m.name), lower(r.cell))", _INTERNAL)],
     cols="cell"), "location", tier_col="tier", cand_col="_n")})
 """
+
+_TOKENS = f"list_filter(list_transform(string_split({Q.cell('{c}')}, ','), lambda x: {Q.trim('x')}), lambda x: x <> '')"
+
+
+
+SALES_TAXES_SQL = f"""
+WITH r AS (SELECT _source, _row, {_TOKENS.replace('{c}', 'tax_id')} AS ts FROM {_O}),
+tk AS (SELECT _source, _row, ts[i] AS tok, i AS pos FROM (SELECT *, unnest(range(1, len(ts) + 1)) AS i FROM r)),
+tx AS (SELECT id, lower(name) AS n FROM setup_codes WHERE kind = 'tax' AND active AND scope IN ('sale', 'none')),
+h AS (SELECT tk.*, tx.id FROM tk LEFT JOIN tx ON contains(tx.n, lower(tk.tok))),
+ids AS (SELECT _source, _row, list(id ORDER BY fpos, id) AS tax_ids FROM
+        (SELECT _source, _row, id, min(pos) AS fpos FROM h WHERE id IS NOT NULL GROUP BY ALL) GROUP BY ALL),
+un AS (SELECT _source, _row, list(tok ORDER BY pos) AS unmatched FROM
+       (SELECT DISTINCT _source, _row, tok, pos FROM h WHERE id IS NULL) GROUP BY ALL)
+SELECT r._source, r._row, coalesce(ids.tax_ids, []) AS tax_ids, coalesce(un.unmatched, []) AS unmatched
+FROM r LEFT JOIN ids USING (_source, _row) LEFT JOIN un USING (_source, _row)
+"""
+
+ORDER_TAGS_SQL = f"""
+WITH r AS (SELECT _source, _row, {_TOKENS.replace('{c}', 'tags')} AS ts FROM {_O} WHERE {Q.cell('tags')} IS NOT NULL),
+tk AS (SELECT _source, _row, ts[i] AS tok, i AS pos FROM (SELECT *, unnest(range(1, len(ts) + 1)) AS i FROM r)),
+tg AS (SELECT id, lower(name) AS n FROM setup_codes WHERE kind = 'tag'),
+eq AS (SELECT tk._source, tk._row, tk.pos, min(tg.id) AS id FROM tk JOIN tg ON tg.n = lower(tk.tok) GROUP BY ALL),
+ct AS (SELECT tk._source, tk._row, tk.pos, min(tg.id) AS id FROM tk JOIN tg ON contains(tg.n, lower(tk.tok)) GROUP BY ALL),
+m AS (SELECT tk.*, coalesce(eq.id, ct.id) AS id FROM tk LEFT JOIN eq USING (_source, _row, pos)
+      LEFT JOIN ct USING (_source, _row, pos)),
+ids AS (SELECT _source, _row, list(id ORDER BY fpos) AS tag_ids FROM
+        (SELECT _source, _row, id, min(pos) AS fpos FROM m WHERE id IS NOT NULL GROUP BY ALL) GROUP BY ALL),
+nw AS (SELECT _source, _row, list(tok ORDER BY fpos) AS new_tags FROM
+       (SELECT _source, _row, lower(tok) AS k, arg_min(tok, pos) AS tok, min(pos) AS fpos FROM m WHERE id IS NULL
+        GROUP BY _source, _row, lower(tok)) GROUP BY ALL)
+SELECT r._source, r._row, coalesce(ids.tag_ids, []) AS tag_ids, coalesce(nw.new_tags, []) AS new_tags
+FROM r LEFT JOIN ids USING (_source, _row) LEFT JOIN nw USING (_source, _row)
+"""

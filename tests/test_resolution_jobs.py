@@ -20,6 +20,8 @@ CASES = [
     (R.resolve_accounts, R.ACCOUNT_CELLS_SQL),
     (R.resolve_warehouses, R.WAREHOUSE_CELLS_SQL),
     (R.resolve_locations, R.LOCATION_CELLS_SQL),
+    (R.resolve_taxes_sales, R.SALES_TAXES_SQL),
+    (R.resolve_order_tags, R.ORDER_TAGS_SQL),
 ]
 
 
