@@ -195,7 +195,8 @@ def uniquify_names(runs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     ``-<digits>`` parts) in which such a name occurs are replayed in order in
     one pandas group; every other name simply gets ``-1``, ``-2``... on its
     second, third... run, numbered with :func:`positions`.  The runs (one row
-    per run) are checkpointed first, since every branch reads them.
+    per run) are checkpointed first, since every branch reads them; when no
+    family can collide, the replay stage is left out.
     """
     runs = cut_lineage(runs.withColumn("_root", F.regexp_replace("name", r"(-[0-9]+)+$", "")))
     names = runs.select("name").distinct()
@@ -210,6 +211,9 @@ def uniquify_names(runs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     simple = simple.select("_source", "first_row", "name", F.when(
         F.col("_occ") == 1, F.col("name")).otherwise(
         F.concat(F.col("name"), F.lit("-"), (F.col("_occ") - 1).cast("string"))).alias("unique_name"))
+    simple = simple.select("_source", "first_row", "name", "unique_name")
+    if clash_roots.isEmpty():
+        return simple
     replayed = (complex_.select("_root", "_source", "first_row", "name")
                 .groupBy("_root").applyInPandas(_uniquify_family, _UNIQ_SCHEMA))
     replayed = replayed.join(complex_.select("_source", "first_row", "name"),
