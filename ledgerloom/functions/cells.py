@@ -313,3 +313,10 @@ def nfkc(c) -> Column:
     Arrow-batched pandas UDF; use it only where such characters occur."""
     from pyspark.sql.functions import pandas_udf
     return pandas_udf(_nfkc_series, "string")(as_col(c))
+
+
+def vocabulary(c, mapping: dict[str, str], default: str | None) -> Column:
+    """An exact lookup of the trimmed cell in ``mapping``; blank or unknown
+    cells give ``default``."""
+    m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+    return F.coalesce(F.try_element_at(m, strip_space(as_col(c))), F.lit(default))

@@ -10,6 +10,40 @@ from ledgerloom.functions import cells as C
 from ledgerloom.operators import ordering as O
 from ledgerloom.operators.matching import Tier, resolve
 
+# Price rule scope labels and values; blank or unknown is the whole catalogue.
+APPLIED_ON = {
+    "Products": "1_product",
+    "Product Category": "2_product_category",
+    "Product Variant": "0_product_variant",
+    "Global": "3_global",
+    "All Products": "3_global",
+    "1_product": "1_product",
+    "2_product_category": "2_product_category",
+    "0_product_variant": "0_product_variant",
+    "3_global": "3_global",
+}
+APPLIED_ON_DEFAULT = "3_global"
+# Price computation labels and values; blank or unknown is a fixed price.
+COMPUTE_PRICE = {
+    "Fixed Price": "fixed",
+    "Percentage": "percentage",
+    "Formula": "formula",
+    "fixed": "fixed",
+    "percentage": "percentage",
+    "formula": "formula",
+}
+COMPUTE_PRICE_DEFAULT = "fixed"
+# Price base labels and values; blank or unknown is the public (list) price.
+PRICE_BASE = {
+    "Public Price": "list_price",
+    "Cost": "standard_price",
+    "Other Pricelist": "pricelist",
+    "list_price": "list_price",
+    "standard_price": "standard_price",
+    "pricelist": "pricelist",
+}
+PRICE_BASE_DEFAULT = "list_price"
+
 
 def plan_price_rules(rows: DataFrame, pricelists: DataFrame, products: DataFrame) -> DataFrame:
     """Rules from price sheet rows (``pricelist``, ``product_code``,
@@ -20,8 +54,11 @@ def plan_price_rules(rows: DataFrame, pricelists: DataFrame, products: DataFrame
     product resolves by code.  A blank or bad minimum quantity is 1.  A rule
     applies to its product, or to everything (``3_global``) when no product
     is given.  Rows naming the same (list, product, minimum) update one rule:
-    the last row's price wins.  Rows with an unknown list or product, or a
-    price that is not a number, are rejected.
+    the last row's price wins.  Optional ``applied_on``, ``compute_price``
+    and ``base`` cells are read through their label vocabularies (defaults:
+    the scope follows whether a product is given, a fixed price on the public
+    price).  Rows with an unknown list or product, or a price that is not a
+    number, are rejected.
     """
     d = O.fill_down(O.distinct_rows(rows), {"list_name": C.cell("pricelist")})
     d = resolve(d, pricelists, [Tier("name", F.lower("list_name"), F.lower("name")),
@@ -37,12 +74,21 @@ def plan_price_rules(rows: DataFrame, pricelists: DataFrame, products: DataFrame
               .when(F.col("fixed_price").isNull(), F.lit("bad_price")))
     d = d.withColumn("reject_reason", reason)
     ok = d.where(F.col("reject_reason").isNull())
+    derived = F.when(F.col("product_id").isNull(), F.lit("3_global")).otherwise(F.lit("1_product"))
+    given = {"applied_on": C.vocabulary("applied_on", APPLIED_ON, APPLIED_ON_DEFAULT),
+             "compute_price": C.vocabulary("compute_price", COMPUTE_PRICE, COMPUTE_PRICE_DEFAULT),
+             "base": C.vocabulary("base", PRICE_BASE, PRICE_BASE_DEFAULT)}
+    ok = ok.withColumns({
+        "_applied_on": given["applied_on"] if "applied_on" in rows.columns else derived,
+        "_compute": given["compute_price"] if "compute_price" in rows.columns else F.lit(COMPUTE_PRICE_DEFAULT),
+        "_base": given["base"] if "base" in rows.columns else F.lit(PRICE_BASE_DEFAULT)})
     rules = ok.groupBy("pricelist_id", "product_id", "min_quantity").agg(
-        F.max_by("fixed_price", F.struct("_source", "_row")).alias("fixed_price"),
+        F.max_by(F.struct("fixed_price", "_applied_on", "_compute", "_base"), F.struct("_source", "_row")).alias("_l"),
         F.count(F.lit(1)).alias("sheet_rows"),
         F.min(F.struct("_source", "_row")).alias("_first"))
     return rules.select(
-        "pricelist_id", "product_id", "min_quantity", "fixed_price",
-        F.when(F.col("product_id").isNull(), F.lit("3_global")).otherwise(F.lit("1_product")).alias("applied_on"),
+        "pricelist_id", "product_id", "min_quantity", F.col("_l.fixed_price").alias("fixed_price"),
+        F.col("_l._applied_on").alias("applied_on"), F.col("_l._compute").alias("compute_price"),
+        F.col("_l._base").alias("base"),
         F.col("sheet_rows").cast("long"), C.address("_first._source", "_first._row").alias("first_row"))
 

@@ -412,3 +412,24 @@ def test_suggest_partner_matches_against_brute_force(spark, tmp_path):
         cands = sorted((abs(len(n) - len(c)), i) for i, n in partners if c[:5].lower() in n.lower())
         expect += [(c, rank, i) for rank, (_, i) in enumerate(cands[:3], start=1)]
     assert got == sorted(expect) and got
+
+
+def test_price_rules_fold_rows_and_read_labels(spark):
+    from ledgerloom.plans.pricing import plan_price_rules
+    lists = spark.createDataFrame([(1, "Retail (THB)"), (2, "Wholesale (THB)")], "id long, name string")
+    products = spark.createDataFrame([(10, "P1"), (11, "P2")], "id long, default_code string")
+    rows = spark.createDataFrame([
+        ("s#A", 2, "retail", "P1", None, "10", "Fixed Price", None),
+        ("s#A", 3, None, "P1", "1", "12", None, "Cost"),
+        ("s#A", 4, None, "P2", "x", "5", "Percentage", "nonsense"),
+        ("s#A", 5, "Wholesale", None, "3", "9", None, None),
+        ("s#A", 6, None, "P9", None, "1", None, None),
+        ("s#A", 7, "Nope", "P1", None, "1", None, None)],
+        "_source string, _row long, pricelist string, product_code string, min_quantity string, "
+        "fixed_price string, compute_price string, base string")
+    got = sorted((r["pricelist_id"], r["product_id"], float(r["min_quantity"]), float(r["fixed_price"]),
+                  r["applied_on"], r["compute_price"], r["base"], r["sheet_rows"])
+                 for r in plan_price_rules(rows, lists, products).collect())
+    assert got == [(1, 10, 1.0, 12.0, "1_product", "fixed", "standard_price", 2),
+                   (1, 11, 1.0, 5.0, "1_product", "percentage", "list_price", 1),
+                   (2, None, 3.0, 9.0, "3_global", "fixed", "list_price", 1)]
