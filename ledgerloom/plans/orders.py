@@ -692,3 +692,23 @@ UNION ALL
 SELECT order_id, product_id, NULL, new_qty, 'new' FROM last
 WHERE NOT EXISTS (SELECT 1 FROM st WHERE st.order_id = last.order_id AND st.product_id = last.product_id)
 """
+
+LINE_TAXES_SQL = f"""
+WITH k AS (SELECT *, {Q.filled('ref_name')} AS order_name FROM {Q.distinct_rows('order_sheet_rows')}),
+d AS (SELECT name, min(id) AS order_id FROM existing_orders WHERE kind = 'sale' AND state = 'draft' GROUP BY name),
+inc AS (SELECT d.order_id, k.tax_id, row_number() OVER (PARTITION BY d.order_id ORDER BY k._source, k._row) AS pos
+        FROM k JOIN d ON d.name = k.order_name),
+tok AS (SELECT order_id, pos, lower({Q.trim('t')}) AS tok
+        FROM (SELECT order_id, pos, unnest(string_split({Q.cell('tax_id')}, ',')) AS t FROM inc)),
+tx AS (SELECT lower(name) AS tok, id FROM setup_codes WHERE kind = 'tax' AND active AND scope = 'sale'),
+new AS (SELECT inc.order_id, inc.pos,
+               coalesce(list_sort(list_distinct(list(tx.id) FILTER (WHERE tx.id IS NOT NULL))), []) AS new_taxes
+        FROM inc LEFT JOIN tok ON tok.order_id = inc.order_id AND tok.pos = inc.pos AND tok.tok <> ''
+        LEFT JOIN tx ON tx.tok = tok.tok GROUP BY inc.order_id, inc.pos),
+st AS (SELECT order_id, l.line_id, l.tax_ids,
+              row_number() OVER (PARTITION BY order_id ORDER BY l.sequence, l.line_id) AS pos
+       FROM (SELECT id AS order_id, unnest(lines) AS l FROM existing_orders WHERE id IN (SELECT order_id FROM inc)))
+SELECT st.order_id, st.line_id, CASE WHEN new.order_id IS NOT NULL THEN new.new_taxes ELSE st.tax_ids END AS tax_ids,
+       new.order_id IS NOT NULL AND list_sort(st.tax_ids) IS DISTINCT FROM new.new_taxes AS changed
+FROM st LEFT JOIN new ON new.order_id = st.order_id AND new.pos = st.pos
+"""

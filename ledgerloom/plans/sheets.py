@@ -11,7 +11,7 @@ from ledgerloom.operators import ordering as O
 from ledgerloom.operators.documents import (assemble_documents, balance_entries, consolidate_lines,
                                              gate_documents)
 from ledgerloom.plans import sqltext as Q
-from ledgerloom.sources.tables import Tables, business_columns
+from ledgerloom.sources.tables import SHEET_SCHEMAS, Tables, business_columns
 
 
 def fill_down_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def _validated(t: Tables) -> DataFrame:
     checked = filled.withColumn("_whk", wh).join(
         _warehouse_names(t).withColumn("_known", F.lit(True)),
         F.col("_whk") == F.col("_wh"), "left")
-    qty = C.parse_number("product_uom_qty")
+    qty = C.parse_number("product_uom_qty", thai_digits=False)
     errors = F.array_compact(F.array(
         F.when(F.col("_ref").isNull(), F.lit("missing_key")),
         F.when(C.parse_date(F.col("_date"), ("dmy",)).isNull(), F.lit("bad_date")),
@@ -154,7 +154,7 @@ def profile_sheet_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     stacked = rows.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), C.cell(c).alias("v")) for c in cols])).alias("s"))
     stacked = stacked.select("s.column_name", "s.v").withColumn(
-        "x", C.parse_number("v", dtype="double"))
+        "x", C.parse_number("v", thai_digits=False, dtype="double"))
     per_value = stacked.groupBy("column_name", "v").agg(
         F.count(F.lit(1)).alias("n"), F.first("x").alias("x"))
     return per_value.groupBy("column_name").agg(
@@ -175,7 +175,7 @@ def price_profile_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = Tables(spark, tables_dir).order_sheet_rows.select("_source", "_row", "product_id",
                                                              "price_unit")
     d = O.distinct_rows(rows).select(C.code("product_id").alias("product"),
-                                     C.parse_number("price_unit", dtype="double").alias("p"))
+                                     C.parse_number("price_unit", thai_digits=False, dtype="double").alias("p"))
     d = d.where(F.col("product").isNotNull() & F.col("p").isNotNull())
     return d.groupBy("product").agg(
         F.count(F.lit(1)).alias("price_count"), F.avg("p").alias("mean_price"),
@@ -223,8 +223,8 @@ def consolidate_stock_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantity sums with weighted and mean price per transfer and product."""
     named = _stock_named(Tables(spark, tables_dir), ["product_id", "product_uom_qty", "price_unit"])
     d = named.select("transfer_name", C.cell("product_id").alias("product"), "_source", "_row",
-                     C.parse_number("product_uom_qty").alias("qty"),
-                     C.parse_number("price_unit").alias("price"))
+                     C.parse_number("product_uom_qty", thai_digits=False).alias("qty"),
+                     C.parse_number("price_unit", thai_digits=False).alias("price"))
     d = d.where(F.col("transfer_name").isNotNull() & F.col("product").isNotNull()
                 & F.col("qty").isNotNull())
     out = consolidate_lines(d, ["transfer_name", "product"], "qty", "price")
@@ -258,8 +258,8 @@ def balance_journal_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
         "_source", "_row", "document_number", "debit", "credit")
     d = O.fill_down(O.distinct_rows(rows), {"document_number": C.cell("document_number")})
     d = d.where(F.col("document_number").isNotNull())
-    debit = F.coalesce(C.parse_number("debit"), F.lit(0))
-    credit = F.coalesce(C.parse_number("credit"), F.lit(0))
+    debit = F.coalesce(C.parse_number("debit", thai_digits=False), F.lit(0))
+    credit = F.coalesce(C.parse_number("credit", thai_digits=False), F.lit(0))
     return balance_entries(d.withColumn("_d", debit).withColumn("_c", credit),
                            "document_number", "_d", "_c")
 
@@ -341,7 +341,7 @@ wh AS (SELECT DISTINCT lower({Q.trim('name')}) AS w FROM setup_codes WHERE kind
 v AS (SELECT f.*, list_filter([
           CASE WHEN ref IS NULL THEN 'missing_key' END,
           CASE WHEN {Q.date('d', ('dmy',))} IS NULL THEN 'bad_date' END,
-          CASE WHEN coalesce({Q.number('product_uom_qty')} <= 0, TRUE) THEN 'bad_quantity' END,
+          CASE WHEN coalesce({Q.number('product_uom_qty', thai=False)} <= 0, TRUE) THEN 'bad_quantity' END,
           CASE WHEN {Q.cell('warehouse_id')} IS NOT NULL AND lower({Q.cell('warehouse_id')}) NOT IN (SELECT w FROM wh)
                THEN 'unknown_warehouse' END], lambda x: x IS NOT NULL) AS errors
       FROM f)
@@ -367,7 +367,7 @@ FROM c
 """
 
 PRICE_PROFILE_SQL = f"""
-WITH d AS (SELECT {Q.code('product_id')} AS product, {Q.number('price_unit', 'DOUBLE')} AS p FROM {_ORDERS})
+WITH d AS (SELECT {Q.code('product_id')} AS product, {Q.number('price_unit', 'DOUBLE', thai=False)} AS p FROM {_ORDERS})
 SELECT product, count(*) AS price_count, avg(p) AS mean_price, min(p) AS min_price, max(p) AS max_price
 FROM d WHERE product IS NOT NULL AND p IS NOT NULL GROUP BY product
 """
@@ -403,7 +403,7 @@ FROM k JOIN g USING (transfer_name)
 STOCK_CONSOLIDATION_SQL = f"""
 WITH k AS (SELECT *, {Q.filled('name')} AS transfer_name FROM {_STOCK}),
 d AS (SELECT transfer_name, {Q.cell('product_id')} AS product, _source, _row,
-             {Q.number('product_uom_qty')} AS q, {Q.number('price_unit')} AS p FROM k)
+             {Q.number('product_uom_qty', thai=False)} AS q, {Q.number('price_unit', thai=False)} AS p FROM k)
 SELECT transfer_name, product, CAST(sum(q) AS DECIMAL(22,4)) AS qty,
        CASE WHEN sum(q) <> 0 THEN CAST(sum(q * coalesce(p, 0)) / sum(q) AS DOUBLE) END AS weighted_price,
        avg(CAST(p AS DOUBLE)) AS mean_price,
@@ -422,8 +422,21 @@ FROM k ORDER BY rank LIMIT 100
 
 JOURNAL_BALANCES_SQL = f"""
 WITH k AS (SELECT *, {Q.filled('document_number', within='_source')} AS doc FROM {Q.distinct_rows('journal_sheet_rows')})
-SELECT doc AS document_number, CAST(sum(coalesce({Q.number('debit')}, 0)) AS DECIMAL(22,4)) AS total_debit,
-       CAST(sum(coalesce({Q.number('credit')}, 0)) AS DECIMAL(22,4)) AS total_credit,
-       round(sum(coalesce({Q.number('debit')}, 0)) - sum(coalesce({Q.number('credit')}, 0)), 2) = 0 AS balanced
+SELECT doc AS document_number, CAST(sum(coalesce({Q.number('debit', thai=False)}, 0)) AS DECIMAL(22,4)) AS total_debit,
+       CAST(sum(coalesce({Q.number('credit', thai=False)}, 0)) AS DECIMAL(22,4)) AS total_credit,
+       round(sum(coalesce({Q.number('debit', thai=False)}, 0)) - sum(coalesce({Q.number('credit', thai=False)}, 0)), 2) = 0 AS balanced
 FROM k WHERE doc IS NOT NULL GROUP BY doc
 """
+
+_ORDER_CELLS = [f.name for f in SHEET_SCHEMAS["order_sheet_rows"].fields
+                if f.name not in ("_source", "_row", "received_at")]
+
+COLUMN_PROFILE_SQL = f"""
+WITH s AS ({' UNION ALL '.join(f"SELECT '{c}' AS column_name, {Q.cell(c)} AS v FROM order_sheet_rows" for c in _ORDER_CELLS)}),
+x AS (SELECT column_name, v, {Q.number('v', 'DOUBLE', thai=False)} AS x FROM s)
+SELECT column_name, count(*) FILTER (WHERE v IS NULL) AS nulls, count(*) FILTER (WHERE x = 0) AS zeros,
+       count(*) FILTER (WHERE x < 0) AS negatives, count(*) FILTER (WHERE x > 0) AS positives,
+       count(*) FILTER (WHERE v IS NOT NULL AND x IS NULL) AS non_numeric, count(DISTINCT v) AS distinct_values,
+       count(v) - count(DISTINCT v) AS duplicates, min(x) AS min_value, max(x) AS max_value
+FROM x GROUP BY column_name
+"""

@@ -21,6 +21,7 @@ CASES = [
     (S.consolidate_stock_lines, S.STOCK_CONSOLIDATION_SQL),
     (S.take_ordered_trial, S.TRIAL_LINES_SQL),
     (S.balance_journal_entries, S.JOURNAL_BALANCES_SQL),
+    (S.profile_sheet_columns, S.COLUMN_PROFILE_SQL),
 ]
 
 
