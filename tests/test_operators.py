@@ -433,3 +433,19 @@ def test_price_rules_fold_rows_and_read_labels(spark):
     assert got == [(1, 10, 1.0, 12.0, "1_product", "fixed", "standard_price", 2),
                    (1, 11, 1.0, 5.0, "1_product", "percentage", "list_price", 1),
                    (2, None, 3.0, 9.0, "3_global", "fixed", "list_price", 1)]
+
+
+@pytest.mark.parametrize("name", ["load_sales_orders", "load_stock_transfers", "load_invoices"])
+def test_results_do_not_depend_on_partitioning(spark, tables_dir, name):
+    from ledgerloom.plans import accounting, orders, stock
+    job = {"load_sales_orders": orders.load_sales_orders, "load_stock_transfers": stock.load_stock_transfers,
+           "load_invoices": accounting.load_invoices}[name]
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(sorted(map(lambda r: tuple("" if v is None else str(v) for v in r), job(spark, tables_dir).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert results[0] == results[1] and results[0]
