@@ -946,3 +946,46 @@ nw AS (SELECT _source, _row, list(tok ORDER BY fpos) AS new_tags FROM
 SELECT r._source, r._row, coalesce(ids.tag_ids, []) AS tag_ids, coalesce(nw.new_tags, []) AS new_tags
 FROM r LEFT JOIN ids USING (_source, _row) LEFT JOIN nw USING (_source, _row)
 """
+
+PRODUCT_VARIANTS_SQL = f"""
+WITH c AS (SELECT DISTINCT {Q.trim('product_id')} AS cell FROM stock_sheet_rows),
+c2 AS (SELECT cell FROM c WHERE cell IS NOT NULL AND cell <> ''
+       AND cell NOT IN (SELECT default_code FROM product_master WHERE default_code IS NOT NULL)),
+tk AS (SELECT cell, list_filter(regexp_split_to_array(cell, '{Q.WS}+'), lambda t: length(t) >= 3) AS ts FROM c2),
+v AS (SELECT cell, 0 AS pos, 'bracket' AS variant,
+             CASE WHEN starts_with(cell, '[') THEN regexp_extract(cell, '^\[([^\]]*)\]', 1) END AS value FROM c2
+      UNION ALL SELECT cell, 1, 'nospace', {Q.nospace('cell')} FROM c2
+      UNION ALL SELECT cell, 2, 'digits', regexp_extract(cell, '([0-9]{{6,}})', 1) FROM c2
+      UNION ALL SELECT cell, 2 + i, 'token', ts[i] FROM (SELECT cell, ts, unnest(range(1, len(ts) + 1)) AS i FROM tk)),
+m AS (SELECT lower(default_code) AS k, min(id) AS id FROM product_master WHERE default_code IS NOT NULL GROUP BY 1),
+h AS (SELECT v.cell, arg_min(m.id, (v.pos, m.id)) AS product_id, arg_min(v.variant, (v.pos, m.id)) AS variant
+      FROM v JOIN m ON m.k = lower(v.value) WHERE v.value IS NOT NULL AND v.value <> '' GROUP BY v.cell)
+SELECT c2.cell, h.product_id, coalesce(h.variant, 'none') AS variant FROM c2 LEFT JOIN h USING (cell)
+"""
+
+PRICELIST_CELLS_SQL = f"""
+WITH c AS (SELECT DISTINCT {Q.cell('pricelist_id')} AS cell FROM order_sheet_rows),
+p AS (SELECT cell,
+             CASE WHEN regexp_full_match(cell, '(.*?){Q.WS}*\(([A-Za-z]{{3}})\)') THEN lower(regexp_extract(cell, '^(.*?){Q.WS}*\(([A-Za-z]{{3}})\)$', 1)) END AS base,
+             CASE WHEN regexp_full_match(cell, '(.*?){Q.WS}*\(([A-Za-z]{{3}})\)') THEN lower(regexp_extract(cell, '^(.*?){Q.WS}*\(([A-Za-z]{{3}})\)$', 2)) END AS cur
+      FROM c),
+l AS (SELECT id, lower(name) AS h FROM setup_codes WHERE kind = 'pricelist'),
+cand AS (SELECT DISTINCT p.cell, p.cur, l.id, l.h FROM p JOIN l ON contains(l.h, lower(p.cell))
+         UNION SELECT p.cell, p.cur, l.id, l.h FROM p JOIN l ON p.base <> '' AND contains(l.h, p.base)
+                                                         AND ends_with(l.h, '(' || p.cur || ')')),
+best AS (SELECT cell, arg_min(id, (h <> lower(cell), NOT coalesce(ends_with(h, '(' || cur || ')'), FALSE), id)) AS id,
+                count(DISTINCT id) AS n FROM cand GROUP BY cell),
+thb AS (SELECT min(id) AS id, count(*) AS n FROM l WHERE ends_with(h, '(thb)'))
+SELECT p.cell, CASE WHEN p.cell IS NULL THEN (SELECT id FROM thb) ELSE best.id END AS pricelist_id,
+       CAST(CASE WHEN p.cell IS NULL THEN (SELECT n FROM thb) ELSE coalesce(best.n, 0) END AS BIGINT) AS candidates
+FROM p LEFT JOIN best ON best.cell = p.cell
+"""
+
+PARTNER_SUGGESTIONS_SQL = f"""
+WITH n AS (SELECT DISTINCT {Q.cell('partner_id')} AS name FROM order_sheet_rows),
+u AS (SELECT name FROM n WHERE name IS NOT NULL AND lower(name) NOT IN (SELECT lower(name) FROM partner_master)),
+c AS (SELECT u.name, p.id, p.name AS partner_name,
+             row_number() OVER (PARTITION BY u.name ORDER BY abs(length(p.name) - length(u.name)), p.id) AS rank
+      FROM u JOIN partner_master p ON contains(lower(p.name), lower(substring(u.name, 1, 5))))
+SELECT name, CAST(rank AS INT) AS rank, id AS partner_id, partner_name FROM c WHERE rank <= 3
+"""

@@ -22,6 +22,9 @@ CASES = [
     (R.resolve_locations, R.LOCATION_CELLS_SQL),
     (R.resolve_taxes_sales, R.SALES_TAXES_SQL),
     (R.resolve_order_tags, R.ORDER_TAGS_SQL),
+    (R.match_product_variants, R.PRODUCT_VARIANTS_SQL),
+    (R.resolve_pricelists, R.PRICELIST_CELLS_SQL),
+    (R.suggest_partner_matches, R.PARTNER_SUGGESTIONS_SQL),
 ]
 
 
