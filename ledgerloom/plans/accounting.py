@@ -84,8 +84,8 @@ def plan_invoices(rows: DataFrame, partners: DataFrame, accounts: DataFrame,
     The document number fills down within each file; a row left without one
     is rejected.  A document is a (number, type) pair; its date comes from its
     first row, read month first, then day first, then as a serial day, and its
-    partner from the last row whose partner cells resolve (code, old code,
-    exact name).  Lines need a parseable quantity and price; their account is
+    partner from the last row with any partner cell filled, resolved by code,
+    old code, then exact name (null when that row's cells match no partner).  Lines need a parseable quantity and price; their account is
     the company account whose code is the cell's leading digits.
     """
     d = O.fill_down(O.distinct_rows(rows), {"doc_name": C.cell("name")})
@@ -110,7 +110,8 @@ def plan_invoices(rows: DataFrame, partners: DataFrame, accounts: DataFrame,
     ok = F.col("reject_reason").isNull()
     docs = keyed.groupBy("doc_name", "move_type").agg(
         F.min(F.struct("_source", "_row", F.col("invoice_date").alias("d"))).getField("d").alias("_date"),
-        F.max(F.when(F.col("partner_id").isNotNull(),
+        F.max(F.when(F.coalesce(C.cell("partner_code"), C.cell("old_partner_code"),
+                                C.cell("partner_cell")).isNotNull(),
                      F.struct("_source", "_row", F.col("partner_id").alias("p"))))
         .getField("p").alias("partner_id"),
         F.max(F.when(C.cell("ref").isNotNull(), F.struct("_source", "_row", C.cell("ref").alias("r"))))
@@ -276,7 +277,8 @@ SELECT name, move_type, invoice_date, partner_id, line_count, lines_without_acco
        amount_untaxed, CASE WHEN invoice_date IS NULL THEN 'bad_date' END AS reason
 FROM (SELECT doc AS name, move_type,
              {Q.date('arg_min_null(invoice_date, (_source, _row))', ('mdy', 'dmy'))} AS invoice_date,
-             arg_max(pid, (_source, _row)) FILTER (WHERE pid IS NOT NULL) AS partner_id,
+             arg_max_null(pid, (_source, _row)) FILTER (WHERE coalesce({Q.cell('partner_code')}, {Q.cell('old_partner_code')},
+                                                               {Q.cell('partner_id')}) IS NOT NULL) AS partner_id,
              CAST(count(*) FILTER (WHERE ok) AS INT) AS line_count,
              CAST(count(*) FILTER (WHERE ok AND acc_id IS NULL) AS INT) AS lines_without_account,
              CAST(count(*) FILTER (WHERE NOT ok) AS INT) AS rejected_lines,
