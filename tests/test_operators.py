@@ -449,3 +449,20 @@ def test_results_do_not_depend_on_partitioning(spark, tables_dir, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert results[0] == results[1] and results[0]
+
+
+def test_opening_orders_split_accepted_lines(spark):
+    from ledgerloom.plans.stock import plan_opening_orders
+    from ledgerloom.sources.tables import SHEET_SCHEMAS
+    fields = [f.name for f in SHEET_SCHEMAS["stock_sheet_rows"].fields]
+    # Made-up opening balances: OB1 has 7 good lines and 2 bad ones; OB2 has only bad lines.
+    cells = [("OB1", "Known Co", "P1", "1")] + [(None, "Known Co", "P1", "2")] * 5 + [(None, "Known Co", "X", "1"),
+             (None, "Known Co", "P1", "0"), (None, "Known Co", "[P1] widget", "3"), ("OB2", "New Vendor", "X", "1")]
+    rows = [tuple({"_source": "ob.xlsx#S", "_row": i + 2, "name": n, "partner_id": v, "product_id": p,
+                   "product_uom_qty": q}.get(f) for f in fields) for i, (n, v, p, q) in enumerate(cells)]
+    sheet = spark.createDataFrame(rows, SHEET_SCHEMAS["stock_sheet_rows"])
+    partners = spark.createDataFrame([(5, "Known Co")], "id long, name string")
+    products = spark.createDataFrame([(10, "P1", None)], "id long, default_code string, old_product_code string")
+    got = sorted(map(tuple, plan_opening_orders(sheet, partners, products, max_lines=3).documents.collect()))
+    assert got == [("OB1-1", "Known Co", 5, False, 3, 2), ("OB1-2", "Known Co", 5, False, 3, 0),
+                   ("OB1-3", "Known Co", 5, False, 1, 0)]
