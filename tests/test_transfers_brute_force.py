@@ -93,3 +93,37 @@ def test_transfers_match_plain_python(spark, tables_dir):
     got = stock.load_stock_transfers(spark, tables_dir).collect()
     got = sorted(((r[0], r[1], r[2], r[3], float(r[4]), r[5]) for r in got), key=str)
     assert got == brute_transfers(tables_dir)
+
+
+def brute_unique_names(folder):
+    con = duckdb.connect()
+    rows = con.execute(f"SELECT DISTINCT _source, _row, name FROM '{folder}/stock_sheet_rows.parquet' "
+                       f"ORDER BY _source, _row").fetchall()
+    runs, last_src, filled, prev = [], None, None, None
+    for src, r, name in rows:
+        if src != last_src:
+            last_src, filled, prev = src, None, None
+        if _cell(name) is not None:
+            filled = _cell(name)
+        if filled is None:
+            continue
+        if filled != prev:
+            runs.append((src, r, filled))
+        prev = filled
+    used, out = set(), []
+    for src, first, name in runs:
+        new = name
+        if new in used:
+            k = 1
+            while f"{name}-{k}" in used:
+                k += 1
+            new = f"{name}-{k}"
+        used.add(new)
+        out.append((src, first, name, new))
+    return sorted(out)
+
+
+def test_unique_transfer_names_match_plain_python(spark, tables_dir):
+    from ledgerloom.plans import sheets
+    got = sorted(map(tuple, sheets.uniquify_transfer_names(spark, tables_dir).collect()))
+    assert got == brute_unique_names(tables_dir)
