@@ -76,6 +76,52 @@ def fill_down_cells(df: DataFrame, cols: list[str]) -> DataFrame:
     return fill_down(distinct_rows(df), {c: cell(c) for c in cols})
 
 
+def segment_rows(df: DataFrame, value: Column | None = None, mode: str = "on_change", size: int = 5,
+                 out: str = "group_id", within: tuple[str, ...] = ("_source",), order: str = "_row") -> DataFrame:
+    """Group numbers from 1 within each file.  ``on_change``: a new group on
+    every value change and every null (see :func:`segment_on_change`);
+    ``on_marker``: a new group at each row whose value is not null (rows
+    before the first marker form group 0); ``fixed``: blocks of ``size``
+    rows in order.  ``df`` must carry ``_blk``."""
+    if mode == "on_change":
+        return segment_on_change(df, value, out, within, order)
+    if mode == "on_marker":
+        counted = running_count(df, value.isNotNull(), "_marks", within, order)
+        return counted.withColumnRenamed("_marks", out)
+    if mode == "fixed":
+        numbered = positions(df, list(within), [order], ["_blk"], out="_pos")
+        return numbered.withColumn(out, F.ceil(F.col("_pos") / F.lit(size)).cast("long")).drop("_pos")
+    raise ValueError(f"unknown mode {mode!r}")
+
+
+def running_count(df: DataFrame, flag: Column, out: str, within: tuple[str, ...] = ("_source",),
+                  order: str = "_row") -> DataFrame:
+    """Running count of rows where ``flag`` holds, up to and including each
+    row, within each file; counted inside row blocks and carried across them
+    through one row per block.  ``df`` must carry ``_blk``."""
+    d = df.withColumn("_f", F.coalesce(flag, F.lit(False)).cast("long"))
+    inside = Window.partitionBy(*within, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding,
+                                                                             Window.currentRow)
+    totals = d.groupBy(*within, "_blk").agg(F.sum("_f").alias("_n"))
+    offsets = totals.select(*within, "_blk", F.coalesce(F.sum("_n").over(
+        Window.partitionBy(*within).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_off"))
+    d = d.withColumn("_in", F.sum("_f").over(inside)).join(offsets, [*within, "_blk"], "left")
+    return d.withColumn(out, (F.col("_off") + F.col("_in")).cast("long")).drop("_f", "_in", "_off")
+
+
+def dedupe_rows(df: DataFrame, key: list[str], order: list[str], keep: str = "first") -> DataFrame:
+    """One row per ``key``: the first or last by ``order``.  One partial
+    aggregation (no window), so a key holding most rows is combined map-side."""
+    cols = [c for c in df.columns if c not in key]
+    packed = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
+                      *[F.col(c).alias(c) for c in cols])
+    pick = F.min(packed) if keep == "first" else F.max(packed)
+    if keep not in ("first", "last"):
+        raise ValueError(f"keep must be first or last, not {keep!r}")
+    return df.groupBy(*key).agg(pick.alias("_p")).select(*key, *[F.col(f"_p.{c}").alias(c) for c in cols])
+
+
 def segment_on_change(df: DataFrame, value: Column, out: str = "group_id",
                       within: tuple[str, ...] = ("_source",), order: str = "_row") -> DataFrame:
     """Numbers groups of consecutive rows from 1 within each file: a new group

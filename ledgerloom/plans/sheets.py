@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import cells as C
 from ledgerloom.operators import ordering as O
 from ledgerloom.operators.documents import (assemble_documents, balance_entries, consolidate_lines,
-                                             gate_documents)
+                                             gate_documents, profile_columns, validate_rows)
 from ledgerloom.plans import sqltext as Q
 from ledgerloom.sources.tables import SHEET_SCHEMAS, Tables, business_columns
 
@@ -115,12 +115,11 @@ def _validated(t: Tables) -> DataFrame:
         _warehouse_names(t).withColumn("_known", F.lit(True)),
         F.col("_whk") == F.col("_wh"), "left")
     qty = C.parse_number("product_uom_qty", thai_digits=False)
-    errors = F.array_compact(F.array(
-        F.when(F.col("_ref").isNull(), F.lit("missing_key")),
-        F.when(C.parse_date(F.col("_date"), ("dmy",)).isNull(), F.lit("bad_date")),
-        F.when(F.coalesce(qty <= 0, F.lit(True)), F.lit("bad_quantity")),
-        F.when(F.col("_whk").isNotNull() & F.col("_known").isNull(), F.lit("unknown_warehouse"))))
-    return checked.withColumn("errors", errors)
+    return validate_rows(checked, [
+        ("missing_key", F.col("_ref").isNull()),
+        ("bad_date", C.parse_date(F.col("_date"), ("dmy",)).isNull()),
+        ("bad_quantity", F.coalesce(qty <= 0, F.lit(True))),
+        ("unknown_warehouse", F.col("_whk").isNotNull() & F.col("_known").isNull())])
 
 
 def top_error_documents(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -150,24 +149,7 @@ def choose_key_column(spark: SparkSession, tables_dir: str,
 def profile_sheet_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null, sign, type, distinct and duplicate counts and numeric range per column."""
     rows = Tables(spark, tables_dir).order_sheet_rows
-    cols = business_columns(rows)
-    stacked = rows.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), C.cell(c).alias("v")) for c in cols])).alias("s"))
-    stacked = stacked.select("s.column_name", "s.v").withColumn(
-        "x", C.parse_number("v", thai_digits=False, dtype="double"))
-    per_value = stacked.groupBy("column_name", "v").agg(
-        F.count(F.lit(1)).alias("n"), F.first("x").alias("x"))
-    return per_value.groupBy("column_name").agg(
-        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).cast("long").alias("nulls"),
-        F.sum(F.when(F.col("x") == 0, F.col("n")).otherwise(0)).cast("long").alias("zeros"),
-        F.sum(F.when(F.col("x") < 0, F.col("n")).otherwise(0)).cast("long").alias("negatives"),
-        F.sum(F.when(F.col("x") > 0, F.col("n")).otherwise(0)).cast("long").alias("positives"),
-        F.sum(F.when(F.col("v").isNotNull() & F.col("x").isNull(), F.col("n")).otherwise(0))
-        .cast("long").alias("non_numeric"),
-        F.count("v").cast("long").alias("distinct_values"),
-        (F.sum(F.when(F.col("v").isNotNull(), F.col("n")).otherwise(0)) - F.count("v"))
-        .cast("long").alias("duplicates"),
-        F.min("x").alias("min_value"), F.max("x").alias("max_value"))
+    return profile_columns(rows, business_columns(rows))
 
 
 def price_profile_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -466,3 +466,23 @@ def test_opening_orders_split_accepted_lines(spark):
     got = sorted(map(tuple, plan_opening_orders(sheet, partners, products, max_lines=3).documents.collect()))
     assert got == [("OB1-1", "Known Co", 5, False, 3, 2), ("OB1-2", "Known Co", 5, False, 3, 0),
                    ("OB1-3", "Known Co", 5, False, 1, 0)]
+
+
+def test_segment_modes_and_dedupe(spark):
+    df = O.distinct_rows(_sheet(spark, seed=9), block_rows=4)
+    rows = sorted(set((r["_source"], r["_row"], r["v"]) for r in df.collect()))
+    marker = {(r["_source"], r["_row"]): r["g"] for r in
+              O.segment_rows(df, C.cell("v"), mode="on_marker", out="g").collect()}
+    fixed = {(r["_source"], r["_row"]): r["g"] for r in O.segment_rows(df, mode="fixed", size=5, out="g").collect()}
+    for src, grp in itertools.groupby(rows, key=lambda t: t[0]):
+        count = 0
+        for i, (_, r, v) in enumerate(grp, start=1):
+            c = None if v is None or v.strip().lower() in ("", "nan", "none") else v
+            count += c is not None
+            assert marker[(src, r)] == count and fixed[(src, r)] == (i + 4) // 5
+    last = {r["v"]: (r["_source"], r["_row"]) for r in
+            O.dedupe_rows(df.drop("_blk"), ["v"], ["_source", "_row"], keep="last").collect()}
+    expect = {}
+    for src, r, v in rows:
+        expect[v] = max(expect.get(v, (src, r)), (src, r))
+    assert last == expect
