@@ -138,8 +138,15 @@ def resolve(df: DataFrame, master: DataFrame, tiers: list[Tier], prefix: str,
 
 
 def lookup(df: DataFrame, master: DataFrame, cell: Column, master_key: Column, prefix: str,
-           where: Column | None = None, id_col: str = "id") -> DataFrame:
-    """Left equi-join to the lowest-id master row with an equal key; one row out per row in."""
+           where: Column | None = None, id_col: str = "id",
+           scope: tuple[Column, Column] | None = None) -> DataFrame:
+    """Left equi-join to the lowest-id master row with an equal key; one row out
+    per row in.  ``scope`` (row column, master column) restricts matches to
+    master rows of the same scope, e.g. a packaging name within its product."""
+    if scope is not None:
+        cell = F.when(scope[0].isNotNull() & cell.isNotNull(), F.struct(scope[0].alias("s"), cell.alias("k")))
+        master_key = F.when(scope[1].isNotNull() & master_key.isNotNull(),
+                            F.struct(scope[1].alias("s"), master_key.alias("k")))
     return resolve(df, master, [Tier("eq", cell, master_key, "eq", where)], prefix, id_col)
 
 

@@ -153,3 +153,20 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
         raise ValueError("with_scalars needs a frame of at most one row")
     values = rows[0].asDict() if rows else {f.name: None for f in one_row.schema.fields}
     return df.withColumns({f.name: F.lit(values[f.name]).cast(f.dataType) for f in one_row.schema.fields})
+
+
+def get_or_create(keys: DataFrame, target: DataFrame, key: list[str], target_key: list[Column],
+                  id_col: str = "id") -> DataFrame:
+    """The id of each distinct ``key`` in ``keys``: the lowest stored id whose
+    ``target_key`` columns equal it, else a new id above the stored maximum
+    (one per distinct key, in key order); ``created`` tells which."""
+    wanted = keys.select(*key).where(F.coalesce(*[F.col(k).isNotNull() for k in key])).distinct()
+    stored = (target.select(*[c.alias(k) for c, k in zip(target_key, key)], F.col(id_col).alias("_sid"))
+              .groupBy(*key).agg(F.min("_sid").alias("_sid")))
+    d = join_back(wanted, stored, key)
+    top = target.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_base"))
+    new = with_scalars(allocate_ids(d.where(F.col("_sid").isNull()).select(*key), key, 0), top)
+    new = new.select(*key, (F.col("_base") + F.col("new_id")).alias("_new"))
+    d = join_back(d, new, key)
+    return d.select(*key, F.coalesce("_sid", "_new").cast("long").alias("id"),
+                    F.col("_sid").isNull().alias("created"))

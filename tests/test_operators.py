@@ -486,3 +486,20 @@ def test_segment_modes_and_dedupe(spark):
     for src, r, v in rows:
         expect[v] = max(expect.get(v, (src, r)), (src, r))
     assert last == expect
+
+
+def test_scoped_lookup_and_get_or_create(spark):
+    from ledgerloom.operators.matching import lookup
+    from ledgerloom.operators.merge import get_or_create
+    packs = spark.createDataFrame([(1, 10, "Box"), (2, 11, "Box"), (3, 10, "Pallet")],
+                                  "id long, product_id long, name string")
+    rows = spark.createDataFrame([(10, "Box"), (11, "Box"), (12, "Box"), (None, "Box"), (10, None)],
+                                 "product_id long, pack string")
+    got = sorted((r["product_id"] or -1, r["pack"] or "", r["pk_id"]) for r in
+                 lookup(rows, packs, F.col("pack"), F.col("name"), "pk",
+                        scope=(F.col("product_id"), F.col("product_id"))).collect())
+    assert got == [(-1, "Box", None), (10, "", None), (10, "Box", 1), (11, "Box", 2), (12, "Box", None)]
+    target = spark.createDataFrame([(5, "a"), (9, "b")], "id long, name string")
+    keys = spark.createDataFrame([("b",), ("z",), ("c",), ("z",), (None,)], "name string")
+    out = {r["name"]: (r["id"], r["created"]) for r in get_or_create(keys, target, ["name"], [F.col("name")]).collect()}
+    assert out == {"b": (9, False), "c": (10, True), "z": (11, True)}
