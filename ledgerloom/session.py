@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "ledgerloom") -> SparkSession:
-    """A session with adaptive execution on and the web UI off.
+    """A session with adaptive execution on, the web UI off, and checkpoint
+    files removed once the frames that wrote them are no longer referenced.
 
     On a cluster, pass the cluster's own master and a shuffle partition count
     sized so that each partition stays well inside executor memory.
@@ -26,6 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
