@@ -49,7 +49,8 @@ def plan_boms(rows: DataFrame, products: DataFrame, unknown: str = "create") ->
     """Bills from BOM sheet rows (``parent_code``, ``component_code``,
     ``bom_type``, ``product_qty``).
 
-    The parent code fills down within each file.  A quantity that is blank,
+    The parent code, and the type given on its row, fill down within each
+    file.  A quantity that is blank,
     not a number or not positive becomes 1.  Parent and components resolve by
     code, else old code.  An unknown component is created once per distinct
     code as a placeholder product (``unknown="create"``) or its line is
@@ -57,8 +58,10 @@ def plan_boms(rows: DataFrame, products: DataFrame, unknown: str = "create") ->
     """
     if unknown not in ("create", "skip"):
         raise ValueError(f"unknown policy {unknown!r}")
-    d = O.fill_down(O.distinct_rows(rows), {"parent": C.code("parent_code"),
-                                            "_type": C.cell("bom_type")})
+    # The type belongs to the bill's header row: a new parent without a type
+    # must not inherit the previous bill's, so header rows carry "" at least.
+    header_type = F.when(C.cell("parent_code").isNotNull(), F.coalesce(C.cell("bom_type"), F.lit("")))
+    d = O.fill_down(O.distinct_rows(rows), {"parent": C.code("parent_code"), "_type": header_type})
     d = d.where(F.col("parent").isNotNull()).withColumn("component", C.code("component_code"))
     d = d.where(F.col("component").isNotNull())
     qty = C.parse_number("product_qty")

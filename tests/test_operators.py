@@ -503,3 +503,52 @@ def test_scoped_lookup_and_get_or_create(spark):
     keys = spark.createDataFrame([("b",), ("z",), ("c",), ("z",), (None,)], "name string")
     out = {r["name"]: (r["id"], r["created"]) for r in get_or_create(keys, target, ["name"], [F.col("name")]).collect()}
     assert out == {"b": (9, False), "c": (10, True), "z": (11, True)}
+
+
+def test_bom_plan_policies(spark):
+    from ledgerloom.plans.manufacturing import plan_boms
+    products = spark.createDataFrame([(1, "FG1", None), (2, "C1", None), (3, "C2", "OLD-C2")],
+                                     "id long, default_code string, old_product_code string")
+    # Made-up BOM sheet: parent on the first row only; one unknown component; bad quantities.
+    rows = spark.createDataFrame([
+        ("b#S", 2, "FG1", "C1", "Kit", "2"), ("b#S", 3, None, "OLD-C2", None, "abc"),
+        ("b#S", 4, None, "NEW-9", None, "-1"), ("b#S", 5, "ZZ", "C1", None, "1")],
+        "_source string, _row long, parent_code string, component_code string, bom_type string, product_qty string")
+    made = plan_boms(rows, products, unknown="create")
+    boms = {r["parent_code"]: (r["product_id"], r["bom_type"], r["line_count"], r["created_components"], r["action"])
+            for r in made.boms.collect()}
+    assert boms == {"FG1": (1, "phantom", 3, 1, "create_or_replace"), "ZZ": (None, "normal", 1, 0, "reject")}
+    qty = sorted((r["component_id"], float(r["quantity"])) for r in made.lines.collect())
+    assert qty == [(2, 2.0), (3, 1.0), (4, 1.0)]
+    skipped = {r["parent_code"]: (r["line_count"], r["skipped_lines"]) for r in
+               plan_boms(rows, products, unknown="skip").boms.collect()}
+    assert skipped["FG1"] == (2, 1)
+
+
+def test_routing_plan_numbers_by_ten(spark):
+    from ledgerloom.plans.manufacturing import plan_routings
+    products = spark.createDataFrame([(1, "FG1", None)], "id long, default_code string, old_product_code string")
+    rows = spark.createDataFrame([
+        ("r#S", 2, "FG1", "Cut", "Saw", "10"), ("r#S", 3, None, "Weld", "Bay 1", "x"),
+        ("r#S", 4, None, "Cut", " Saw ", "12"), ("r#S", 5, None, "Pack", "Line", "3")],
+        "_source string, _row long, parent_code string, operation string, workcenter string, duration string")
+    got = sorted((r["sequence"], r["operation"], float(r["duration"]), r["sheet_rows"]) for r in
+                 plan_routings(rows, products).collect())
+    assert got == [(10, "Cut", 12.0, 2), (20, "Weld", 0.0, 1), (30, "Pack", 3.0, 1)]
+
+
+def test_employee_plan_folds_and_links_managers(spark):
+    from ledgerloom.plans.people import plan_employees
+    # Made-up staff rows.
+    rows = spark.createDataFrame([
+        ("s#S", 2, "Ann Lee", "ANN@x.example ", "Sales", "Rep", "BKK", "boss@x.example"),
+        ("s#S", 3, "Ann Lee", "ann@x.example", "Ops", "Rep", "BKK", None),
+        ("s#S", 4, "Bob", None, "Sales", "Lead", "CNX", "ann@x.example"),
+        ("s#S", 5, "Boss", "boss@x.example", "Sales", "Head", "BKK", "boss@x.example")],
+        "_source string, _row long, name string, email string, department string, job string, location string, "
+        "manager_email string")
+    got = {r["name"]: r for r in plan_employees(rows).collect()}
+    assert len(got) == 3 and got["Ann Lee"]["department"] == "Sales"
+    assert got["Bob"]["manager_id"] == got["Ann Lee"]["employee_id"]
+    assert got["Ann Lee"]["manager_id"] == got["Boss"]["employee_id"] and got["Boss"]["manager_id"] is None
+    assert got["Ann Lee"]["department_id"] is not None and got["Ann Lee"]["department_id"] == got["Bob"]["department_id"]
