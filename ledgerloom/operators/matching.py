@@ -96,7 +96,7 @@ def resolve(df: DataFrame, master: DataFrame, tiers: list[Tier], prefix: str,
     (so the input is not recomputed per tier; a lost block is recomputed
     from its lineage).  All equality tiers run as one join on
     ``(tier, key)``; all substring tiers run as one gram-blocked join, and only
-    for keys that no equality tier resolved.  The winning tier per key is one
+    for keys that no equality tier ranked before them resolved.  The winning tier per key is one
     aggregation, joined back to the rows.
     """
     kcols = [f"_k{i}" for i in range(len(tiers))]
@@ -117,9 +117,13 @@ def resolve(df: DataFrame, master: DataFrame, tiers: list[Tier], prefix: str,
         hits = exploded.join(grouped, (exploded["_t"] == grouped["_t"]) & (exploded["v"] == grouped["h"])
                              ).select("_key", exploded["_t"], "_hid", "_hn")
     if contains:
+        # Only keys already settled by an equality tier ranked before every
+        # substring tier can skip the substring search.
+        first_contains = min(i for i, _ in contains)
         pending = exploded
         if hits is not None:
-            pending = exploded.join(hits.select("_key").distinct(), "_key", "left_anti")
+            settled = hits.where(F.col("_t") < first_contains).select("_key").distinct()
+            pending = exploded.join(settled, "_key", "left_anti")
         needles = pending.where(F.col("_t").isin([i for i, _ in contains])).select("_t", "v")
         pairs = contains_pairs(needles, _master_keys(master, contains, id_col), tags=("_t",))
         per_value = pairs.groupBy("_t", "v").agg(F.min("id").alias("_hid"),

@@ -618,22 +618,22 @@ def resolve_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_payment_term_cells(cells: DataFrame, terms: DataFrame, default_days: int = 30) -> DataFrame:
-    """Payment term of each ``cell``: a whole number equal to an id, an equal
-    code or an equal name (case-insensitive); for a cell
-    that is a number N, the first of ``N Days``, ``N Day``, ``Net N``, ``N``
-    (and ``Immediate`` ... for 0) naming a term; a term whose name contains
-    the cell; a term of the day count found in the cell; else the term of
-    ``default_days`` days (tier ``default``)."""
+    """Payment term of each ``cell``: an equal code or name (case-insensitive);
+    for a cell that is a number N, the first of ``N Days``, ``N Day``,
+    ``Net N``, ``N`` (and ``Immediate...`` for 0) naming a term; a whole
+    number equal to a term id; a term whose name contains the cell; a term of
+    the day count found in the cell; else the term of ``default_days`` days
+    (tier ``default``)."""
     cell = F.lower(C.strip_space("cell"))
     n = F.when(cell.rlike(r"^[0-9]+$"), cell.try_cast("int"))
     days = F.regexp_extract(cell, r"([0-9]+)", 1)
     patterns = [F.concat(n.cast("string"), F.lit(" days")), F.concat(n.cast("string"), F.lit(" day")),
                 F.concat(F.lit("net "), n.cast("string")), n.cast("string")]
-    tiers = [Tier("id", F.when(cell.rlike(r"^[0-9]+$"), cell), F.col("id").cast("string")),
-             Tier("code", cell, F.lower("code")),
+    tiers = [Tier("code", cell, F.lower("code")),
              Tier("name", cell, F.lower("name"))]
     tiers += [Tier(f"days_{i}", p, F.lower("name")) for i, p in enumerate(patterns)]
     tiers += [Tier("immediate", F.when(n == 0, F.lit("immediate")), F.lower("name"), "contains"),
+              Tier("id", F.when(cell.rlike(r"^[0-9]+$"), cell), F.col("id").cast("string")),
               Tier("name_contains", cell, F.lower("name"), "contains"),
               Tier("day_count", F.when(days != "", days.cast("int").cast("string")),
                    F.col("amount").cast("int").cast("string"))]
@@ -947,7 +947,7 @@ SELECT r._source, r._row, coalesce(ids.tag_ids, []) AS tag_ids, coalesce(nw.new_
 FROM r LEFT JOIN ids USING (_source, _row) LEFT JOIN nw USING (_source, _row)
 """
 
-PRODUCT_VARIANTS_SQL = f"""
+PRODUCT_VARIANTS_SQL = rf"""
 WITH c AS (SELECT DISTINCT {Q.trim('product_id')} AS cell FROM stock_sheet_rows),
 c2 AS (SELECT cell FROM c WHERE cell IS NOT NULL AND cell <> ''
        AND cell NOT IN (SELECT default_code FROM product_master WHERE default_code IS NOT NULL)),
@@ -963,7 +963,7 @@ h AS (SELECT v.cell, arg_min(m.id, (v.pos, m.id)) AS product_id, arg_min(v.varia
 SELECT c2.cell, h.product_id, coalesce(h.variant, 'none') AS variant FROM c2 LEFT JOIN h USING (cell)
 """
 
-PRICELIST_CELLS_SQL = f"""
+PRICELIST_CELLS_SQL = rf"""
 WITH c AS (SELECT DISTINCT {Q.cell('pricelist_id')} AS cell FROM order_sheet_rows),
 p AS (SELECT cell,
              CASE WHEN regexp_full_match(cell, '(.*?){Q.WS}*\(([A-Za-z]{{3}})\)') THEN lower(regexp_extract(cell, '^(.*?){Q.WS}*\(([A-Za-z]{{3}})\)$', 1)) END AS base,

@@ -552,3 +552,44 @@ def test_employee_plan_folds_and_links_managers(spark):
     assert got["Bob"]["manager_id"] == got["Ann Lee"]["employee_id"]
     assert got["Ann Lee"]["manager_id"] == got["Boss"]["employee_id"] and got["Boss"]["manager_id"] is None
     assert got["Ann Lee"]["department_id"] is not None and got["Ann Lee"]["department_id"] == got["Bob"]["department_id"]
+
+
+def test_attach_files_by_stem_and_name(spark, tmp_path):
+    for name in ("00123.png", "SKU-00123-front.jpg", "RM-7.png", "other.jpg"):
+        (tmp_path / name).write_bytes(b"made-up image bytes")
+    items = spark.createDataFrame([(1, "00123"), (2, "RM-7"), (3, "99")], "product_id long, code string")
+    stem = sorted((r["product_id"], r["path"].rsplit("/", 1)[-1]) for r in
+                  FS.attach_files(items, F.col("code"), str(tmp_path / "*.png"), "stem").collect())
+    named = sorted((r["product_id"], r["path"].rsplit("/", 1)[-1]) for r in
+                   FS.attach_files(items, F.col("code"), str(tmp_path / "*.jpg"), "contains").collect())
+    assert stem == [(1, "00123.png"), (2, "RM-7.png")] and named == [(1, "SKU-00123-front.jpg")]
+
+
+def test_unit_term_and_currency_resolvers(spark):
+    from ledgerloom.plans.resolution import (resolve_currency_cells, resolve_payment_term_cells,
+                                             resolve_unit_cells)
+    units = spark.createDataFrame([(1, "Units"), (2, "กล่อง"), (3, "kg"), (4, "Set of 4")], "id long, name string")
+    cells = spark.createDataFrame([("units",), ("Boxes",), (" KG ",), ("sets",), ("nit",), ("gallon",)], "cell string")
+    got = {r["cell"]: (r["unit_id"], r["unit_tier"]) for r in resolve_unit_cells(cells, units).collect()}
+    assert got == {"units": (1, "name"), "Boxes": (2, "synonym"), " KG ": (3, "name"), "sets": (4, "synonym"),
+                   "nit": (1, "name_contains"), "gallon": (None, "none")}
+    terms = spark.createDataFrame([(45, "PT0", "Immediate Payment", 0.0), (48, "PT30", "30 Days", 30.0),
+                                   (49, "PT45", "Net 45", 45.0)], "id long, code string, name string, amount double")
+    cells = spark.createDataFrame([("30",), ("45",), ("0",), ("pt30",), ("within 45 d",), ("whatever",)], "cell string")
+    got = {r["cell"]: (r["term_id"], r["term_tier"]) for r in resolve_payment_term_cells(cells, terms).collect()}
+    assert got == {"30": (48, "days"), "45": (49, "days"), "0": (45, "immediate"),
+                   "pt30": (48, "code"), "within 45 d": (49, "day_count"), "whatever": (48, "default")}
+    cur = spark.createDataFrame([(39, "THB", "฿", True), (40, "USD", "$", True), (42, "JPY", "¥", False)],
+                                "id long, code string, scope string, active boolean")
+    cells = spark.createDataFrame([("usd",), ("฿",), ("¥",), ("40",)], "cell string")
+    got = {r["cell"]: (r["currency_id"], r["currency_tier"]) for r in resolve_currency_cells(cells, cur).collect()}
+    assert got == {"usd": (40, "code"), "฿": (39, "symbol"), "¥": (39, "default"), "40": (40, "id")}
+
+
+def test_substring_tier_outranks_later_equality_tier(spark):
+    master = spark.createDataFrame([(1, "ABC-123", "X"), (2, "ZZZ", "abc")], "id long, code string, old string")
+    rows = spark.createDataFrame([("abc",)], "cell string")
+    tiers = [Tier("code_contains", F.lower("cell"), F.lower("code"), "contains"),
+             Tier("old", F.lower("cell"), F.lower("old"))]
+    got = resolve(rows, master, tiers, "x").first()
+    assert (got["x_id"], got["x_tier"]) == (1, "code_contains")
