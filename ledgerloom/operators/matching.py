@@ -21,7 +21,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.ordering import join_back
 
 
 @dataclass(frozen=True)

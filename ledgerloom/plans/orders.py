@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import cells as C
 from ledgerloom.operators import ordering as O
 from ledgerloom.operators.matching import Tier, resolve
-from ledgerloom.operators.merge import (allocate_ids, delete_by_key, first_by_key, state_action,
+from ledgerloom.operators.merge import (allocate_ids, first_by_key, state_action,
                                         stored_lines, with_scalars)
 from ledgerloom.plans import sqltext as Q
 from ledgerloom.session import cut_lineage
