@@ -712,3 +712,17 @@ SELECT st.order_id, st.line_id, CASE WHEN new.order_id IS NOT NULL THEN new.new_
        new.order_id IS NOT NULL AND list_sort(st.tax_ids) IS DISTINCT FROM new.new_taxes AS changed
 FROM st LEFT JOIN new ON new.order_id = st.order_id AND new.pos = st.pos
 """
+
+NEW_PARTNERS_SQL = f"""
+WITH r AS (SELECT _source, _row, lower({Q.cell('partner_code')}) AS c, lower({Q.cell('old_code_partner')}) AS o,
+                  {Q.cell('partner_id')} AS name, {Q.cell('partner_code')} AS code FROM order_sheet_rows),
+u AS (SELECT * FROM r WHERE name IS NOT NULL
+      AND (c IS NULL OR c NOT IN (SELECT lower(partner_code) FROM partner_master WHERE partner_code IS NOT NULL))
+      AND (o IS NULL OR o NOT IN (SELECT lower(old_code_partner) FROM partner_master WHERE old_code_partner IS NOT NULL))
+      AND name NOT IN (SELECT name FROM partner_master)),
+f AS (SELECT name, arg_min(_source || ':' || _row, (_source, _row)) AS first_row,
+             arg_min_null(code, (_source, _row)) AS code FROM u GROUP BY name)
+SELECT name, first_row, code,
+       CAST((SELECT max(id) FROM partner_master) + row_number() OVER (ORDER BY name) AS BIGINT) AS new_id
+FROM f
+"""

@@ -593,3 +593,17 @@ def test_substring_tier_outranks_later_equality_tier(spark):
              Tier("old", F.lower("cell"), F.lower("old"))]
     got = resolve(rows, master, tiers, "x").first()
     assert (got["x_id"], got["x_tier"]) == (1, "code_contains")
+
+
+def test_new_partners_one_per_unresolved_name(spark):
+    from ledgerloom.plans.orders import plan_new_partners
+    partners = spark.createDataFrame([(7, "Acme", "C1", "OLD1"), (9, "Beta", None, None)],
+                                     "id long, name string, partner_code string, old_code_partner string")
+    # Made-up order rows.
+    rows = spark.createDataFrame([
+        ("s#A", 2, " c1 ", None, "Someone"), ("s#A", 3, "C9", "old1", "Other"), ("s#A", 4, None, None, "Beta"),
+        ("s#A", 5, "C8", None, "New Shop"), ("s#A", 6, " c7 ", None, "New Shop"), ("s#A", 7, None, None, "Zed Co"),
+        ("s#A", 8, None, None, "  ")],
+        "_source string, _row long, partner_code string, old_code_partner string, partner_id string")
+    got = sorted(map(tuple, plan_new_partners(rows, partners).collect()))
+    assert got == [("New Shop", "s#A:5", "C8", 10), ("Zed Co", "s#A:7", None, 11)]
