@@ -3,6 +3,7 @@ checkpoint folder used to cut long lineages."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,19 +36,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and intermediate files.
 
-    A folder is only made up when the setting is unset, which happens in local
-    runs and tests; on a cluster the setting names shared storage.
+    ``spark.checkpoint.dir`` names it, or an earlier ``setCheckpointDir``. Only
+    a local session, whose tasks share one disk, gets a temporary folder when
+    neither is given; on a cluster that is an error.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="ledgerloom-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    current = context.getCheckpointDir()
+    if current is None:
+        if not configured and not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ledgerloom-ckpt-"))
+        current = context.getCheckpointDir()
+    return configured or current
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
