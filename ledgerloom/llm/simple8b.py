@@ -23,12 +23,12 @@ def pack_block(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for _, bits in LAYOUTS:
         layout += padded >= np.uint64(1 << bits)
     widest = layout[: len(values)].copy()
-    choice = np.where(widest < ESCAPE, ESCAPE - 1, ESCAPE)
+    choice = np.where(widest < ESCAPE, ESCAPE - 1, ESCAPE).astype(np.uint8)
     fits = {count: k for k, (count, _) in enumerate(LAYOUTS)}
     for count in range(2, 61):
         np.maximum(widest, layout[count - 1 : count - 1 + len(values)], out=widest)
         if count in fits:
-            choice[widest <= fits[count]] = fits[count]
+            np.putmask(choice, widest <= fits[count], fits[count])
         elif count > 12 and widest.min(initial=ESCAPE) > 3:
             break
     steps = np.array([*(count for count, _ in LAYOUTS), 1])[choice].tolist()

@@ -17,15 +17,18 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import simple8b
 from ledgerloom.llm.binary_files import new_folder, read_files, write_chunks
+from ledgerloom.llm.token_counts import byte_symbols
 from ledgerloom.session import cut_lineage
 
 MARK = b"ids-s8b1"
@@ -40,19 +43,35 @@ PIECES = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u2
                     "[^\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+|.+", re.DOTALL)
 
 
+#: A word at the start of a piece; what follows begins a new token.
+WORD = regex.compile(r"( ?\p{L}++)(.*)", regex.DOTALL)
+
+
 class Encoder(dict):
-    """Ids of each piece of text as bytes, from the tokenizer at first and then from memory."""
+    """Ids of each piece of text as bytes, from the tokenizer at first and then from memory.
+
+    For byte-level vocabularies that cut words from what surrounds them. A word goes straight to
+    the tokenizer's model, whose symbols stand for bytes; other pieces go through all its steps.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.symbols = dict(enumerate(byte_symbols()))
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[piece] = ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        if not (found := WORD.fullmatch(piece)):
+            ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        elif found[2]:
+            ids = self[found[1]] + self[found[2]]
+        else:
+            ids = array("I", [token.id for token in self.model.tokenize(piece.encode().decode("latin-1").translate(self.symbols))]).tobytes()
+        self[piece] = ids
         return ids
 
     def ids(self, text: str) -> bytes:
