@@ -89,7 +89,8 @@ def records(archive: memoryview) -> Iterator[bytes]:
 
 def dictionary(pages: DataFrame, date: str) -> bytes:
     """Built from a bounded random sample of records, the same in each run; empty if they are too few or too short."""
-    sample = (pages.where(F.octet_length("html") <= SAMPLE_BYTES).select("page_id", "url", "html")
+    drawn = F.pmod(F.xxhash64("page_id"), F.lit(max(1, pages.count()))) < 4 * SAMPLE
+    sample = (pages.where(drawn & (F.octet_length("html") <= SAMPLE_BYTES)).select("page_id", "url", "html")
               .orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE).collect())
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [record(i, url, html.encode(), None, False, date) for i, url, html in sample]).as_bytes()
