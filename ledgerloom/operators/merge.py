@@ -7,21 +7,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.ordering import join_back
+from ledgerloom.session import cut_lineage
 
 
 def allocate_ids(df: DataFrame, key: list[str], base: Column | int, out: str = "new_id") -> DataFrame:
     """Deterministic new ids ``base + rank of key`` for distinct keys.
 
     Keys are range partitioned and sorted inside each partition; a key's rank is
-    its index in its partition plus the sizes of the partitions before it.  Only
-    the per-partition counts (one row per partition) travel to every task.
+    its index in its partition plus the sizes of the partitions before it.  The
+    ranged keys are checkpointed, since sampled ranges may differ when computed
+    again.  Only the per-partition counts travel to every task.
     """
     keys = df.select(*key).distinct()
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (keys.repartitionByRange(parts, *key).sortWithinPartitions(*key)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = cut_lineage(keys.repartitionByRange(parts, *key).sortWithinPartitions(*key)
+                         .withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_mid", F.monotonically_increasing_id()))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(

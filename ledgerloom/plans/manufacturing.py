@@ -19,7 +19,7 @@ from ledgerloom.operators.matching import Tier, resolve
 from ledgerloom.operators.merge import allocate_ids, with_scalars
 
 # BOM type words in sheets and the type they mean; anything else is a normal BOM.
-BOM_TYPES = {"kit": "phantom", "phantom": "phantom", "ชุด": "phantom", "normal": "normal",
+BOM_TYPES = {"kit": "phantom", "kits": "phantom", "subcontract": "subcontract", "phantom": "phantom", "ชุด": "phantom", "normal": "normal",
              "manufacture": "normal", "ผลิต": "normal"}
 # Routing operations are numbered 10, 20, 30... within each bill.
 SEQUENCE_STEP = 10

@@ -213,7 +213,7 @@ def merge_order_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incoming_draft_lines(t: Tables, resolve_products: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
     """Sheet rows of orders already stored as draft sales orders (lowest id per
-    name), with the product resolved by code; unresolved lines dropped.
+    name), with the product resolved by code, null where no product has it.
     Columns: order_id, _source, _row, product_id, plus ``extra`` cells.  The
     rows are checkpointed: every merge policy reads them several times."""
     sheet = O.fill_down(O.distinct_rows(t.order_sheet_rows.select(
@@ -227,7 +227,7 @@ def incoming_draft_lines(t: Tables, resolve_products: bool = True, extra: tuple[
     products = (t.product_master.where(F.col("default_code").isNotNull())
                 .groupBy(F.col("default_code").alias("_code")).agg(F.min("id").alias("_pid")))
     rows = rows.withColumn("_cell", C.code("product_id")).join(
-        products, F.col("_cell") == F.col("_code"))
+        products, F.col("_cell") == F.col("_code"), "left")
     return cut_lineage(rows.drop("product_id", "_cell", "_code").withColumnRenamed("_pid", "product_id"))
 
 
@@ -270,15 +270,16 @@ def _new_part(numbered: DataFrame) -> DataFrame:
 
 def merge_order_lines_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored lines of matched draft orders replaced by the incoming lines."""
-    incoming = incoming_draft_lines(Tables(spark, tables_dir))
+    incoming = incoming_draft_lines(Tables(spark, tables_dir)).where(F.col("product_id").isNotNull())
     return _new_part(_number_incoming(incoming)).select(*_LINE_COLUMNS)
 
 
 def merge_order_lines_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored lines kept and incoming lines appended, except sheet rows already loaded."""
     t = Tables(spark, tables_dir)
-    incoming = incoming_draft_lines(t)
-    stored = _stored_of(t, incoming)
+    matched = incoming_draft_lines(t)
+    incoming = matched.where(F.col("product_id").isNotNull())
+    stored = _stored_of(t, matched)
     part, counts = _stored_part(stored)
     loaded = stored.select("order_id", F.col("source_row").alias("_addr")).where(
         F.col("_addr").isNotNull())
@@ -290,8 +291,9 @@ def merge_order_lines_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_order_lines_add_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored lines kept; incoming lines added only for products the order lacks."""
     t = Tables(spark, tables_dir)
-    incoming = incoming_draft_lines(t)
-    stored = _stored_of(t, incoming)
+    matched = incoming_draft_lines(t)
+    incoming = matched.where(F.col("product_id").isNotNull())
+    stored = _stored_of(t, matched)
     part, counts = _stored_part(stored)
     missing = incoming.join(stored.select("order_id", "product_id").distinct(),
                             ["order_id", "product_id"], "left_anti")
@@ -301,8 +303,9 @@ def merge_order_lines_add_missing(spark: SparkSession, tables_dir: str) -> DataF
 def merge_order_lines_replace_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored lines sharing a product with incoming lines dropped, then incoming lines added."""
     t = Tables(spark, tables_dir)
-    incoming = incoming_draft_lines(t)
-    stored = _stored_of(t, incoming)
+    matched = incoming_draft_lines(t)
+    incoming = matched.where(F.col("product_id").isNotNull())
+    stored = _stored_of(t, matched)
     untouched = stored.join(incoming.select("order_id", "product_id").distinct(),
                             ["order_id", "product_id"], "left_anti")
     part, counts = _stored_part(untouched, F.lit(True))
@@ -312,12 +315,12 @@ def merge_order_lines_replace_matching(spark: SparkSession, tables_dir: str) ->
 def merge_order_lines_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored lines updated by product with the last incoming quantity; new products added."""
     t = Tables(spark, tables_dir)
-    incoming = incoming_draft_lines(t, extra=("product_uom_qty",))
-    incoming = incoming.withColumn("_q", C.parse_number("product_uom_qty", thai_digits=False, dtype="double")).where(
+    matched = incoming_draft_lines(t, extra=("product_uom_qty",))
+    incoming = matched.where(F.col("product_id").isNotNull()).withColumn("_q", C.parse_number("product_uom_qty", thai_digits=False, dtype="double")).where(
         F.col("_q").isNotNull())
     last = incoming.groupBy("order_id", "product_id").agg(
         F.max_by("_q", F.struct("_source", "_row")).alias("new_qty"))
-    stored = _stored_of(t, incoming)
+    stored = _stored_of(t, matched)
     first_line = stored.groupBy("order_id", "product_id").agg(
         F.min(F.struct("sequence", "line_id")).getField("line_id").alias("_target"))
     s = stored.join(first_line, ["order_id", "product_id"], "left").join(
@@ -600,7 +603,7 @@ inc AS (SELECT d.order_id, k._source, k._row, p.id AS product_id
 st AS (SELECT order_id, l.line_id, l.product_id, l.source_row,
               CAST(row_number() OVER (PARTITION BY order_id ORDER BY l.sequence, l.line_id) AS INT) AS spos
        FROM (SELECT id AS order_id, unnest(lines) AS l FROM existing_orders
-             WHERE id IN (SELECT order_id FROM inc)))
+             WHERE id IN (SELECT d.order_id FROM d JOIN k ON k.order_name = d.name)))
 """
 
 LINES_REPLACED_SQL = _DRAFT_LINES + """
@@ -681,7 +684,7 @@ inc AS (SELECT d.order_id, k._source, k._row, p.id AS product_id, {Q.number('k.p
 last AS (SELECT order_id, product_id, arg_max(q, (_source, _row)) AS new_qty FROM inc WHERE q IS NOT NULL GROUP BY ALL),
 st AS (SELECT order_id, l.line_id, l.product_id, l.quantity, l.sequence
        FROM (SELECT id AS order_id, unnest(lines) AS l FROM existing_orders
-             WHERE id IN (SELECT order_id FROM inc WHERE q IS NOT NULL))),
+             WHERE id IN (SELECT d.order_id FROM d JOIN k ON k.order_name = d.name))),
 tgt AS (SELECT order_id, product_id, arg_min(line_id, (sequence, line_id)) AS line_id FROM st GROUP BY ALL)
 SELECT st.order_id, st.product_id, st.line_id,
        CASE WHEN tgt.line_id = st.line_id AND last.new_qty IS NOT NULL THEN last.new_qty ELSE st.quantity END AS quantity,
@@ -707,7 +710,7 @@ new AS (SELECT inc.order_id, inc.pos,
         LEFT JOIN tx ON tx.tok = tok.tok GROUP BY inc.order_id, inc.pos),
 st AS (SELECT order_id, l.line_id, l.tax_ids,
               row_number() OVER (PARTITION BY order_id ORDER BY l.sequence, l.line_id) AS pos
-       FROM (SELECT id AS order_id, unnest(lines) AS l FROM existing_orders WHERE id IN (SELECT order_id FROM inc)))
+       FROM (SELECT id AS order_id, unnest(lines) AS l FROM existing_orders WHERE id IN (SELECT d.order_id FROM d JOIN k ON k.order_name = d.name)))
 SELECT st.order_id, st.line_id, CASE WHEN new.order_id IS NOT NULL THEN new.new_taxes ELSE st.tax_ids END AS tax_ids,
        new.order_id IS NOT NULL AND list_sort(st.tax_ids) IS DISTINCT FROM new.new_taxes AS changed
 FROM st LEFT JOIN new ON new.order_id = st.order_id AND new.pos = st.pos

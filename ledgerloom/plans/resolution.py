@@ -705,19 +705,18 @@ def resolve_delivery_addresses(spark: SparkSession, tables_dir: str) -> DataFram
                        F.when(F.col("b").isNull(), F.lit("create"))
                        .when(F.col("b._other"), F.lit("any_partner")).otherwise(F.lit("parent")).alias("tier"))
     new = _new_address_ids(best.where(F.col("tier") == "create").select("parent_id", "cell"), t.partner_master)
-    out = best.join(new, ["parent_id", "cell"], "left")
+    out = best.withColumn("_pk", F.coalesce("parent_id", F.lit(-1))).join(new, ["_pk", "cell"], "left")
     return out.select("parent_id", "cell", F.coalesce("address_id", "_new").cast("long").alias("address_id"),
                       "tier")
 
 
 def _new_address_ids(keys: DataFrame, master: DataFrame) -> DataFrame:
-    """Ids above the stored maximum for new (parent, name) addresses."""
+    """Ids above the stored maximum for new (parent, name) addresses; ``_pk`` is the parent, or -1 for none."""
     ranked = allocate_ids(keys.withColumn("_pk", F.coalesce(F.col("parent_id"), F.lit(-1))),
                           ["_pk", "cell"], 0)
     top = master.agg(F.max("id").alias("_base"))
     return with_scalars(ranked, top).select(
-        F.when(F.col("_pk") >= 0, F.col("_pk")).alias("parent_id"), "cell",
-        (F.col("_base") + F.col("new_id")).alias("_new"))
+        "_pk", "cell", (F.col("_base") + F.col("new_id")).alias("_new"))
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------

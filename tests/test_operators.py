@@ -204,7 +204,7 @@ def test_read_delimited_numbers_rows_across_splits(spark, tmp_path):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        df = FS.read_delimited(spark, str(path), max_columns=4, multi_line=False)
+        df = FS.read_delimited(spark, str(path), least_columns=4, multi_line=False)
         rows = df.collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
@@ -217,7 +217,7 @@ def test_promote_header_and_conform(spark, tmp_path):
     # Made-up export: two banner rows, then a header of aliases.
     (tmp_path / "a.csv").write_text("Report,\nPrinted today,\nSKU,จำนวน\n001,2\n002,\n", encoding="utf-8")
     (tmp_path / "b.csv").write_text("\nQty ,Product Code\n5,003\n", encoding="utf-8")
-    cells = FS.read_delimited(spark, str(tmp_path / "*.csv"), max_columns=3)
+    cells = FS.read_delimited(spark, str(tmp_path / "*.csv"), least_columns=3)
     body = FS.promote_header(cells, ["sku", "product code", "qty", "จำนวน"])
     declared = [FS.Declared("product_id", ("sku", "product code")), FS.Declared("qty", ("qty", "จำนวน"))]
     with pytest.raises(ValueError):
@@ -261,7 +261,7 @@ def test_read_workbooks_cached_values_and_sparse_cells(spark, tmp_path):
             '<row r="4"><c r="A4" t="inlineStr"><is><t>00123</t></is></c>'
             '<c r="B4"><f>1+1</f><v>2</v></c><c r="C4" t="s"><v>3</v></c></row>')
     (tmp_path / "book.xlsx").write_bytes(_xlsx(rows, ["cover", "code", "name", "บริษัท"]))
-    got = FS.read_workbooks(spark, str(tmp_path / "*.xlsx"), sheets=["Data"], max_columns=3).collect()
+    got = FS.read_workbooks(spark, str(tmp_path / "*.xlsx"), sheets=["Data"], least_columns=3).collect()
     assert [(r["_source"], r["_row"], r["c0"], r["c1"], r["c2"]) for r in sorted(got, key=lambda r: r["_row"])] == [
         ("book.xlsx#Data", 1, "code", None, "name"), ("book.xlsx#Data", 4, "00123", "2", "บริษัท")]
 
@@ -387,7 +387,7 @@ def test_rejects_csv_round_trip(spark, tmp_path):
     rejects = spark.createDataFrame([("s.xlsx#A", 3, " 00123 ", "bad_quantity"), ("s.xlsx#A", 9, None, "no_lines")],
                                     "_source string, _row long, product_id string, reject_reason string")
     sinks.write_rejects(rejects, str(tmp_path / "rejects"), fmt="csv")
-    back = FS.read_delimited(spark, str(tmp_path / "rejects" / "*.csv"), max_columns=4)
+    back = FS.read_delimited(spark, str(tmp_path / "rejects" / "*.csv"), least_columns=4)
     rows = sorted((r["c1"], r["c2"], r["c3"]) for r in back.where(F.col("_row") > 1).collect())
     assert rows == [("3", " 00123 ", "bad_quantity"), ("9", None, "no_lines")]
 
@@ -607,3 +607,54 @@ def test_new_partners_one_per_unresolved_name(spark):
         "_source string, _row long, partner_code string, old_code_partner string, partner_id string")
     got = sorted(map(tuple, plan_new_partners(rows, partners).collect()))
     assert got == [("New Shop", "s#A:5", "C8", 10), ("Zed Co", "s#A:7", None, 11)]
+
+
+def test_wide_files_keep_every_cell(spark, tmp_path):
+    wide = [f"v{i}" for i in range(71)]
+    (tmp_path / "wide.csv").write_text('a,b\n"x\ny",' + ",".join(wide[1:]) + "\n", encoding="utf-8")
+    rows = FS.read_delimited(spark, str(tmp_path / "wide.csv")).orderBy("_row").collect()
+    assert [rows[1][f"c{i}"] for i in range(71)] == ["x\ny", *wide[1:]]
+    assert (rows[0]["c0"], rows[0]["c1"], rows[0]["c2"]) == ("a", "b", None)
+
+
+def test_late_headers_and_mixed_aliases(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("SKU,Qty\nA1,2\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("Product Code,Qty\nB1,3\n", encoding="utf-8")
+    (tmp_path / "c.csv").write_text(",\n" * 12 + "SKU,Qty\nC1,4\n", encoding="utf-8")
+    cells = FS.read_delimited(spark, str(tmp_path / "*.csv"), least_columns=2)
+    body = FS.promote_header(cells, ["sku", "product code"])
+    found = FS.conform_columns(body, [FS.Declared("code", ("sku", "product code")), FS.Declared("qty")], [{"code"}]).frame
+    assert {(r["code"], r["qty"]) for r in found.collect()} == {("A1", "2"), ("B1", "3"), ("C1", "4")}
+
+
+def test_new_ids_are_distinct_without_exchange_reuse(spark):
+    from ledgerloom.operators.merge import allocate_ids
+
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        keys = spark.range(300_000).selectExpr("md5(cast(id AS string)) AS k").repartition(16)
+        ids = allocate_ids(keys, ["k"], 100)
+        assert ids.agg({"new_id": "min"}).first()[0] == 101 and ids.select("new_id").distinct().count() == 300_000
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_delivery_addresses_have_distinct_new_ids(spark, tables_dir):
+    from ledgerloom.plans.resolution import resolve_delivery_addresses
+
+    rows = resolve_delivery_addresses(spark, tables_dir).collect()
+    new = [r["address_id"] for r in rows if r["tier"] == "create"]
+    assert new and None not in new and len(set(new)) == len(new)
+
+
+def test_merges_keep_stored_lines_when_no_incoming_line_resolves(spark):
+    from ledgerloom.plans import orders
+
+    from .conftest import data_dir
+
+    def stored(job):
+        return {(r["order_id"], r["line_id"]) for r in job(spark, data_dir("sf0.01")).where("line_id IS NOT NULL").collect()}
+
+    matched = stored(orders.merge_order_lines_positional)
+    for job in (orders.merge_order_lines_append, orders.merge_order_lines_add_missing, orders.merge_order_lines_upsert):
+        assert stored(job) == matched
