@@ -658,3 +658,22 @@ def test_merges_keep_stored_lines_when_no_incoming_line_resolves(spark):
     matched = stored(orders.merge_order_lines_positional)
     for job in (orders.merge_order_lines_append, orders.merge_order_lines_add_missing, orders.merge_order_lines_upsert):
         assert stored(job) == matched
+
+
+def test_tree_paths_stop_at_cycles(spark):
+    from ledgerloom.operators.hierarchy import tree_paths
+
+    rows = [(1, None, "r")] + [(k, k - 1, f"n{k}") for k in range(2, 40)]
+    rows += [(100, 102, "a"), (101, 100, "b"), (102, 101, "c"), (103, 102, "below")]
+    found = {r["id"]: r for r in tree_paths(spark.createDataFrame(rows, "id long, parent_id long, name string")).collect()}
+    assert all(found[k]["complete"] and found[k]["depth"] == k - 1 for k in range(1, 40))
+    assert found[39]["names"] == ["r", *(f"n{k}" for k in range(2, 40))]
+    assert not any(found[k]["complete"] for k in range(100, 104)) and max(len(r["names"]) for r in found.values()) <= 128
+
+
+def test_weighted_price_is_not_rounded(spark):
+    from ledgerloom.operators.documents import consolidate_lines
+
+    lines = spark.createDataFrame([("k", "s", 1, "3", "0.0001"), ("k", "s", 2, "4", "0.0002")], "k string, _source string, _row long, q string, p string")
+    lines = lines.selectExpr("k", "_source", "_row", "cast(q AS decimal(18,4)) AS q", "cast(p AS decimal(18,4)) AS p")
+    assert abs(consolidate_lines(lines, ["k"], "q", "p").first()["weighted_price"] - 0.0011 / 7) < 1e-12
