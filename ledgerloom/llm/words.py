@@ -6,8 +6,6 @@ length of one text, which is never cut.
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
@@ -32,18 +30,15 @@ NOT_SPACE = ~byte_set(SPACES)
 #: ASCII letters and digits, and every byte of a character outside ASCII.
 LETTERS = byte_set(bytes(b for b in range(256) if b >= 128 or chr(b).isalnum()))
 BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 2**64)
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
-@cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of BASE and of its inverse modulo 2**64, up to 2**bits of each."""
-    both = []
-    for base in (BASE, pow(BASE, -1, 2**64)):
-        steps = np.full(2**bits, base, np.uint64)
-        steps[0] = 1
-        both.append(np.multiply.accumulate(steps))
-    return both[0], both[1]
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first powers of ``base`` modulo 2**64, from the power 0 on."""
+    steps = np.full(count, base, np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
 
 
 def spans(data: np.ndarray, inside: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
@@ -56,10 +51,9 @@ def spans(data: np.ndarray, inside: np.ndarray = NOT_SPACE) -> tuple[np.ndarray,
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One hash for each stretch of bytes; equal stretches have equal hashes."""
-    powers, inverse = _powers(max(16, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    np.cumsum(BYTE_VALUES[data] * _powers(BASE, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(INVERSE, len(data))[starts])
 
 
 def word_hashes(text: bytes, inside: np.ndarray = NOT_SPACE) -> np.ndarray:
