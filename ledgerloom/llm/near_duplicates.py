@@ -4,7 +4,7 @@ A text is the sequence of its five-word runs, the n-th copy of a run labelled n.
 Each of several random orders of all runs picks a text's smallest runs; these, in
 the order in which the text has them, make one key. Texts that are a few edits
 apart share keys; texts with the same runs in another order do not. Each text with
-a key is compared with the first and the last text of that key, so the number of
+a key is compared with two texts of that key, its centre and its first, so the number of
 comparisons grows with the number of texts and not with the square of a group.
 
 A comparison aligns both sequences within the band of offsets that the required
@@ -125,12 +125,19 @@ def text_class(text: Column) -> Column:
 
 
 def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of classes, a < b, that share a key: each with the first and the last class of the key."""
+    """Pairs (a, b) of classes, a < b, that share a key: each with the centre and the first class of the key.
+
+    The centre is the text that shares its keys with most others. In a family of edited copies
+    that is the original, to which copies are linked that are too far from each other.
+    """
     keyed = texts.select("class", "n_runs", "doc_id", F.explode("keys").alias("key"))
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    shared = cut_lineage(keyed.join(sizes, "key").groupBy("class", "n_runs", "doc_id")
+                         .agg(F.sum("size").alias("ties"), F.collect_list("key").alias("keys")))
+    shared = shared.withColumn("key", F.explode("keys")).drop("keys")
     member = F.struct("class", "n_runs", "doc_id")
-    ends = (keyed.groupBy("key").agg(F.min(member).alias("first"), F.max(member).alias("last"))
-            .where("first.class < last.class"))
-    pairs = keyed.join(ends, "key").select(member.alias("one"), F.explode(F.array("first", "last")).alias("other"))
+    ends = shared.groupBy("key").agg(F.max_by(member, F.struct("ties", "class")).alias("centre"), F.min(member).alias("first"))
+    pairs = shared.join(ends, "key").select(member.alias("one"), F.explode(F.array("centre", "first")).alias("other"))
     return (pairs.where("one.class != other.class")
             .where(F.least("one.n_runs", "other.n_runs") >= F.lit(SIMILARITY) * F.greatest("one.n_runs", "other.n_runs"))
             .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))

@@ -43,6 +43,18 @@ def test_groups_equal_brute_force(spark, documents):
     assert groups(nd.near_duplicate_groups(documents(rows)).collect()) == {frozenset(v) for v in expected.values()}
 
 
+def test_copies_linked_only_through_their_original(spark, documents):
+    import random
+
+    original = invented(7, 600)
+    copies = [edited(original, *random.Random(k).sample(range(600), 12)) for k in range(60)]
+    runs = [nd.sequence(text.encode()) for text in (original, *copies)]
+    assert all(nd.similarity(runs[0], copy) for copy in runs[1:])
+    assert not any(nd.similarity(a, b) for a in runs[1:] for b in runs[1:] if a is not b)
+    found = nd.near_duplicate_groups(documents(list(enumerate([*copies, original])))).collect()
+    assert groups(found) == {frozenset(range(61))}
+
+
 def test_similarity_depends_on_order():
     runs = np.arange(1, 101, dtype=np.uint64)
     assert nd.similarity(runs, runs) == 1
