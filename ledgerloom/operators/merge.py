@@ -124,10 +124,26 @@ def apply_plan(target: DataFrame, plan: DataFrame, key: str, dry_run: bool = Fal
     return d.select(*[F.col(key) if c == key else value(c).alias(c) for c in cols])
 
 
+def upserted(target: DataFrame, plan: DataFrame, key: list[str], id_col: str, values: dict[str, Column]) -> DataFrame:
+    """The next snapshot of ``target`` after the creates and updates of an upsert plan.
+
+    ``id_col`` holds the stored id of an update. Each distinct ``key`` that is created gets
+    one new id above the stored maximum. ``values`` are the fields that the plan sets; of
+    several rows for one id the smallest counts, and null leaves a stored field as it is.
+    """
+    plan = plan.where(F.col("action").isin("create", "update"))
+    top = target.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+    new = with_scalars(allocate_ids(plan.where(F.col("action") == "create"), key, 0), top)
+    changes = join_back(plan, new, key).select(
+        F.when(F.col("action") == "create", F.col("_base") + F.col("new_id")).otherwise(F.col(id_col)).alias("id"),
+        F.struct(F.col("action").alias("_action"), *[v.alias(c) for c, v in values.items()]).alias("_v"))
+    return apply_plan(target, changes.groupBy("id").agg(F.min("_v").alias("_v")).select("id", "_v.*"), "id")
+
+
 def verify_plan(snapshot: DataFrame, plan: DataFrame, key: str) -> DataFrame:
-    """Reads a snapshot back against the plan that produced it: one row per
-    sent (key, field) with the sent and stored values as text and whether they
-    agree, plus one row per deleted key telling whether it is gone."""
+    """What a snapshot lacks of the plan that produced it: one row per sent
+    (key, field) whose stored value differs, both values as text, and one row
+    per deleted key that is still stored (field ``_deleted``)."""
     values = [c for c in plan.columns if c not in (key, "_action")]
     sent = plan.where(F.col("_action") != "delete").select(key, F.explode(F.array(*[
         F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("sent")) for c in values]))
@@ -135,13 +151,11 @@ def verify_plan(snapshot: DataFrame, plan: DataFrame, key: str) -> DataFrame:
     stored = snapshot.select(key, F.explode(F.array(*[
         F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("stored"))
         for c in values if c in snapshot.columns])).alias("s")).select(key, "s.*")
-    fields = sent.join(stored, [key, "field"], "left").withColumn(
-        "matches", F.col("sent").eqNullSafe(F.col("stored")))
+    fields = sent.join(stored, [key, "field"], "left").where(
+        ~F.col("sent").eqNullSafe(F.col("stored")))
     deleted = plan.where(F.col("_action") == "delete").select(key).join(
-        snapshot.select(key, F.lit(True).alias("_still")), key, "left").select(
-        key, F.lit("_deleted").alias("field"), F.lit("true").alias("sent"),
-        F.when(F.col("_still"), F.lit("false")).otherwise(F.lit("true")).alias("stored"),
-        F.col("_still").isNull().alias("matches"))
+        snapshot.select(key), key, "left_semi").select(
+        key, F.lit("_deleted").alias("field"), F.lit("true").alias("sent"), F.lit("false").alias("stored"))
     return fields.unionByName(deleted)
 
 

@@ -18,6 +18,8 @@ from ledgerloom.functions import cells as C
 from ledgerloom.operators import ordering as O
 from ledgerloom.operators.matching import Tier, resolve
 from ledgerloom.plans import sqltext as Q
+from ledgerloom.session import cut_lineage
+from ledgerloom.sources.sinks import RunFolder
 from ledgerloom.sources.tables import Tables
 
 # Sheet tab name and the document type it holds.
@@ -105,7 +107,7 @@ def plan_invoices(rows: DataFrame, partners: DataFrame, accounts: DataFrame,
               .when(F.col("move_type").isNull(), F.lit("unknown_sheet"))
               .when(F.col("qty").isNull(), F.lit("bad_quantity"))
               .when(F.col("price").isNull(), F.lit("bad_price")))
-    d = d.withColumn("reject_reason", reason)
+    d = cut_lineage(d.withColumn("reject_reason", reason))
     keyed = d.where(F.col("doc_name").isNotNull() & F.col("move_type").isNotNull())
     ok = F.col("reject_reason").isNull()
     docs = keyed.groupBy("doc_name", "move_type").agg(
@@ -144,19 +146,15 @@ def _invoice_plan(spark: SparkSession, tables_dir: str) -> DocumentPlan:
     return plan_invoices(t.invoice_sheet_rows, t.partner_master, t.account_chart)
 
 
-def load_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_invoices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per (document number, type) with its date, partner, line counts
-    and untaxed amount."""
-    return _invoice_plan(spark, tables_dir).documents.select(*INVOICE_COLUMNS)
-
-
-def write_document_plan(plan: DocumentPlan, out_dir: str) -> None:
-    """Writes the documents, one JSON audit record per sheet row and the rejected
-    rows with their original cells."""
-    plan.documents.write.mode("overwrite").parquet(f"{out_dir}/documents")
-    plan.rows.select(F.to_json(F.struct(*plan.rows.columns)).alias("record")).write.mode(
-        "overwrite").text(f"{out_dir}/audit")
-    plan.rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    and untaxed amount.  Writes the documents, one JSON audit record per sheet row
+    and the rejected rows with their original cells."""
+    plan = _invoice_plan(spark, tables_dir)
+    run = RunFolder(spark, out_dir)
+    run.audit(plan.rows)
+    run.write("rejects", plan.rejects)
+    return run.write("documents", plan.documents).select(*INVOICE_COLUMNS)
 
 
 # --- journal entries -------------------------------------------------------
@@ -190,7 +188,7 @@ def plan_journal_entries(rows: DataFrame, accounts: DataFrame, journals: DataFra
               .when(F.col("amount") <= 0, F.lit("bad_amount"))
               .when(F.col("debit_account_id").isNull(), F.lit("unknown_debit_account"))
               .when(F.col("credit_account_id").isNull(), F.lit("unknown_credit_account")))
-    d = d.withColumn("reject_reason", reason)
+    d = cut_lineage(d.withColumn("reject_reason", reason))
     ok = F.col("reject_reason").isNull()
     keyed = d.where(F.col("doc").isNotNull())
     per_doc = keyed.groupBy("doc").agg(
@@ -215,13 +213,17 @@ def plan_journal_entries(rows: DataFrame, accounts: DataFrame, journals: DataFra
     return DocumentPlan(documents=docs, rows=lines, rejects=rejects)
 
 
-def load_journal_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_journal_entries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per journal document with accepted lines: journal, line count,
-    debit and credit totals and the number of rejected rows."""
+    debit and credit totals and the number of rejected rows.  Writes the entries,
+    their lines and the rejected rows with reasons."""
     t = Tables(spark, tables_dir)
     plan = plan_journal_entries(t.journal_sheet_rows, t.account_chart,
                                 t.setup_codes.where(F.col("kind") == "journal"))
-    return plan.documents
+    run = RunFolder(spark, out_dir)
+    run.write("lines", plan.rows)
+    run.write("rejects", plan.rejects)
+    return run.write("documents", plan.documents)
 
 
 # --- reclassification ------------------------------------------------------

@@ -15,6 +15,7 @@ from ledgerloom.operators.merge import (allocate_ids, first_by_key, state_action
                                         stored_lines, with_scalars)
 from ledgerloom.plans import sqltext as Q
 from ledgerloom.session import cut_lineage
+from ledgerloom.sources.sinks import RunFolder, write_plan
 from ledgerloom.sources.tables import Tables
 
 # Header cells of a sales-order sheet that carry down over a document's later rows.
@@ -99,6 +100,8 @@ def plan_filled_orders(sheet: DataFrame, partners: DataFrame, products: DataFram
         (F.col("partner_id").isNull() & F.col("h_partner_id").isNotNull()).alias("partner_created"),
         "line_count", "dropped_lines", "reason", "stored_id", "h_partner_id", "h_warehouse_id",
         "h_date_order")
+    if materialize:
+        orders = cut_lineage(orders)
     verdict = lines.join(orders.select("order_name", "action", F.col("reason").alias("order_reason")),
                          "order_name")
     row_reason = F.when(F.col("action") == "reject", F.col("order_reason")).otherwise(
@@ -120,36 +123,39 @@ SALES_ORDER_SCHEMA = ("order_name string, action string, partner_id bigint, part
                       "line_count int, dropped_lines int, reason string")
 
 
-def load_sales_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sales-order load plan: one row per order with its action and reason."""
-    return _sales_plan(spark, tables_dir).orders.select(*SALES_ORDER_COLUMNS)
+def load_sales_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The sales-order load plan: one row per order with its action and reason.
+
+    Writes the order plan, the line plan, the rejected rows and the summary to ``out_dir``."""
+    return write_sales_order_plan(_sales_plan(spark, tables_dir), out_dir).select(*SALES_ORDER_COLUMNS)
 
 
-def write_sales_order_plan(plan: SalesOrderPlan, out_dir: str) -> None:
+def write_sales_order_plan(plan: SalesOrderPlan, out_dir: str | None = None) -> DataFrame:
     """Writes the order header plan, the accepted line plan, rejected rows with
-    their original cells and reasons, and the run summary."""
-    plan.orders.write.mode("overwrite").parquet(f"{out_dir}/orders")
+    their original cells and reasons, and the run summary.  Returns the orders as written."""
+    run = RunFolder(plan.orders.sparkSession, out_dir)
+    orders = run.write("orders", plan.orders)
     accepted = plan.lines.where(F.col("reject_reason").isNull())
     numbered = O.positions(O.with_blocks(accepted), ["order_name"], ["_source", "_row"],
                            ["_source", "_blk"], out="sequence")
-    numbered.select("order_name", "sequence", "product_id", "quantity", "_source", "_row").write.mode(
-        "overwrite").parquet(f"{out_dir}/lines")
-    plan.rejects.drop("_blk").write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    summarize_plan(plan).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    run.write("lines", numbered.select("order_name", "sequence", "product_id", "quantity", "_source", "_row"))
+    run.write("rejects", plan.rejects.drop("_blk"))
+    run.write("summary", summarize_orders(orders))
+    return orders
 
 
-def summarize_plan(plan: SalesOrderPlan) -> DataFrame:
+def summarize_orders(orders: DataFrame) -> DataFrame:
     """Documents and sheet rows per action plus an ``all`` row, with the document
     success rate and the accepted-row rate reported separately (on every row).
 
-    One ``rollup`` aggregation gives the per-action rows and the total; the
+    One ``rollup`` of the order plan gives the per-action rows and the total; the
     rates are then spread over those few aggregated rows."""
-    rows = plan.lines.select("order_name", "action", "line_ok")
-    agg = rows.rollup("action").agg(
-        F.grouping("action").alias("_total"),
-        F.countDistinct("order_name").alias("documents"), F.count(F.lit(1)).alias("rows"),
-        F.countDistinct(F.when(F.col("action") != "reject", F.col("order_name"))).alias("_ok_docs"),
-        F.count_if((F.col("action") != "reject") & F.col("line_ok")).alias("_ok_rows"))
+    loaded = F.col("reason").isNull()
+    agg = orders.rollup("action").agg(
+        F.grouping("action").alias("_total"), F.count(F.lit(1)).alias("documents"),
+        F.sum(F.col("line_count") + F.col("dropped_lines")).alias("rows"),
+        F.count_if(loaded).alias("_ok_docs"),
+        F.sum(F.when(loaded, F.col("line_count")).otherwise(0)).alias("_ok_rows"))
     everything = Window.partitionBy(F.lit(1))
 
     def total(c: str) -> Column:
@@ -164,7 +170,7 @@ def summarize_plan(plan: SalesOrderPlan) -> DataFrame:
 
 def summarize_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome counts of the sales-order load with document and row success rates."""
-    return summarize_plan(_sales_plan(spark, tables_dir, materialize=True))
+    return summarize_orders(_sales_plan(spark, tables_dir, materialize=False).orders)
 
 
 def summarize_errors(rejects: DataFrame, examples: int = 3) -> DataFrame:
@@ -386,9 +392,9 @@ def get_or_create_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- repairs ---------------------------------------------------------------
 
-def cancel_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cancel_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cancellation plan for purchase orders: skip cancelled ones, return done
-    quantities per product, cancel the rest."""
+    quantities per product, cancel the rest.  Writes the plan and the skipped orders."""
     t = Tables(spark, tables_dir)
     po = t.existing_orders.where((F.col("kind") == "purchase") & (F.col("state") != "draft"))
     done = po.where(F.col("state") == "done")
@@ -407,12 +413,14 @@ def cancel_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("state") == "cancel", "skip").otherwise("cancel").alias("action"),
         F.lit(0.0).alias("return_qty"))
     cols = ["order_id", "order_name", "product_id", "action", "return_qty"]
-    return returns.select(*cols).unionByName(empty_done.select(*cols)).unionByName(others.select(*cols))
+    plan = returns.select(*cols).unionByName(empty_done.select(*cols)).unionByName(others.select(*cols))
+    return write_plan(plan, out_dir, skipped=F.col("action") == "skip")
 
 
-def correct_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def correct_documents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Re-dates stored orders named in the sheet and reassigns the partner only
-    where the name is held by exactly one stored order."""
+    where the name is held by exactly one stored order.  Writes the patches, and
+    apart from them the names that are missing or ambiguous."""
     t = Tables(spark, tables_dir)
     sheet = order_sheet(t.order_sheet_rows.select("_source", "_row", *SALES_HEADER_CELLS))
     sheet = sheet.where(F.col("h_ref_name").isNotNull())
@@ -430,9 +438,10 @@ def correct_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = heads.join(stored, "order_name", "left")
     reason = (F.when(F.col("_n").isNull(), F.lit("missing"))
               .when(F.col("_n") > 1, F.lit("ambiguous")))
-    return out.select("order_name", "order_id", "new_date",
+    plan = out.select("order_name", "order_id", "new_date",
                       F.when(F.col("_n") == 1, F.col("new_partner_id")).alias("new_partner_id"),
                       reason.alias("reason"))
+    return write_plan(plan, out_dir, not_patched=F.col("reason").isNotNull())
 
 
 # --- purchase and blanket orders -------------------------------------------
@@ -455,7 +464,8 @@ def plan_purchase_orders(rows: DataFrame, partners: DataFrame, products: DataFra
                               Tier("old_code", code, F.col("old_product_code"))], "product")
     qty = F.when(C.cell("product_uom_qty").isNull(), F.lit(1).cast("decimal(18,4)")).otherwise(
         C.parse_number("product_uom_qty"))
-    d = d.withColumn("qty", qty)
+    d = cut_lineage(d.select("order_name", "_source", "_row", "old_code_partner", "partner_code", "product_id",
+                             qty.alias("qty")))
     heads = d.groupBy("order_name").agg(
         F.min(F.struct("_source", "_row", C.key("old_code_partner").alias("o"),
                        C.key("partner_code").alias("c"))).alias("f"),
