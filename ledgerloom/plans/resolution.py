@@ -12,6 +12,7 @@ from ledgerloom.operators import ordering as O
 from ledgerloom.operators.matching import Tier, contains_pairs, match_band, match_unique, resolve
 from ledgerloom.operators.merge import allocate_ids, with_scalars
 from ledgerloom.plans import sqltext as Q
+from ledgerloom.sources.sinks import write_plan
 from ledgerloom.sources.tables import Tables
 
 
@@ -192,8 +193,84 @@ def resolve_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filled.unionByName(blank).select("cell", "team_id", F.col("team_tier").alias("tier"))
 
 
+def resolve_partner_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner of each order row as purchase orders find it: old code, then code."""
+    t = Tables(spark, tables_dir)
+    rows = _rows(t.order_sheet_rows, ["partner_code", "old_code_partner"])
+    tiers = partner_tiers("purchase", C.key("partner_code"), C.key("old_code_partner"))
+    out = resolve(rows, t.partner_master, tiers, "partner")
+    return out.select("_source", "_row", "partner_id", "partner_tier", "partner_candidates")
+
+
+def verify_partner_codes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Partner codes used in any sheet: found as an old code, else as a code, or missing,
+    with the number of rows that name them.  Writes the report, and the missing codes apart."""
+    t = Tables(spark, tables_dir)
+    sheets = {"order_sheet_rows": ["partner_code", "old_code_partner"], "invoice_sheet_rows": ["partner_code", "old_partner_code"],
+              "journal_sheet_rows": ["partner_code", "old_partner_code"], "bill_sheet_rows": ["partner_code"]}
+    named = None
+    for sheet, cells in sheets.items():
+        part = t.read(sheet).select("_source", "_row", F.explode(F.array(*[F.upper(C.cell(c)) for c in cells])).alias("code"))
+        named = part if named is None else named.unionByName(part)
+    codes = named.where(F.col("code").isNotNull()).distinct().groupBy("code").agg(F.count(F.lit(1)).alias("row_count"))
+    code = F.lower("code")
+    out = resolve(codes, t.partner_master, partner_tiers("purchase", code, code), "partner")
+    found_by = F.when(F.col("partner_tier") == "none", F.lit("missing")).otherwise(F.col("partner_tier"))
+    return write_plan(out.select("code", found_by.alias("found_by"), "partner_id", "row_count"), out_dir,
+                      missing=F.col("found_by") == "missing")
+
+
 # --- products -------------------------------------------------------------
 
+def resolve_product_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product of each order row as purchase orders find it: the old-code cell as an old code,
+    then as a code or barcode, then the product cell as a code, then as a barcode."""
+    t = Tables(spark, tables_dir)
+    rows = _rows(t.order_sheet_rows, ["product_id", "old_product_code"]).withColumnsRenamed(
+        {"product_id": "_cell", "old_product_code": "_old_cell"})
+    code, old = F.lower(C.code("_cell")), F.lower(C.code("_old_cell"))
+    tiers = [Tier("old_code", old, _lc("old_product_code")),
+             Tier("old_as_new", old, [_lc("default_code"), _lc("barcode")]),
+             Tier("code", code, _lc("default_code")), Tier("barcode", code, _lc("barcode"))]
+    out = resolve(rows, t.product_master, tiers, "product")
+    return out.select("_source", "_row", "product_id", "product_tier", "product_candidates")
+
+
+def _stock_cells(t: Tables, cell: Column) -> DataFrame:
+    return t.stock_sheet_rows.select(cell.alias("cell")).where(F.col("cell").isNotNull()).distinct()
+
+
+def resolve_product_opening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock product cells as opening balances find them: exact codes, then parts of codes.
+
+    A cell starting with ``BG-`` is also tried without it, and one containing ``MAC`` without its spaces."""
+    t = Tables(spark, tables_dir)
+    cell = F.lower("cell")
+    code, old = _lc("default_code"), _lc("old_product_code")
+    rest = F.when(cell.startswith("bg-") & (F.length(cell) > 3), F.substring(cell, 4, 1 << 30))
+    tiers = [Tier("code", cell, code), Tier("old_code", cell, old),
+             Tier("code_part", cell, code, "contains"), Tier("old_code_part", cell, old, "contains"),
+             Tier("prefix", rest, [code, old], "contains"),
+             Tier("spaces", F.when(cell.contains("mac"), F.replace(cell, F.lit(" "), F.lit(""))), [code, old], "contains")]
+    out = resolve(_stock_cells(t, C.code("product_id")), t.product_master, tiers, "product")
+    return out.select("cell", "product_id", "product_tier", "product_candidates")
+
+
+def resolve_product_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock product cells as deliveries find them: code, part of a code, barcode, part of a name,
+    then a code embedded in the text, which must belong to an active product."""
+    t = Tables(spark, tables_dir)
+    text = F.regexp_replace(F.regexp_replace("product_id", "\ufffd", ""), r"(?U)\s+", " ")
+    text = F.regexp_replace(F.regexp_replace(text, r"([(\[]) ", "$1"), r" ([)\]])", "$1")
+    cell = F.lower("cell")
+    embedded = F.regexp_extract("cell", r"[A-Z0-9]{2,}[0-9]{2,}[A-Z0-9]*", 0)
+    tiers = [Tier("code", cell, _lc("default_code")), Tier("code_part", cell, _lc("default_code"), "contains"),
+             Tier("barcode", cell, _lc("barcode")), Tier("name_part", cell, _lc("name"), "contains"),
+             Tier("embedded", F.when(embedded != "", F.lower(embedded)), _lc("default_code"), "contains", where=F.col("active"))]
+    out = resolve(_stock_cells(t, C.cell(text)), t.product_master, tiers, "product")
+    return out.select("cell", "product_id", "product_tier", "product_candidates")
+
+
 def resolve_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product of each order row: code, old code cell against current code, exact name."""
     t = Tables(spark, tables_dir)
@@ -988,3 +1065,44 @@ c AS (SELECT u.name, p.id, p.name AS partner_name,
       FROM u JOIN partner_master p ON contains(lower(p.name), lower(substring(u.name, 1, 5))))
 SELECT name, CAST(rank AS INT) AS rank, id AS partner_id, partner_name FROM c WHERE rank <= 3
 """
+
+PARTNER_PURCHASE_TIERS_SQL = _named(_tier_sql(
+    f"(SELECT _source, _row, lower({Q.cell('partner_code')}) AS c, lower({Q.cell('old_code_partner')}) AS o FROM {_O})", [
+        ("old_code", "r.o = lower(m.old_code_partner)", "partner_master"),
+        ("code", "r.c = lower(m.partner_code)", "partner_master")]), "partner")
+
+PRODUCT_PURCHASE_TIERS_SQL = _named(_tier_sql(
+    f"(SELECT _source, _row, lower({Q.code('product_id')}) AS c, lower({Q.code('old_product_code')}) AS o FROM {_O})", [
+        ("old_code", "r.o = lower(m.old_product_code)", "product_master"),
+        ("old_as_new", "(r.o = lower(m.default_code) OR r.o = lower(m.barcode))", "product_master"),
+        ("code", "r.c = lower(m.default_code)", "product_master"),
+        ("barcode", "r.c = lower(m.barcode)", "product_master")]), "product")
+
+_EITHER_CODE = "(contains(lower(m.default_code), {0}) OR contains(lower(m.old_product_code), {0}))"
+
+PRODUCT_OPENING_TIERS_SQL = _named(_tier_sql(
+    f"(SELECT DISTINCT {Q.code('product_id')} AS cell FROM stock_sheet_rows WHERE {Q.code('product_id')} IS NOT NULL)", [
+        ("code", "lower(r.cell) = lower(m.default_code)", "product_master"),
+        ("old_code", "lower(r.cell) = lower(m.old_product_code)", "product_master"),
+        ("code_part", "contains(lower(m.default_code), lower(r.cell))", "product_master"),
+        ("old_code_part", "contains(lower(m.old_product_code), lower(r.cell))", "product_master"),
+        ("prefix", "lower(r.cell) LIKE 'bg-_%' AND " + _EITHER_CODE.format("lower(r.cell)[4:]"), "product_master"),
+        ("spaces", "contains(lower(r.cell), 'mac') AND " + _EITHER_CODE.format("replace(lower(r.cell), ' ', '')"),
+         "product_master")], cols="cell"), "product")
+
+PARTNER_CODES_FOUND_SQL = f"""
+WITH named AS (
+    SELECT _source, _row, {Q.cell('partner_code')} AS c FROM order_sheet_rows
+    UNION ALL SELECT _source, _row, {Q.cell('old_code_partner')} FROM order_sheet_rows
+    UNION ALL SELECT _source, _row, {Q.cell('partner_code')} FROM invoice_sheet_rows
+    UNION ALL SELECT _source, _row, {Q.cell('old_partner_code')} FROM invoice_sheet_rows
+    UNION ALL SELECT _source, _row, {Q.cell('partner_code')} FROM journal_sheet_rows
+    UNION ALL SELECT _source, _row, {Q.cell('old_partner_code')} FROM journal_sheet_rows
+    UNION ALL SELECT _source, _row, {Q.cell('partner_code')} FROM bill_sheet_rows),
+codes AS (SELECT upper(c) AS code, count(DISTINCT (_source, _row)) AS row_count FROM named WHERE c IS NOT NULL GROUP BY 1),
+old AS (SELECT upper(old_code_partner) AS code, min(id) AS id FROM partner_master GROUP BY 1),
+cur AS (SELECT upper(partner_code) AS code, min(id) AS id FROM partner_master GROUP BY 1)
+SELECT c.code, CASE WHEN old.id IS NOT NULL THEN 'old_code' WHEN cur.id IS NOT NULL THEN 'code' ELSE 'missing' END AS found_by,
+       coalesce(old.id, cur.id) AS partner_id, row_count
+FROM codes c LEFT JOIN old ON old.code = c.code LEFT JOIN cur ON cur.code = c.code
+"""

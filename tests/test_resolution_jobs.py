@@ -7,6 +7,10 @@ CASES = [
     (R.resolve_partner_sales, R.PARTNER_SALES_TIERS_SQL),
     (R.resolve_product_sales, R.PRODUCT_SALES_TIERS_SQL),
     (R.resolve_journals, R.JOURNAL_TIERS_SQL),
+    (R.resolve_partner_purchase, R.PARTNER_PURCHASE_TIERS_SQL),
+    (R.resolve_product_purchase, R.PRODUCT_PURCHASE_TIERS_SQL),
+    (R.resolve_product_opening, R.PRODUCT_OPENING_TIERS_SQL),
+    (R.verify_partner_codes, R.PARTNER_CODES_FOUND_SQL),
     (R.resolve_partner_invoice, R.PARTNER_INVOICE_TIERS_SQL),
     (R.resolve_partner_journal, R.PARTNER_JOURNAL_TIERS_SQL),
     (R.resolve_product_stock, R.PRODUCT_STOCK_TIERS_SQL),
