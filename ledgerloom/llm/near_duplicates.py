@@ -4,8 +4,8 @@ A text is the sequence of its five-word runs, the n-th copy of a run labelled n.
 Each of several random orders of all runs picks a text's smallest runs; these, in
 the order in which the text has them, make one key. Texts that are a few edits
 apart share keys; texts with the same runs in another order do not. Each text with
-a key is compared with two texts of that key, its centre and its first, so the number of
-comparisons grows with the number of texts and not with the square of a group.
+a key is first compared with two texts of that key, its centre and its first, which joins
+most groups. Texts that share a key and are still in different groups are then all compared.
 
 A comparison aligns both sequences within the band of offsets that the required
 similarity leaves open. Similarity is matched runs over all runs of both texts.
@@ -34,6 +34,8 @@ SIMILARITY = 0.8
 #: 1 - (1 - s**PICKS)**ORDERS, which is 0.9999 at 0.8.
 ORDERS = 32
 PICKS = 6
+#: Texts of a key that are compared with each other at a time.
+BLOCK = 512
 
 SEEDS = words.mix(np.arange(1, ORDERS + 1, dtype=np.uint64) * np.uint64(words.BASE)) | np.uint64(1)
 
@@ -124,34 +126,91 @@ def text_class(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
-def candidates(texts: DataFrame) -> DataFrame:
+def shared_keys(texts: DataFrame) -> DataFrame:
+    """(class, n_runs, doc_id, ties, key): a row for each key that a text shares with others."""
+    keyed = texts.select("class", "n_runs", "doc_id", F.explode("keys").alias("key"))
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    shared = cut_lineage(keyed.join(sizes, "key").groupBy("class", "n_runs", "doc_id")
+                         .agg(F.sum("size").alias("ties"), F.collect_list("key").alias("keys")))
+    return shared.withColumn("key", F.explode("keys")).drop("keys")
+
+
+def candidates(shared: DataFrame) -> DataFrame:
     """Pairs (a, b) of classes, a < b, that share a key: each with the centre and the first class of the key.
 
     The centre is the text that shares its keys with most others. In a family of edited copies
     that is the original, to which copies are linked that are too far from each other.
     """
-    keyed = texts.select("class", "n_runs", "doc_id", F.explode("keys").alias("key"))
-    sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    shared = cut_lineage(keyed.join(sizes, "key").groupBy("class", "n_runs", "doc_id")
-                         .agg(F.sum("size").alias("ties"), F.collect_list("key").alias("keys")))
-    shared = shared.withColumn("key", F.explode("keys")).drop("keys")
-    member = F.struct("class", "n_runs", "doc_id")
+    member = F.struct("class", "n_runs")
     ends = shared.groupBy("key").agg(F.max_by(member, F.struct("ties", "class")).alias("centre"), F.min(member).alias("first"))
     pairs = shared.join(ends, "key").select(member.alias("one"), F.explode(F.array("centre", "first")).alias("other"))
     return (pairs.where("one.class != other.class")
             .where(F.least("one.n_runs", "other.n_runs") >= F.lit(SIMILARITY) * F.greatest("one.n_runs", "other.n_runs"))
-            .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
-            .select(F.col("a.class").alias("a"), F.col("b.class").alias("b"),
-                    F.col("a.doc_id").alias("a_doc"), F.col("b.doc_id").alias("b_doc")).distinct())
+            .select(F.least("one.class", "other.class").alias("a"), F.greatest("one.class", "other.class").alias("b")).distinct())
+
 
+def class_texts(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """(class, text) of every class in ``shared``, once."""
+    wanted = shared.select("class", F.col("doc_id").alias("wanted_doc")).distinct().withColumnRenamed("class", "wanted")
+    texts = docs.select("doc_id", "text", text_class(F.col("text")).alias("class"))
+    return cut_lineage(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_doc")) & (F.col("class") == F.col("wanted")), "left_semi")
+                       .select("class", "text").dropDuplicates(["class"]))
 
-def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+
+def linked(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose texts are near duplicates."""
-    texts = docs.select("doc_id", "text")
     for side in ("a", "b"):
-        found = texts.select(F.col("doc_id").alias(f"{side}_doc"), F.col("text").alias(f"{side}_text"))
-        pairs = pairs.join(found, f"{side}_doc").where(text_class(F.col(f"{side}_text")) == F.col(side))
-    return pairs.select("a", "b", "a_text", "b_text").mapInArrow(_compared, "a binary, b binary").distinct()
+        pairs = pairs.join(texts.select(F.col("class").alias(side), F.col("text").alias(f"{side}_text")), side)
+    return pairs.select("a", "b", "a_text", "b_text").mapInArrow(_compared, "a binary, b binary")
+
+
+def _open_links(block: pa.Table) -> pa.Table:
+    """Links between texts of one pair of blocks that join two groups."""
+    classes, sides = block["class"].to_pylist(), block["side"].to_numpy()
+    made = [sequence(t.as_buffer()) for t in block["text"].cast(pa.large_binary())]
+    sizes = np.array([len(runs) for runs in made])
+    near = shared_runs(made) >= (sizes[:, None] + sizes) * SIMILARITY / (1 + SIMILARITY) - 1e-9
+    if sides.min() != sides.max():  # pairs within a block have a row of their own
+        near &= sides[:, None] != sides
+    group = np.unique(np.array(block["root"].to_pylist(), object), return_inverse=True)[1]
+    links = []
+    for a, b in np.argwhere(np.triu(near, 1)).tolist():
+        if group[a] != group[b] and similarity(made[a], made[b]) > 0:
+            group[group == group[b]] = group[a]
+            links.append(sorted((classes[a], classes[b])))
+    return pa.table({side: pa.array([link[k] for link in links], pa.binary()) for k, side in enumerate("ab")})
+
+
+def shared_runs(made: list[np.ndarray]) -> np.ndarray:
+    """How many runs each two sequences share."""
+    owners = np.repeat(np.arange(len(made)), [len(runs) for runs in made])
+    _, column, copies = np.unique(np.concatenate(made), return_inverse=True, return_counts=True)
+    column, owners = (np.cumsum(copies > 1) - 1)[column[copies[column] > 1]], owners[copies[column] > 1]
+    order = np.argsort(column, kind="stable")
+    column, owners = column[order], owners[order]
+    total = np.zeros((len(made), len(made)), np.float32)
+    for start in range(0, int((copies > 1).sum()), 2**14):
+        at = slice(*np.searchsorted(column, [start, start + 2**14]))
+        has = np.zeros((len(made), 2**14), np.float32)
+        has[owners[at], column[at] - start] = 1
+        total += has @ has.T
+    return total
+
+
+def open_links(texts: DataFrame, shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links between texts that share a key and are in different groups of ``roots``.
+
+    The texts of a key are dealt into blocks, and each two blocks are compared by themselves,
+    so that a large key is the work of many tasks. Keys within one group have no open pair.
+    """
+    placed = (shared.select("class", "key").join(roots.withColumnRenamed("node", "class"), "class", "left")
+              .withColumn("root", F.coalesce("root", "class")))
+    keys = (placed.groupBy("key").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
+            .where("size > 2 AND low != high").select("key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
+    dealt = (placed.join(keys, "key").withColumn("side", F.pmod(F.hash("class"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("class", "root", "key", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")))
+    return dealt.join(texts, "class").groupBy("key", "low", "high").applyInArrow(_open_links, "a binary, b binary")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -176,12 +235,28 @@ def components(links: DataFrame) -> DataFrame:
         before = after
 
 
+def joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after ``links`` between their groups."""
+    for side in ("a", "b"):
+        links = (links.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root")), side, "left")
+                 .withColumn(side, F.coalesce(f"{side}_root", side)).drop(f"{side}_root"))
+    links = cut_lineage(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    if links.isEmpty():
+        return roots
+    tops = components(links)
+    moved = roots.join(tops.select(F.col("node").alias("root"), F.col("root").alias("top")), "root", "left")
+    return (moved.select("node", F.coalesce("top", "root").alias("root"))
+            .unionByName(tops.join(roots, "node", "left_anti")))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, group_id, class): one row for each row of ``docs`` (doc_id, text)."""
     rows = cut_lineage(docs.select("doc_id", "text", text_class(F.col("text")).alias("class"))
                        .mapInArrow(_sketches, "doc_id long, class binary, n_runs long, keys array<long>"))
-    texts = rows.where("n_runs > 0").dropDuplicates(["class"])
-    roots = components(linked(docs, candidates(texts)))
+    shared = shared_keys(rows.where("n_runs > 0").dropDuplicates(["class"]))
+    texts = class_texts(docs, shared)
+    roots = components(linked(texts, candidates(shared)))
+    roots = joined(roots, open_links(texts, shared, roots))
     placed = (rows.select("doc_id", F.when(F.col("n_runs") > 0, F.col("class")).alias("class"))
               .join(roots.withColumnRenamed("node", "class"), "class", "left")
               .withColumn("root", F.coalesce("root", "class")))

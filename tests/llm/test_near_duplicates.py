@@ -55,6 +55,24 @@ def test_copies_linked_only_through_their_original(spark, documents):
     assert groups(found) == {frozenset(range(61))}
 
 
+def test_edited_copies_without_their_original(spark, documents, monkeypatch):
+    import random
+
+    original, draw = invented(8, 200), random.Random(3)
+    rows = [(k, edited(original, *draw.sample(range(200), draw.randint(2, 10)))) for k in range(150)]
+    runs = [nd.sequence(text.encode()) for _, text in rows]
+    group = list(range(150))
+    for a in range(150):
+        for b in range(a):
+            if group[a] != group[b] and nd.similarity(runs[a], runs[b]):
+                group = [group[b] if g == group[a] else g for g in group]
+    expected = {frozenset(k for k in range(150) if group[k] == g) for g in group}
+    assert len(expected) > 20
+    for block in (nd.BLOCK, 20):
+        monkeypatch.setattr(nd, "BLOCK", block)
+        assert groups(nd.near_duplicate_groups(documents(rows)).collect()) == expected
+
+
 def test_similarity_depends_on_order():
     runs = np.arange(1, 101, dtype=np.uint64)
     assert nd.similarity(runs, runs) == 1
