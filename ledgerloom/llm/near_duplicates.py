@@ -250,7 +250,10 @@ def joined(roots: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """(doc_id, group_id, class): one row for each row of ``docs`` (doc_id, text)."""
+    """(doc_id, group_id, class, root): one row for each row of ``docs`` (doc_id, text).
+
+    Groups differ in ``root``; ``group_id`` may be null or shared where doc_ids are.
+    """
     rows = cut_lineage(docs.select("doc_id", "text", text_class(F.col("text")).alias("class"))
                        .mapInArrow(_sketches, "doc_id long, class binary, n_runs long, keys array<long>"))
     shared = shared_keys(rows.where("n_runs > 0").dropDuplicates(["class"]))
@@ -262,13 +265,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
               .withColumn("root", F.coalesce("root", "class")))
     lowest = placed.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("group_id"))
     return (placed.join(lowest, "root", "left")
-            .select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"), "class"))
+            .select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"), "class", "root"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group: that with the smallest doc_id."""
     groups = near_duplicate_groups(docs)
-    kept = (groups.where("class IS NOT NULL").groupBy("group_id").agg(F.min(F.struct("doc_id", "class")).alias("kept"))
+    kept = (groups.where("class IS NOT NULL").groupBy("root").agg(F.min(F.struct("doc_id", "class")).alias("kept"))
             .select(F.col("kept.doc_id").alias("kept_doc"), F.col("kept.class").alias("kept_class")))
     own = text_class(docs["text"])
     worded = docs["text"].rlike(r"[^\x20\x09-\x0D]")

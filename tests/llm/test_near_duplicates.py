@@ -89,6 +89,13 @@ def test_one_document_of_each_group_stays(spark, documents):
     assert nd.near_duplicate_groups(docs).count() == docs.count()
 
 
+def test_different_texts_with_one_id_or_none_stay(documents):
+    texts = [invented(k, 80) for k in range(20, 26)]
+    docs = documents([(None, texts[0]), (None, texts[1]), (None, edited(texts[1], 79)), (None, texts[2]), (7, texts[3]), (7, texts[4]), (8, texts[5])])
+    kept = [row.text for row in nd.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 6 and {*texts} - {*kept} <= {texts[1]}
+
+
 def test_empty_table(documents):
     assert nd.near_duplicate_groups(documents([])).count() == 0
     assert nd.drop_near_duplicates(documents([])).count() == 0
