@@ -19,6 +19,7 @@ handled as several documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,11 @@ from ledgerloom.session import cut_lineage
 RUN_WORDS = 5
 SIMILARITY = 0.8
 #: Random orders, and smallest runs taken from each: texts of similarity s share a key with probability
-#: 1 - (1 - s**PICKS)**ORDERS, which is 0.9999 at 0.8.
+#: 1 - (1 - s**PICKS)**ORDERS, which is 0.9999 at 0.8. With few runs to pick from it is lower.
 ORDERS = 32
 PICKS = 6
+#: Texts of up to so many runs also have keys by which all their near duplicates of such a length are found.
+SHORT = 14
 #: Texts of a key that are compared with each other at a time.
 BLOCK = 512
 
@@ -46,10 +49,10 @@ def sequence(text: bytes) -> np.ndarray:
 
 
 def sketch(runs: np.ndarray) -> np.ndarray:
-    """A key for each random order: its smallest runs, as the text orders them."""
-    picks = min(PICKS, len(runs))
-    if not picks:
-        return runs
+    """A key for each random order: its smallest runs, as the text orders them. Short texts have more."""
+    if len(runs) < PICKS:
+        return short_keys(runs)
+    picks = PICKS
     keys = np.empty(ORDERS, np.uint64)
     block = max(1, 2**20 // len(runs))
     for k in range(0, ORDERS, block):
@@ -61,7 +64,13 @@ def sketch(runs: np.ndarray) -> np.ndarray:
         for p in range(picks):
             total = words.mix(total * np.uint64(words.BASE) + chosen[:, p])
         keys[k : k + block] = total
-    return keys
+    return np.concatenate([keys, short_keys(runs)]) if len(runs) <= SHORT else keys
+
+
+def short_keys(runs: np.ndarray) -> np.ndarray:
+    """A key for each choice of runs that a near duplicate may lack: what is left of the text."""
+    most = int(len(runs) * (1 - SIMILARITY) + 1e-9)
+    return np.concatenate([words.runs(np.delete(runs, gone), len(runs)) for n in range(most + 1) for gone in combinations(range(len(runs)), n)])
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:

@@ -73,6 +73,15 @@ def test_edited_copies_without_their_original(spark, documents, monkeypatch):
         assert groups(nd.near_duplicate_groups(documents(rows)).collect()) == expected
 
 
+def test_short_texts(spark, documents):
+    rows = []
+    for k in range(40):
+        text = invented(500 + k, 8 + k % 8)
+        rows += [(2 * k, text), (2 * k + 1, f"{text} more")]
+    found = nd.near_duplicate_groups(documents(rows)).collect()
+    assert groups(found) == {frozenset([2 * k, 2 * k + 1]) for k in range(40)}
+
+
 def test_similarity_depends_on_order():
     runs = np.arange(1, 101, dtype=np.uint64)
     assert nd.similarity(runs, runs) == 1
