@@ -1,11 +1,10 @@
 """Finds benchmark items inside training documents, copied or edited.
 
-Five-word runs of the items are seeds. Seeds that are far more frequent in the
-documents than the other seeds of their item are everyday phrases and are left
-out; an item that leaked into many documents keeps all of its own. Around each
-seed that a document contains, Smith-Waterman alignment compares the passage with
-the item, word by word. A document leaks an item when the best passage matches at
-least four fifths of the item's words.
+Five-word runs of the items are seeds. Around each seed that a document contains,
+Smith-Waterman alignment compares the passage with the item, word by word. A document
+leaks an item when the best passage matches at least four fifths of the item's words.
+Everyday phrases are seeds like others; passages that lack too many of the item's
+words are not aligned.
 
 Words are letters and digits in lower case, so punctuation does not hide a copy.
 The items are taken in blocks of a bounded number of words, each sent to all tasks
@@ -21,14 +20,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom.llm import words
 
 SEED_WORDS = 5
 SIMILARITY = 0.8
-#: A seed is an everyday phrase when it is in so many times more documents than the median seed of its item.
-COMMON = 8
 #: Words of benchmark items in a block, about 40 bytes each in every task.
 BLOCK_WORDS = 1_000_000
 
@@ -58,9 +54,6 @@ class Items:
                    np.concatenate([np.arange(len(r)) for r in runs])[order],
                    sorted({min(SEED_WORDS, len(text)) for _, text in rows}))
 
-    def without(self, common: np.ndarray) -> Items:
-        return Items(self.ids, self.texts, self.seeds[~common], self.owners[~common], self.places[~common], self.lengths)
-
     def marks(self) -> np.ndarray:
         """Whether some seed starts with these 22 bits."""
         marks = np.zeros(2**22, bool)
@@ -112,12 +105,15 @@ def leaks(text: str | None, items: Items, marks: np.ndarray) -> list[tuple[int,
     for item, begins in starts.items():
         own = items.texts[item]
         slack = len(own) // 4 + 1
-        best, covered = 0, -1
+        needed = SIMILARITY * len(own) - 1e-9
+        best, last = 0, -len(own) - 1
         for start in sorted(begins):
-            if start + len(own) > covered:
-                covered = start + len(own) + slack
-                best = max(best, aligned_words(own, found[max(0, start - slack) : covered]))
-        if best >= SIMILARITY * len(own) - 1e-9:
+            if start > last:  # one passage for all starts up to the last
+                last = start + slack
+                passage = found[max(0, start - slack) : last + len(own) + slack]
+                if np.isin(own, passage).sum() >= needed:
+                    best = max(best, aligned_words(own, passage))
+        if best >= needed:
             out.append((item, best / len(own)))
     return out
 
@@ -136,33 +132,11 @@ def _blocks(benchmark: DataFrame) -> Iterator[Items]:
         yield Items.of(rows)
 
 
-def _rare(docs: DataFrame, items: Items) -> Items:
-    """The items without the seeds that are everyday phrases in ``docs``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks, total = items.marks(), np.zeros(len(items.seeds), np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                total[np.unique(items.hits(normal_words(text.as_py()), marks)[1])] += 1
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["seed", "docs"])
-
-    counts = docs.select("text").mapInArrow(count, "seed long, docs long").groupBy("seed").agg(F.sum("docs").alias("docs")).toArrow()
-    spread = np.zeros(len(items.seeds), np.int64)
-    spread[counts["seed"].to_numpy()] = counts["docs"].to_numpy()
-    spread = spread[np.searchsorted(items.seeds, items.seeds)]
-    order = np.lexsort((spread, items.owners))
-    size = np.bincount(items.owners, minlength=len(items.ids))
-    median = spread[order][np.cumsum(size) - size + size // 2]
-    return items.without(spread > COMMON * np.maximum(1, median)[items.owners])
-
-
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, similarity): a row for each document of ``docs`` (doc_id, text) and item of
     ``benchmark`` (item_id, text) that it leaks. Repeated rows count each for itself."""
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, similarity double")
-    for block in _blocks(benchmark):
-        items = _rare(docs, block)
+    for items in _blocks(benchmark):
 
         def search(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             marks = items.marks()
@@ -179,8 +153,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that leak an item."""
-    for block in _blocks(benchmark):
-        items = _rare(docs, block)
+    for items in _blocks(benchmark):
 
         def clean(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             marks = items.marks()

@@ -24,6 +24,15 @@ def test_leaks_are_found_and_fragments_are_not(spark, documents):
     assert decontamination.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_an_edited_item_in_many_documents(spark, documents):
+    words = invented(102, 40).split()
+    edited = " ".join("new" if k in (4, 9, 14, 19, 24, 29) else w for k, w in enumerate(words))
+    docs = documents([(k, f"{invented(600 + k, 50)} {edited} {invented(700 + k, 50)}") for k in range(30)] + [(30, " ".join(words))])
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.benchmark_leaks(docs, benchmark).collect()} == set(range(31))
+    assert decontamination.drop_leaking(docs, benchmark).count() == 0
+
+
 def plain_counts(text):
     """The counts of a text, word by word."""
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
