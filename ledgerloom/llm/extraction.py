@@ -4,8 +4,9 @@ The standard library's parser hands over a page as events. They give lines, one
 block of text, with the number of tags in it; what lies in page furniture (menus, headers, footers,
 sidebars, notices, adverts, forms, comments, scripts) is left out. The text-to-tag ratio of the
 lines, smoothed with a Gaussian, has a threshold above which lines are content.
-The region that holds nearly all content is the article, and all its lines are its text,
-short ones too.
+An article that holds nearly all content is the text of the page, with all its lines,
+short ones too. Otherwise the text is all of the page but short links outside the region
+that holds everything else.
 
 Nulls, empty pages and pages of furniture alone have an empty text.
 """
@@ -34,29 +35,31 @@ FURNITURE_NAMES = frozenset(
     "search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
 #: The same outside an article; inside, they hold its title.
 HEADERS = frozenset(["header", "masthead"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Standard deviation of the smoothing, in lines.
 SMOOTHING = 1.0
-#: Share of the content that a region must hold to stand for the region around it.
+#: Share of the content that an article must hold to stand for the page.
 NEARLY_ALL = 0.85
 
 
 class Lines(HTMLParser):
-    """The lines of a page: text, tags, and the numbers of the regions around it from outside in."""
+    """The lines of a page: text, tags, the numbers of the regions around it from outside in, and whether it is all links."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, int, tuple[int, ...]]] = []
+        self.found: list[tuple[str, int, tuple[int, ...], bool]] = []
         self.articles: set[int] = set()
         self.open: list[tuple[str, bool, tuple[int, ...]]] = []  # tag, in furniture, regions
         self.text: list[str] = []
         self.tags = self.regions = 0
+        self.links = True
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.found.append((text, self.tags, self.open[-1][2] if self.open else ()))
+            self.found.append((text, self.tags, self.open[-1][2] if self.open else (), self.links))
             self.tags = 0
-        self.text = []
+        self.text, self.links = [], True
 
     def close_to(self, tag: str, within: frozenset[str] = frozenset()) -> None:
         """Closes the innermost open ``tag``, and all in it, unless one of ``within`` is in between."""
@@ -69,7 +72,9 @@ class Lines(HTMLParser):
 
     def furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         values = {name: value or "" for name, value in attrs}
-        names = {part.lower() for part in NAME_PARTS.findall(f"{values.get('class', '')} {values.get('id', '')}")} if values else set()
+        names, own = ({part.lower() for part in NAME_PARTS.findall(values.get(name, ""))} for name in ("class", "id"))
+        if tag not in HEADINGS and (tag != "section" or own <= FURNITURE_NAMES):  # theirs are often made from a title
+            names |= own
         headers = not any(open_tag in ARTICLES for open_tag, _, _ in self.open) and (tag in HEADERS or names & HEADERS)
         return bool(tag in FURNITURE or headers or tag not in ("html", "body", *ARTICLES) and (
             names & FURNITURE_NAMES or values.get("role", "").lower() in FURNITURE_ROLES or "hidden" in values
@@ -110,6 +115,9 @@ class Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
             self.text.append(data)
+            if self.links and any(map(str.isalnum, data)):
+                around = {tag for tag, _, _ in self.open}
+                self.links = "a" in around and not around & HEADINGS
 
 
 def content_lines(sizes: np.ndarray, tags: np.ndarray) -> np.ndarray:
@@ -129,19 +137,18 @@ def main_text(html: str) -> str:
     page.end_line()
     if not page.found:
         return ""
-    sizes = np.array([len(text) for text, _, _ in page.found])
-    content = sizes * content_lines(sizes, np.array([tags for _, tags, _ in page.found]))
-    paths, region, depth = [path for _, _, path in page.found], None, 0
-    while region not in page.articles:
-        held: dict[int, int] = {}
-        for path, size in zip(paths, content.tolist(), strict=True):
-            if len(path) > depth and (depth == 0 or path[depth - 1] == region):
-                held[path[depth]] = held.get(path[depth], 0) + size
-        best = max(held, key=held.get, default=None)
-        if best is None or held[best] < NEARLY_ALL * content.sum():
-            break
-        region, depth = best, depth + 1
-    return " ".join(text for text, _, path in page.found if region is None or region in path)
+    texts, tags, paths, links = zip(*page.found, strict=True)
+    sizes = np.array([len(text) for text in texts])
+    content = sizes * content_lines(sizes, np.array(tags))
+    held: dict[int, int] = {}
+    for path, size in zip(paths, content.tolist(), strict=True):
+        if article := next((region for region in path if region in page.articles), None):
+            held[article] = held.get(article, 0) + size
+    region = max(held, key=held.get, default=None)
+    if region is None or held[region] < NEARLY_ALL * content.sum():
+        needed = [path for path, size, link in zip(paths, content.tolist(), links, strict=True) if size or not link]
+        region = next((region for region in needed[0][::-1] if all(region in path for path in needed)), None)
+    return " ".join(text for text, path in zip(texts, paths, strict=True) if region is None or region in path)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -73,6 +73,15 @@ def test_main_text():
     assert extraction.main_text("plain text") == "plain text"
 
 
+def test_text_beside_the_longest_region_stays():
+    body = invented(31, 300)
+    assert extraction.main_text(f"<div><h1>Title</h1><p>Intro</p><div>{body}</div></div>") == f"Title Intro {body}"
+    assert extraction.main_text(f"<div><div><a>Home</a> | <a>News</a></div><div><h1><a>Title</a></h1><p>{body}</p></div></div>") == f"Title {body}"
+    page = f"""<article><p>{body}</p><h2 id="related-work">Related work</h2><p>Others.</p><section id="search-algorithms">Trees.</section>
+    <section id="comments">A reader wrote this.</section></article>"""
+    assert extraction.main_text(page) == f"{body} Related work Others. Trees."
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(k, None, text, "x") for k, text in enumerate([*ODD, "<", "<p", "</p></div>", "<nav>only a menu</nav>"])],
                                   "page_id long, url string, html string, text string")
