@@ -19,11 +19,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.session import cut_lineage
 
-#: Segments of a path that are told apart; a longer path has the rest as its last one.
-LEVELS = 6
-#: A segment stays if at least this many pages and this share of the pages at its place have it.
+#: A segment stays if at least this many pages at its place have it.
 LEAST_PAGES = 5
-LEAST_SHARE = 0.01
 #: Standard errors between the shares of branches that are not merged.
 APART = 2.0
 #: Labelled pages that the overall share counts for.
@@ -55,19 +52,24 @@ def rule_verdict(host: Column, path: Column, rules: tuple[tuple[str, str], ...])
 
 def path_templates(pages: DataFrame) -> DataFrame:
     """``pages`` (host, path and more) with their template."""
-    rows = cut_lineage(pages.withColumn("segments", F.split(F.regexp_replace("path", "^/", ""), "/", LEVELS)).withColumn("template", F.lit("")))
-    depth = rows.agg(F.max(F.size("segments"))).first()[0] or 0
-    for level in range(depth):
+    rows = cut_lineage(pages.withColumn("segments", F.split(F.regexp_replace("path", "^/", ""), "/")).withColumn("template", F.lit("")))
+    shared = (rows.select("host", F.posexplode("segments").alias("level", "segment")).groupBy("host", "level", "segment").agg(F.count("*").alias("pages"))
+              .where(F.col("pages") >= LEAST_PAGES).select("level").distinct())
+    done = 0
+
+    def wildcards(start: int, end: Column) -> Column:
+        return F.repeat(F.lit("/*"), F.greatest(F.least(F.size("segments"), end) - start, F.lit(0)))
+
+    for level in sorted(row.level for row in shared.collect()):  # at others, all segments are wildcards
         segment = F.get("segments", F.lit(level))
-        counts = rows.where(segment.isNotNull()).groupBy("host", "template", segment.alias("segment")).agg(F.count("*").alias("pages"))
-        totals = counts.groupBy("host", "template").agg(F.sum("pages").alias("all"))
-        common = (counts.join(totals, ["host", "template"])
-                  .where((F.col("pages") >= LEAST_PAGES) & (F.col("pages") >= LEAST_SHARE * F.col("all")))
-                  .select("host", "template", "segment", F.lit(True).alias("stays")))
-        step = F.when(segment.isNull(), "").when(F.col("stays"), F.concat(F.lit("/"), "segment")).otherwise("/*")
-        rows = cut_lineage(rows.withColumn("segment", segment).join(common, ["host", "template", "segment"], "left")
+        rows = rows.withColumn("template", F.concat("template", wildcards(done, F.lit(level)))).withColumn("segment", segment)
+        common = (rows.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.count("*").alias("pages"))
+                  .where(F.col("pages") >= LEAST_PAGES).select("host", "template", "segment", F.lit(True).alias("stays")))
+        step = F.when(F.col("segment").isNull(), "").when(F.col("stays"), F.concat(F.lit("/"), "segment")).otherwise("/*")
+        rows = cut_lineage(rows.join(common, ["host", "template", "segment"], "left")
                            .withColumn("template", F.concat("template", step)).drop("segment", "stays"))
-    return rows.drop("segments")
+        done = level + 1
+    return rows.withColumn("template", F.concat("template", wildcards(done, F.size("segments")))).drop("segments")
 
 
 def template_purity(pages: DataFrame) -> DataFrame:

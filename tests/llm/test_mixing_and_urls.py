@@ -39,6 +39,15 @@ def test_mix_equals_rounds_of_sharing(spark):
     assert mixing.mixing_plan(docs.limit(0)).count() == 0 and mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_small_sections_and_deep_paths_have_templates_of_their_own(spark):
+    rows = [(f"http://wide.org/s{k % 150}/{k}", int(k % 150 != 7)) for k in range(150 * 20)]
+    rows += [(f"http://deep.org/a/b/c/d/e/f/g/{'bad' if k % 4 == 0 else 'good'}/{k}", int(k % 4 != 0)) for k in range(160)]
+    pages = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "page_id long, url string, good int")
+    found = url_filter.judge_urls(pages, ()).collect()
+    assert {r.template for r in found if r.verdict == "block"} == {"/s7/*", "/a/b/c/d/e/f/g/bad/*"}
+    assert all((r.verdict == "allow") == rows[r.page_id][1] for r in found)
+
+
 def test_rules_and_templates(spark):
     odd = [None, "", "no scheme", "http://", "HTTP://WWW.Example.COM/en/1?x=/de/", "http://example.com", "http://a.b.net/es/", "x://net/fr/q#t", "http://notexample.com/en/"]
     rows = [(k, url, None) for k, url in enumerate(odd)]
