@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import words
+from ledgerloom.llm.workers import tidy
 from ledgerloom.session import cut_lineage
 
 RUN_WORDS = 5
@@ -107,6 +108,7 @@ def _longest_rise(values: np.ndarray) -> int:
     return len(ends)
 
 
+@tidy
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         made = [sequence(t.as_buffer()) if t.is_valid else np.zeros(0, np.uint64) for t in batch["text"].cast(pa.large_binary())]
@@ -117,6 +119,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "class", "n_runs", "keys"])
 
 
+@tidy
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known: dict[bytes, np.ndarray] = {}
     for batch in batches:

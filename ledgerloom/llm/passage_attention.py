@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import words
+from ledgerloom.llm.workers import tidy
 
 PASSAGE_WORDS = 64
 TRAINING_ROWS = 2_000
@@ -171,6 +172,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     chosen = (labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
 
+    @tidy
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["quality"], pa.array(map(_sample, _texts(batch["text"])), pa.binary())], ["doc_id", "quality", "passages"])
@@ -183,6 +185,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, score) for each row of ``docs``: the probability that its text is good."""
 
+    @tidy
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(map(model.score, _texts(batch["text"])), pa.float64())], ["doc_id", "score"])

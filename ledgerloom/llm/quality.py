@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import words
+from ledgerloom.llm.workers import tidy
 
 LEAST_WORDS = 20
 MOST_REPEATED = 30
@@ -135,6 +136,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier:
     chosen = (labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
 
+    @tidy
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kinds = [b"".join(np.concatenate(([len(kind)], kind)).astype(np.int32).tobytes() for kind in features(*_parts(t.as_buffer())))
@@ -172,6 +174,7 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """A verdict for each row of ``docs`` (doc_id, text), with the counts behind it."""
     model = train(docs, labels)
 
+    @tidy
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = _judged(batch["text"], model)
@@ -186,6 +189,7 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are kept."""
     model = train(docs, labels)
 
+    @tidy
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array([row[-1] for row in _judged(batch["text"], model)], pa.bool_()))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import simple8b
 from ledgerloom.llm.binary_files import new_folder, read_files, write_chunks
 from ledgerloom.llm.token_counts import byte_symbols
+from ledgerloom.llm.workers import tidy
 from ledgerloom.session import cut_lineage
 
 MARK = b"ids-s8b1"
@@ -107,6 +108,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     """Writes the ids of ``docs`` (doc_id, text), each with ``end_id`` behind it. ``tokenizer`` is the
     path of a file that every executor has."""
 
+    @tidy
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = Encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         doc_ids, texts, size = [], [], 0
@@ -129,6 +131,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """(path, before, doc_id, ids): the ids of each document as unsigned 32-bit numbers, and how many its file has before it."""
 
+    @tidy
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"].cast(pa.large_binary()), strict=True):
