@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.functions.cells import address, cell
+from ledgerloom.operators.groups import connected_groups
 from ledgerloom.session import cut_lineage
 
 BLOCK_ROWS = 1 << 16
@@ -210,11 +211,12 @@ def sheet_runs(df: DataFrame, name: Column) -> DataFrame:
 
 _UNIQ_SCHEMA = T.StructType([T.StructField("_source", T.StringType()),
                              T.StructField("first_row", T.LongType()),
+                             T.StructField("name", T.StringType()),
                              T.StructField("unique_name", T.StringType())])
 
 
-def _uniquify_family(pdf):
-    """Sequential naming inside one family of names that can collide."""
+def _uniquify_group(pdf):
+    """Sequential naming inside one group of names that clash."""
     import pandas as pd
 
     pdf = pdf.sort_values(["_source", "first_row"])
@@ -228,43 +230,58 @@ def _uniquify_family(pdf):
                 k += 1
             new = f"{name}-{k}"
         used.add(new)
-        out.append((src, int(first), new))
-    return pd.DataFrame(out, columns=["_source", "first_row", "unique_name"])
+        out.append((src, int(first), name, new))
+    return pd.DataFrame(out, columns=["_source", "first_row", "name", "unique_name"])
+
+
+def clashing_names(names: DataFrame) -> DataFrame:
+    """(name, group): names whose unique forms depend on each other, from ``names`` (name, runs).
+
+    A name with several runs takes the free ones among ``name-1``, ``name-2``... so it only
+    clashes with names ``name-k`` that exist and have fewer free numbers below ``k`` than it needs
+    suffixes. A name that may be taken away needs one more itself, which may reach further names.
+    """
+    suffix = r"^(.*)-([1-9][0-9]*)$"
+    numbered = (names.where(F.col("name").rlike(suffix))
+                .select(F.regexp_extract("name", suffix, 1).alias("base"), "name", F.regexp_extract("name", suffix, 2).try_cast("long").alias("k"))
+                .where("k IS NOT NULL").withColumn("_blk", F.floor(F.col("k") / BLOCK_ROWS)))
+    bases = names.select(F.col("name").alias("base"), F.col("runs").alias("base_runs"))
+    numbered = cut_lineage(positions(numbered.join(bases, "base"), ["base"], ["k"], ["_blk"], out="_nth"))
+    taken, before = numbered.limit(0).select("name"), 0
+    while True:
+        needed = F.col("base_runs") - 1 + F.col("_taken").isNotNull().cast("int")
+        reached = (numbered.join(taken.select(F.col("name").alias("base"), F.lit(True).alias("_taken")), "base", "left")
+                   .where(F.col("k") - F.col("_nth") < needed).select("base", "name"))
+        reached = cut_lineage(reached)
+        after = reached.count()
+        if after == before:
+            break
+        taken, before = reached.select("name"), after
+    if not before:
+        return reached.select("name", F.col("base").alias("group"))
+    groups = connected_groups(reached.select(F.col("base").alias("a"), F.col("name").alias("b")))
+    return groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct()).withColumnsRenamed({"node": "name", "root": "group"})
 
 
 def uniquify_names(runs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Gives colliding names the lowest free suffix ``-k`` (k >= 1), taking runs in
     ``(_source, first_row)`` order against the set of names used so far.
 
-    A suffixed name ``n-k`` can only clash with a run whose own name is
-    ``n-k``.  Families of names sharing a root (the name without trailing
-    ``-<digits>`` parts) in which such a name occurs are replayed in order in
-    one pandas group; every other name simply gets ``-1``, ``-2``... on its
+    Names that really clash (see :func:`clashing_names`) are replayed in order, one
+    group of them at a time.  Every other name simply gets ``-1``, ``-2``... on its
     second, third... run, numbered with :func:`positions`.  The runs (one row
-    per run) are checkpointed first, since every branch reads them; when no
-    family can collide, the replay stage is left out.
+    per run) are checkpointed first, since every branch reads them.
     """
-    runs = cut_lineage(runs.withColumn("_root", F.regexp_replace("name", r"(-[0-9]+)+$", "")))
-    names = runs.select("name").distinct()
-    prefixed = (names.where(F.col("name").rlike(r"-[0-9]+$"))
-                .withColumn("_prefix", F.regexp_extract("name", r"^(.*)-[0-9]+$", 1)))
-    clash_roots = (prefixed.join(names.withColumnRenamed("name", "_prefix"), "_prefix", "left_semi")
-                   .select(F.regexp_replace("name", r"(-[0-9]+)+$", "").alias("_root")).distinct())
-    simple = runs.join(clash_roots, "_root", "left_anti")
-    complex_ = runs.join(clash_roots, "_root", "left_semi")
-    simple = with_blocks(simple, order="first_row", block_rows=block_rows)
+    runs = cut_lineage(runs)
+    clashing = clashing_names(runs.groupBy("name").agg(F.count(F.lit(1)).alias("runs")))
+    simple = with_blocks(runs.join(clashing, "name", "left_anti"), order="first_row", block_rows=block_rows)
     simple = positions(simple, ["name"], ["_source", "first_row"], ["_source", "_blk"], out="_occ")
     simple = simple.select("_source", "first_row", "name", F.when(
         F.col("_occ") == 1, F.col("name")).otherwise(
         F.concat(F.col("name"), F.lit("-"), (F.col("_occ") - 1).cast("string"))).alias("unique_name"))
-    simple = simple.select("_source", "first_row", "name", "unique_name")
-    if clash_roots.isEmpty():
-        return simple
-    replayed = (complex_.select("_root", "_source", "first_row", "name")
-                .groupBy("_root").applyInPandas(_uniquify_family, _UNIQ_SCHEMA))
-    replayed = replayed.join(complex_.select("_source", "first_row", "name"),
-                             ["_source", "first_row"])
-    return simple.unionByName(replayed.select("_source", "first_row", "name", "unique_name"))
+    replayed = (runs.join(clashing, "name").select("group", "_source", "first_row", "name")
+                .groupBy("group").applyInPandas(_uniquify_group, _UNIQ_SCHEMA))
+    return simple.unionByName(replayed)
 
 
 def take_ordered(df: DataFrame, order: list[Column], n: int, rank: str = "rank") -> DataFrame:

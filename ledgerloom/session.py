@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,3 +59,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     (and lost executors) restart from it instead of recomputing the plan."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class Rounds:
+    """What each round of a loop hands on to the next, as a table in the shared checkpoint folder.
+
+    A written table has the size it has. A checkpoint keeps the estimate of the plan behind it,
+    which joins multiply, so that after a few dozen rounds planning alone takes minutes. Each
+    table is removed once the next one is complete; the last one stays for whoever reads the result.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.base = f"{checkpoint_dir(spark).rstrip('/')}/rounds-{uuid.uuid4().hex}"
+        self.written = 0
+
+    def hand_on(self, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{self.base}/{self.written + 1}")
+        if self.written:
+            last = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.base}/{self.written}")
+            last.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(last, True)
+        self.written += 1
+        return self.spark.read.schema(df.schema).parquet(f"{self.base}/{self.written}")
