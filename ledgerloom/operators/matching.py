@@ -8,7 +8,7 @@ only see keys that the equality tiers left unresolved.
 Substring tests (``master contains cell``) would be a nested loop if written
 naively.  :func:`contains_pairs` blocks them instead: every master value is
 cut into its 3-grams, each cell picks its rarest 3-gram, and only master rows
-holding that 3-gram are tested.  A cell can only be inside a master value that
+holding that 3-gram are tested, in parts where they are many.  A cell can only be inside a master value that
 contains all of its 3-grams, so no match is lost.  Cells of one or two
 characters are matched exactly against the 1- and 2-grams of master values.
 """
@@ -17,10 +17,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.session import cut_lineage
+
+#: Master values that one task tests for a 3-gram; more are split up by id.
+GRAM_ROWS = 10_000
+#: The most frequent 3-grams, which every task knows.
+COMMON_GRAMS = 1_000
 
 
 @dataclass(frozen=True)
@@ -46,28 +51,57 @@ def _grams(c: str, n: int) -> Column:
         f"transform(sequence(1, greatest(length({c}) - {n} + 1, 1)), i -> substring({c}, i, {n}))"))
 
 
+def _found_parts(needles: DataFrame, hay: DataFrame, t: list[str]) -> DataFrame:
+    """``(*t, v, id)`` for needles of three or more characters."""
+    postings = hay.select(*t, "id", F.explode(_grams("h", 3)).alias("g")).distinct()
+    freq = postings.groupBy(*t, "g").agg(F.count(F.lit(1)).alias("n"))
+    # All other 3-grams are in less than a thousandth of the postings.
+    common = F.broadcast(freq.where(F.col("n") > GRAM_ROWS).orderBy(F.col("n").desc(), *t, "g").limit(COMMON_GRAMS)
+                         .select(*t, "g", F.ceil(F.col("n") / F.lit(GRAM_ROWS)).cast("int").alias("_parts")))
+    picked = (needles.where(F.length("v") >= 3).select(*t, "v", F.explode(_grams("v", 3)).alias("g"))
+              .join(freq, [*t, "g"], "left").fillna(0, ["n"])
+              .groupBy(*t, "v").agg(F.min(F.struct("n", "g")).getField("g").alias("g")))
+    parts = F.coalesce("_parts", F.lit(1))
+    picked = picked.join(common, [*t, "g"], "left").select(
+        *t, "v", "g", F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part"))
+    postings = postings.join(common, [*t, "g"], "left").select(*t, "id", "g", F.pmod(F.xxhash64("id"), parts).cast("int").alias("_part"))
+    near = picked.join(postings, [*t, "g", "_part"]).select(*t, "v", "id")
+    return near.join(hay, [*t, "id"]).where(F.instr(F.col("h"), F.col("v")) > 0).select(*t, "v", "id").distinct()
+
+
+def _short_parts(hay: DataFrame, t: list[str]) -> DataFrame:
+    """``(*t, v, id)`` for every part of one or two characters."""
+    return hay.select(*t, "id", F.explode(F.array_distinct(F.concat(_grams("h", 1), _grams("h", 2)))).alias("v"))
+
+
 def contains_pairs(needles: DataFrame, hay: DataFrame, tags: tuple[str, ...] = ()) -> DataFrame:
     """All ``(*tags, v, id)`` where ``hay.h`` contains ``needles.v`` as literal text.
 
     ``needles`` has a string column ``v``; ``hay`` has ``id`` and ``h``.  Rows
     only meet rows with equal ``tags`` columns (e.g. a tier number), so several
-    independent substring lookups share one pass.
+    independent substring lookups share one pass.  Where only the lowest id and
+    the number of matches count, :func:`contains_lowest` gives no pairs.
     """
     t = list(tags)
     needles = needles.select(*t, "v").where(F.length("v") > 0).distinct()
     hay = hay.select(*t, "id", "h").where(F.col("h").isNotNull())
-    postings = hay.select(*t, "id", "h", F.explode(_grams("h", 3)).alias("g"))
-    freq = postings.groupBy(*t, "g").agg(F.count(F.lit(1)).alias("n"))
-    long_ = needles.where(F.length("v") >= 3)
-    picked = (long_.select(*t, "v", F.explode(_grams("v", 3)).alias("g"))
-              .join(freq, [*t, "g"], "left").fillna(0, ["n"])
-              .groupBy(*t, "v").agg(F.min(F.struct("n", "g")).getField("g").alias("g")))
-    long_pairs = (picked.join(postings, [*t, "g"])
-                  .where(F.instr(F.col("h"), F.col("v")) > 0).select(*t, "v", "id"))
-    short_grams = hay.select(*t, "id", F.explode(F.array_distinct(F.concat(
-        _grams("h", 1), _grams("h", 2)))).alias("v"))
-    short_pairs = needles.where(F.length("v") < 3).join(short_grams, [*t, "v"]).select(*t, "v", "id")
-    return long_pairs.unionByName(short_pairs).distinct()
+    short = needles.where(F.length("v") < 3).join(_short_parts(hay, t), [*t, "v"]).select(*t, "v", "id")
+    return _found_parts(needles, hay, t).unionByName(short.distinct())
+
+
+def contains_lowest(needles: DataFrame, hay: DataFrame, tags: tuple[str, ...] = ()) -> DataFrame:
+    """``(*tags, v, low, n)``: the lowest id in ``hay`` whose ``h`` contains ``v``, and how many do; no row where none does.
+
+    Columns as for :func:`contains_pairs`.  Parts of one or two characters, which most
+    values may hold, are reduced to their lowest id and count before they meet a needle.
+    """
+    t = list(tags)
+    needles = needles.select(*t, "v").where(F.length("v") > 0).distinct()
+    hay = hay.select(*t, "id", "h").where(F.col("h").isNotNull())
+    lowest = [F.min("id").alias("low"), F.countDistinct("id").alias("n")]
+    long_ = _found_parts(needles, hay, t).groupBy(*t, "v").agg(*lowest)
+    short = needles.where(F.length("v") < 3).join(_short_parts(hay, t).groupBy(*t, "v").agg(*lowest), [*t, "v"])
+    return long_.unionByName(short.select(long_.columns))
 
 
 def _master_keys(master: DataFrame, tiers: list[tuple[int, Tier]], id_col: str) -> DataFrame:
@@ -82,6 +116,16 @@ def _master_keys(master: DataFrame, tiers: list[tuple[int, Tier]], id_col: str)
     return out.select("_k._t", "id", "_k.h").where(F.col("h").isNotNull())
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """One of several lookups over the same rows: see :func:`resolve_all`."""
+
+    master: DataFrame
+    tiers: list[Tier]
+    prefix: str
+    id_col: str = "id"
+
+
 def resolve(df: DataFrame, master: DataFrame, tiers: list[Tier], prefix: str,
             id_col: str = "id") -> DataFrame:
     """Adds ``<prefix>_id``, ``<prefix>_tier`` and ``<prefix>_candidates``.
@@ -90,19 +134,41 @@ def resolve(df: DataFrame, master: DataFrame, tiers: list[Tier], prefix: str,
     inside it, and ``candidates`` counts that tier's matches.  Null keys never
     match; unmatched rows get a null id, tier ``none`` and 0 candidates.  The
     row count of ``df`` is kept.
+    """
+    return resolve_all(df, [Lookup(master, tiers, prefix, id_col)])
 
-    Work is done on distinct keys, persisted because every tier reads them
-    (so the input is not recomputed per tier; a lost block is recomputed
-    from its lineage).  All equality tiers run as one join on
-    ``(tier, key)``; all substring tiers run as one gram-blocked join, and only
-    for keys that no equality tier ranked before them resolved.  The winning tier per key is one
-    aggregation, joined back to the rows.
+
+def resolve_all(df: DataFrame, lookups: list[Lookup]) -> DataFrame:
+    """:func:`resolve` for several lookups, none of which needs the result of another.
+
+    One pass over ``df`` gathers the distinct keys of all lookups and checkpoints
+    them; a second one attaches what was found.  So the input is read twice
+    however many lookups there are, and nothing stays in the executors' memory.
     """
-    kcols = [f"_k{i}" for i in range(len(tiers))]
-    d = df.withColumns({k: t.cell for k, t in zip(kcols, tiers)}).withColumn(
-        "_key", F.struct(*kcols))
-    keys = d.select("_key").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    exploded = keys.select("_key", F.posexplode(F.array(*[F.col("_key")[k] for k in kcols]))
+    keys = [f"_key{n}" for n in range(len(lookups))]
+    d = df.withColumns({k: F.struct(*[t.cell.alias(f"_k{i}") for i, t in enumerate(lookup.tiers)])
+                        for k, lookup in zip(keys, lookups)})
+    asked = F.array(*[F.struct(F.lit(n).alias("_n"), *[
+        (F.col(k) if k == own else F.when(F.lit(False), F.col(k))).alias(k) for k in keys]) for n, own in enumerate(keys)])
+    distinct = cut_lineage(d.select(F.explode(asked).alias("_a")).select("_a.*").distinct())
+    for n, (key, lookup) in enumerate(zip(keys, lookups)):
+        best = _best_matches(distinct.where(F.col("_n") == n).select(F.col(key).alias("_key")), lookup)
+        d = d.join(best, d[key].eqNullSafe(best["_key"]), "left")
+        d = d.withColumns({f"{lookup.prefix}_id": F.col("_id"),
+                           f"{lookup.prefix}_tier": F.coalesce(F.col("_tier"), F.lit("none")),
+                           f"{lookup.prefix}_candidates": F.coalesce(F.col("_hits"), F.lit(0)).cast("long")})
+        d = d.drop("_id", "_tier", "_hits", "_key", key)
+    return d
+
+
+def _best_matches(keys: DataFrame, lookup: Lookup) -> DataFrame:
+    """``(_key, _id, _tier, _hits)`` for each distinct key that matches.
+
+    All equality tiers run as one join on ``(tier, key)``; all substring tiers run as one
+    gram-blocked join, and only for keys that no equality tier ranked before them resolved.
+    """
+    tiers = lookup.tiers
+    exploded = keys.select("_key", F.posexplode(F.array(*[F.col("_key")[f"_k{i}"] for i in range(len(tiers))]))
                            .alias("_t", "v")).where(F.col("v").isNotNull())
     eq = [(i, t) for i, t in enumerate(tiers) if t.op == "eq"]
     contains = [(i, t) for i, t in enumerate(tiers) if t.op == "contains"]
@@ -111,7 +177,7 @@ def resolve(df: DataFrame, master: DataFrame, tiers: list[Tier], prefix: str,
         raise ValueError(f"unknown tier op {unknown[0]!r}")
     hits = None
     if eq:
-        grouped = (_master_keys(master, eq, id_col).groupBy("_t", "h")
+        grouped = (_master_keys(lookup.master, eq, lookup.id_col).groupBy("_t", "h")
                    .agg(F.min("id").alias("_hid"), F.countDistinct("id").alias("_hn")))
         hits = exploded.join(grouped, (exploded["_t"] == grouped["_t"]) & (exploded["v"] == grouped["h"])
                              ).select("_key", exploded["_t"], "_hid", "_hn")
@@ -124,20 +190,12 @@ def resolve(df: DataFrame, master: DataFrame, tiers: list[Tier], prefix: str,
             settled = hits.where(F.col("_t") < first_contains).select("_key").distinct()
             pending = exploded.join(settled, "_key", "left_anti")
         needles = pending.where(F.col("_t").isin([i for i, _ in contains])).select("_t", "v")
-        pairs = contains_pairs(needles, _master_keys(master, contains, id_col), tags=("_t",))
-        per_value = pairs.groupBy("_t", "v").agg(F.min("id").alias("_hid"),
-                                                 F.countDistinct("id").alias("_hn"))
-        found = pending.join(per_value, ["_t", "v"]).select("_key", "_t", "_hid", "_hn")
+        lowest = contains_lowest(needles, _master_keys(lookup.master, contains, lookup.id_col), tags=("_t",))
+        found = pending.join(lowest, ["_t", "v"]).select("_key", "_t", F.col("low").alias("_hid"), F.col("n").alias("_hn"))
         hits = found if hits is None else hits.unionByName(found)
     best = hits.groupBy("_key").agg(F.min(F.struct("_t", "_hid", "_hn")).alias("_b"))
     names = F.element_at(F.array(*[F.lit(t.name) for t in tiers]), F.col("_b._t") + 1)
-    best = best.select("_key", F.col("_b._hid").alias("_id"), names.alias("_tier"),
-                       F.col("_b._hn").alias("_n"))
-    out = d.join(best, d["_key"].eqNullSafe(best["_key"]), "left").drop(best["_key"])
-    return (out.withColumn(f"{prefix}_id", F.col("_id"))
-            .withColumn(f"{prefix}_tier", F.coalesce(F.col("_tier"), F.lit("none")))
-            .withColumn(f"{prefix}_candidates", F.coalesce(F.col("_n"), F.lit(0)).cast("long"))
-            .drop("_id", "_tier", "_n", "_key", *kcols))
+    return best.select("_key", F.col("_b._hid").alias("_id"), names.alias("_tier"), F.col("_b._hn").alias("_hits"))
 
 
 def lookup(df: DataFrame, master: DataFrame, cell: Column, master_key: Column, prefix: str,
@@ -153,23 +211,6 @@ def lookup(df: DataFrame, master: DataFrame, cell: Column, master_key: Column, p
     return resolve(df, master, [Tier("eq", cell, master_key, "eq", where)], prefix, id_col)
 
 
-def match_any(df: DataFrame, master: DataFrame, cell: Column, master_keys: list[Column],
-              prefix: str, id_col: str = "id") -> DataFrame:
-    """Equality against any of several master keys with no priority between them:
-    the lowest matching id, and the number of distinct matching master rows."""
-    m = None
-    for mk in master_keys:
-        part = master.select(F.col(id_col).alias("id"), mk.alias("h"))
-        m = part if m is None else m.unionByName(part)
-    m = m.where(F.col("h").isNotNull()).distinct()
-    grouped = m.groupBy("h").agg(F.min("id").alias(f"{prefix}_id"),
-                                 F.countDistinct("id").alias(f"{prefix}_candidates"))
-    d = df.withColumn("_mk", cell)
-    out = d.join(grouped, d["_mk"] == grouped["h"], "left").drop("h", "_mk")
-    return out.withColumn(f"{prefix}_candidates",
-                          F.coalesce(F.col(f"{prefix}_candidates"), F.lit(0)).cast("long"))
-
-
 def match_unique(keys: DataFrame, master: DataFrame, key: str, master_key: Column,
                  id_col: str = "id") -> DataFrame:
     """Accepts a match only when exactly one master row has the key:

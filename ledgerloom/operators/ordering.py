@@ -72,6 +72,12 @@ def fill_down(df: DataFrame, values: dict[str, Column], within: tuple[str, ...]
     return out.drop(*[f"_{p}_{c}" for p in "vlc" for c in names])
 
 
+def original_rows(picked: DataFrame, sheet: DataFrame, columns: list[str]) -> DataFrame:
+    """The cells of the sheet rows in ``picked`` (``_source``, ``_row``, ``reject_reason``) as they came,
+    with the reason.  ``sheet`` must hold each row once."""
+    return sheet.select(*columns).join(picked.select(*SHEET_KEYS, "reject_reason"), SHEET_KEYS).select(*columns, "reject_reason")
+
+
 def fill_down_cells(df: DataFrame, cols: list[str]) -> DataFrame:
     """De-duplicates sheet rows and fills the named cells down within each file."""
     return fill_down(distinct_rows(df), {c: cell(c) for c in cols})

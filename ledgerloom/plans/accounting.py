@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import cells as C
 from ledgerloom.operators import ordering as O
-from ledgerloom.operators.matching import Tier, resolve
+from ledgerloom.operators.matching import Lookup, Tier, resolve, resolve_all
 from ledgerloom.plans import sqltext as Q
 from ledgerloom.session import cut_lineage
 from ledgerloom.sources.sinks import RunFolder
@@ -159,12 +159,11 @@ def load_invoices(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 # --- journal entries -------------------------------------------------------
 
-def resolve_account_cells(df: DataFrame, cell: str, accounts: DataFrame, prefix: str) -> DataFrame:
+def account_tiers(cell: str) -> list[Tier]:
     """Account of an account cell: the code equal to its leading digits, else
-    the name equal to the trimmed cell (lowest id)."""
-    tiers = [Tier("code", account_code_digits(cell), F.col("code")),
-             Tier("name", C.cell(cell), F.col("name"))]
-    return resolve(df, accounts, tiers, prefix)
+    the name equal to the trimmed cell."""
+    return [Tier("code", account_code_digits(cell), F.col("code")),
+            Tier("name", C.cell(cell), F.col("name"))]
 
 
 def plan_journal_entries(rows: DataFrame, accounts: DataFrame, journals: DataFrame,
@@ -173,13 +172,13 @@ def plan_journal_entries(rows: DataFrame, accounts: DataFrame, journals: DataFra
     debit when it parses positive, else the credit.  It becomes a debit line on
     its debit account and a credit line on its credit account.  Rows with an
     unresolved account or an amount that is blank or not positive are rejected."""
-    d = O.fill_down(O.distinct_rows(rows), {"doc": C.cell("document_number"),
-                                            "_date": C.cell("date"), "_journal": C.cell("journal")})
+    sheet = cut_lineage(O.fill_down(O.distinct_rows(rows), {"doc": C.cell("document_number"), "_journal": C.cell("journal")}))
+    d = sheet.select("_source", "_row", "doc", "_journal", "account_debit", "account_credit", "debit", "credit")
     comp = company_accounts(accounts, company_id)
-    d = resolve_account_cells(d, "account_debit", comp, "debit_account")
-    d = resolve_account_cells(d, "account_credit", comp, "credit_account")
-    d = resolve(d, journals, [Tier("code", F.lower("_journal"), F.lower("code")),
-                              Tier("name", F.lower("_journal"), F.lower("name"))], "journal")
+    d = resolve_all(d, [Lookup(comp, account_tiers("account_debit"), "debit_account"),
+                        Lookup(comp, account_tiers("account_credit"), "credit_account"),
+                        Lookup(journals, [Tier("code", F.lower("_journal"), F.lower("code")),
+                                          Tier("name", F.lower("_journal"), F.lower("name"))], "journal")])
     debit = C.parse_number("debit")
     credit = C.parse_number("credit")
     d = d.withColumn("amount", F.when(debit > 0, debit).otherwise(credit))
@@ -188,7 +187,8 @@ def plan_journal_entries(rows: DataFrame, accounts: DataFrame, journals: DataFra
               .when(F.col("amount") <= 0, F.lit("bad_amount"))
               .when(F.col("debit_account_id").isNull(), F.lit("unknown_debit_account"))
               .when(F.col("credit_account_id").isNull(), F.lit("unknown_credit_account")))
-    d = cut_lineage(d.withColumn("reject_reason", reason))
+    d = cut_lineage(d.select("_source", "_row", "doc", "journal_id", "debit_account_id", "credit_account_id", "amount",
+                             reason.alias("reject_reason")))
     ok = F.col("reject_reason").isNull()
     keyed = d.where(F.col("doc").isNotNull())
     per_doc = keyed.groupBy("doc").agg(
@@ -209,8 +209,7 @@ def plan_journal_entries(rows: DataFrame, accounts: DataFrame, journals: DataFra
         F.struct(F.lit("credit").alias("side"), F.col("credit_account_id").alias("account_id"),
                  F.lit(0).cast("decimal(18,4)").alias("debit"), F.col("amount").alias("credit")))
     ).alias("l")).select("_source", "_row", "document_number", "l.*")
-    rejects = d.where(~ok).select(*rows.columns, "reject_reason")
-    return DocumentPlan(documents=docs, rows=lines, rejects=rejects)
+    return DocumentPlan(documents=docs, rows=lines, rejects=O.original_rows(d.where(~ok), sheet, rows.columns))
 
 
 def load_journal_entries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

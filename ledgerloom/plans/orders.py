@@ -457,8 +457,9 @@ def plan_purchase_orders(rows: DataFrame, partners: DataFrame, products: DataFra
     purchase or done is locked; another stored one gets the lines whose product
     it lacks (``add_missing``); a new name is created."""
     d = O.fill_down(O.distinct_rows(rows), {"_ref": C.cell("ref_name")})
-    d = d.where(F.col("_ref").isNotNull()).withColumnRenamed("_ref", "order_name")
-    d = d.withColumnRenamed("product_id", "product_cell")
+    d = cut_lineage(d.where(F.col("_ref").isNotNull()).select(
+        F.col("_ref").alias("order_name"), "_source", "_row", "old_code_partner", "partner_code",
+        F.col("product_id").alias("product_cell"), "product_uom_qty"))
     code = C.code("product_cell")
     d = resolve(d, products, [Tier("code", code, F.col("default_code")),
                               Tier("old_code", code, F.col("old_product_code"))], "product")
