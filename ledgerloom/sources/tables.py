@@ -22,7 +22,7 @@ def _text(*names: str) -> T.StructType:
     return T.StructType(_ADDRESS + [T.StructField(n, T.StringType()) for n in names])
 
 
-# Declared layouts of the four raw sheet tables: every business cell is text.
+# Declared layouts of the raw sheet tables: every business cell is text.
 SHEET_SCHEMAS: dict[str, T.StructType] = {
     "order_sheet_rows": _text(
         "ref_name", "date_order", "commitment_date", "client_order_ref", "old_code_partner",
@@ -39,6 +39,14 @@ SHEET_SCHEMAS: dict[str, T.StructType] = {
     "stock_sheet_rows": _text(
         "name", "sequence", "scheduled_date", "picking_type_id", "location_dest_id",
         "partner_id", "origin", "product_id", "product_uom_qty", "price_unit"),
+    "bill_sheet_rows": _text(
+        "name", "invoice_date", "partner_code", "vendor_name", "product_code", "label", "account_code",
+        "analytic_distribution", "quantity", "price_unit", "tax_id"),
+    "master_sheet_rows": _text(
+        "sheet_name", "partner_code", "old_code_partner", "name", "vat", "street", "zip", "state", "country",
+        "payment_term", "bank_name", "acc_number", "currency", "account_receivable", "account_payable",
+        "code", "account_type", "reconcile", "default_code", "product_name", "product_category",
+        "product_type", "sale_ok", "volume", "expense_account"),
 }
 
 
