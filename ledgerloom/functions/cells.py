@@ -79,16 +79,12 @@ def amount(c, thai_digits: bool = True) -> tuple[Column, Column]:
     """(value, error) of an amount cell.
 
     Blank cells and ``-`` give 0 without error; anything that is not a plain
-    number gives 0 with an error.
+    number below 10^14 gives 0 with an error.
     """
     s = number_text(c, thai_digits)
     empty = cell(c).isNull() | s.isin("", "-")
-    ok = s.rlike(NUMBER_PATTERN)
-    value = (F.when(empty, F.lit(0).cast("decimal(18,4)"))
-             .when(ok, s.try_cast("decimal(18,4)"))
-             .otherwise(F.lit(0).cast("decimal(18,4)")))
-    error = ~empty & ~F.coalesce(ok, F.lit(False))
-    return value, error
+    number = F.when(~empty & s.rlike(NUMBER_PATTERN), s.try_cast("decimal(18,4)"))
+    return F.coalesce(number, F.lit(0).cast("decimal(18,4)")), ~empty & number.isNull()
 
 
 def _ymd(y: Column, m: Column, d: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import cells as C
 from ledgerloom.operators import ordering as O
 from ledgerloom.operators.matching import Lookup, Tier, resolve, resolve_all
+from ledgerloom.operators.merge import state_action, with_scalars
 from ledgerloom.plans import sqltext as Q
 from ledgerloom.session import cut_lineage
 from ledgerloom.sources.sinks import RunFolder
@@ -49,16 +50,6 @@ def move_type(sheet_name: Column) -> Column:
     return out
 
 
-def union_sheets(frames: dict[str, DataFrame], tag: str = "sheet_name") -> DataFrame:
-    """Union-all by column name of sheet tabs read separately, each tagged with
-    its tab name; columns missing from a tab are null."""
-    out = None
-    for name, df in frames.items():
-        part = df.withColumn(tag, F.lit(name))
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out
-
-
 def company_accounts(accounts: DataFrame, company_id: int) -> DataFrame:
     return accounts.where(F.col("company_id") == company_id)
 
@@ -70,48 +61,43 @@ def account_code_digits(c) -> Column:
     return F.when(d != "", d)
 
 
-def plain_amount(c) -> Column:
-    """An amount with ``฿``, commas and white space removed, as decimal(18,4);
-    null when blank or not a plain number.  Thai digits are not read."""
-    return C.parse_number(c, thai_digits=False)
-
-
 _CELL_RENAMES = {"partner_id": "partner_cell", "account_id": "account_cell"}
 
 
-def plan_invoices(rows: DataFrame, partners: DataFrame, accounts: DataFrame,
-                  company_id: int = 1) -> DocumentPlan:
+def plan_invoices(rows: DataFrame, partners: DataFrame, accounts: DataFrame, journals: DataFrame,
+                  existing: DataFrame, company_id: int = 1) -> DocumentPlan:
     """Invoices, bills, credit notes and refunds from invoice sheet rows.
 
     The document number fills down within each file; a row left without one
     is rejected.  A document is a (number, type) pair; its date comes from its
     first row, read month first, then day first, then as a serial day, and its
     partner from the last row with any partner cell filled, resolved by code,
-    old code, then exact name (null when that row's cells match no partner).  Lines need a parseable quantity and price; their account is
-    the company account whose code is the cell's leading digits.
+    old code, then exact name (null when that row's cells match no partner).  Lines need a
+    quantity and price that parse or are blank; their account is the company account whose code is
+    the cell's leading digits.  A stored draft of that name and type gets the lines appended, any other stored one is
+    locked; a new document takes the journal whose name contains its first row's cell, else the first of its kind.
     """
     d = O.fill_down(O.distinct_rows(rows), {"doc_name": C.cell("name")})
     d = d.withColumn("move_type", move_type(F.col("sheet_name")))
     d = d.withColumnRenamed("partner_id", "partner_cell").withColumnRenamed("account_id", "account_cell")
-    d = resolve(d, partners, [
-        Tier("code", C.key("partner_code"), F.lower(C.strip_space("partner_code"))),
-        Tier("old_code", C.key("old_partner_code"), F.lower(C.strip_space("old_code_partner"))),
-        Tier("name", C.key("partner_cell"), F.lower(C.strip_space("name")))], "partner")
-    d = resolve(d.withColumn("_acc", account_code_digits("account_cell")),
-                company_accounts(accounts, company_id),
-                [Tier("code", F.col("_acc"), F.col("code"))], "account")
-    qty = plain_amount("quantity")
-    price = plain_amount("price_unit")
+    d = resolve_all(d, [
+        Lookup(partners, [Tier("code", C.key("partner_code"), F.lower(C.strip_space("partner_code"))),
+                          Tier("old_code", C.key("old_partner_code"), F.lower(C.strip_space("old_code_partner"))),
+                          Tier("name", C.key("partner_cell"), F.lower(C.strip_space("name")))], "partner"),
+        Lookup(company_accounts(accounts, company_id), [Tier("code", account_code_digits("account_cell"), F.col("code"))], "account"),
+        Lookup(journals, [Tier("name", C.key("journal"), F.lower("name"), "contains")], "journal")])
+    qty, bad_qty = C.amount("quantity")
+    price, bad_price = C.amount("price_unit")
     d = d.withColumns({"qty": qty, "price": price})
     reason = (F.when(F.col("doc_name").isNull(), F.lit("missing_name"))
               .when(F.col("move_type").isNull(), F.lit("unknown_sheet"))
-              .when(F.col("qty").isNull(), F.lit("bad_quantity"))
-              .when(F.col("price").isNull(), F.lit("bad_price")))
+              .when(bad_qty, F.lit("bad_quantity"))
+              .when(bad_price, F.lit("bad_price")))
     d = cut_lineage(d.withColumn("reject_reason", reason))
     keyed = d.where(F.col("doc_name").isNotNull() & F.col("move_type").isNotNull())
     ok = F.col("reject_reason").isNull()
     docs = keyed.groupBy("doc_name", "move_type").agg(
-        F.min(F.struct("_source", "_row", F.col("invoice_date").alias("d"))).getField("d").alias("_date"),
+        F.min(F.struct("_source", "_row", "invoice_date", "journal_id")).alias("_first"),
         F.max(F.when(F.coalesce(C.cell("partner_code"), C.cell("old_partner_code"),
                                 C.cell("partner_cell")).isNotNull(),
                      F.struct("_source", "_row", F.col("partner_id").alias("p"))))
@@ -122,12 +108,18 @@ def plan_invoices(rows: DataFrame, partners: DataFrame, accounts: DataFrame,
         F.count_if(ok & F.col("account_id").isNull()).cast("int").alias("lines_without_account"),
         F.count_if(~ok).cast("int").alias("rejected_lines"),
         F.sum(F.when(ok, F.col("qty") * F.col("price"))).alias("_amount"))
-    date = C.parse_date(F.col("_date"), ("mdy", "dmy"))
+    docs = docs.withColumn("_date", C.parse_date(F.col("_first.invoice_date"), ("mdy", "dmy")))
+    stored = existing.groupBy(F.col("name").alias("doc_name"), "move_type").agg(F.min(F.struct("id", "state"))["state"].alias("_state"))
+    docs = with_scalars(docs.join(stored, ["doc_name", "move_type"], "left"), journals.agg(
+        *[F.min(F.when(F.col("scope") == scope, F.col("id"))).alias(f"_{scope}") for scope in ("sale", "purchase")]))
+    action = state_action(F.col("_state"), {"draft": "append"}, "create", "reject")
+    usual = F.when(F.col("move_type").startswith("in_"), F.col("_purchase")).otherwise(F.col("_sale"))
     docs = docs.select(
-        F.col("doc_name").alias("name"), "move_type", date.alias("invoice_date"), "partner_id", "ref",
+        F.col("doc_name").alias("name"), "move_type", action.alias("action"), F.col("_date").alias("invoice_date"), "partner_id", "ref",
+        F.when(action == "create", F.coalesce("_first.journal_id", usual)).alias("journal_id"),
         "line_count", "lines_without_account", "rejected_lines",
         F.coalesce(F.col("_amount"), F.lit(0)).cast("decimal(22,4)").alias("amount_untaxed"),
-        F.when(date.isNull(), F.lit("bad_date")).alias("reason"))
+        F.when(action == "reject", "locked").when(F.col("_date").isNull(), "bad_date").alias("reason"))
     audit = d.select("_source", "_row", F.col("doc_name").alias("name"), "move_type",
                      "partner_id", "account_id", "qty", "price",
                      F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
@@ -137,17 +129,18 @@ def plan_invoices(rows: DataFrame, partners: DataFrame, accounts: DataFrame,
     return DocumentPlan(documents=docs, rows=audit, rejects=rejects)
 
 
-INVOICE_COLUMNS = ["name", "move_type", "invoice_date", "partner_id", "line_count",
+INVOICE_COLUMNS = ["name", "move_type", "action", "invoice_date", "partner_id", "journal_id", "line_count",
                    "lines_without_account", "rejected_lines", "amount_untaxed", "reason"]
 
 
 def _invoice_plan(spark: SparkSession, tables_dir: str) -> DocumentPlan:
     t = Tables(spark, tables_dir)
-    return plan_invoices(t.invoice_sheet_rows, t.partner_master, t.account_chart)
+    return plan_invoices(t.invoice_sheet_rows, t.partner_master, t.account_chart,
+                         t.setup_codes.where(F.col("kind") == "journal"), t.existing_invoices)
 
 
 def load_invoices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One row per (document number, type) with its date, partner, line counts
+    """One row per (document number, type) with its action, date, partner, journal, line counts
     and untaxed amount.  Writes the documents, one JSON audit record per sheet row
     and the rejected rows with their original cells."""
     plan = _invoice_plan(spark, tables_dir)
@@ -265,7 +258,8 @@ po AS {Q.lowest_id('partner_master', f"lower({Q.trim('old_code_partner')})")},
 pn AS {Q.lowest_id('partner_master', f"lower({Q.trim('name')})")},
 acc AS {Q.lowest_id('account_chart', 'code', 'company_id = 1')},
 r AS (SELECT k.*, coalesce(pc.id, po.id, pn.id) AS pid, acc.id AS acc_id,
-             {Q.number('quantity', thai=False)} AS q, {Q.number('price_unit', thai=False)} AS p
+             {Q.amount('quantity')} AS q, {Q.amount('price_unit')} AS p,
+             (SELECT min(id) FROM setup_codes s WHERE kind = 'journal' AND contains(lower(s.name), lower({Q.cell('k.journal')}))) AS jid
       FROM k LEFT JOIN pc ON pc.k = lower({Q.cell('k.partner_code')})
              LEFT JOIN po ON po.k = lower({Q.cell('k.old_partner_code')})
              LEFT JOIN pn ON pn.k = lower({Q.cell('k.partner_id')})
@@ -274,9 +268,12 @@ v AS (SELECT *, doc IS NOT NULL AND move_type IS NOT NULL AND q IS NOT NULL AND
 """
 
 INVOICE_DOCUMENTS_SQL = _INVOICE_ROWS + f"""
-SELECT name, move_type, invoice_date, partner_id, line_count, lines_without_account, rejected_lines,
-       amount_untaxed, CASE WHEN invoice_date IS NULL THEN 'bad_date' END AS reason
-FROM (SELECT doc AS name, move_type,
+SELECT d.name, d.move_type, CASE WHEN state IS NULL THEN 'create' WHEN state = 'draft' THEN 'append' ELSE 'reject' END AS action,
+       invoice_date, partner_id,
+       CASE WHEN state IS NULL THEN coalesce(jid, (SELECT min(id) FROM setup_codes WHERE kind = 'journal' AND scope = CASE WHEN d.move_type LIKE 'in%' THEN 'purchase' ELSE 'sale' END)) END AS journal_id,
+       line_count, lines_without_account, rejected_lines,
+       amount_untaxed, CASE WHEN state <> 'draft' THEN 'locked' WHEN invoice_date IS NULL THEN 'bad_date' END AS reason
+FROM (SELECT doc AS name, move_type, arg_min_null(jid, (_source, _row)) AS jid,
              {Q.date('arg_min_null(invoice_date, (_source, _row))', ('mdy', 'dmy'))} AS invoice_date,
              arg_max_null(pid, (_source, _row)) FILTER (WHERE coalesce({Q.cell('partner_code')}, {Q.cell('old_partner_code')},
                                                                {Q.cell('partner_id')}) IS NOT NULL) AS partner_id,
@@ -284,7 +281,8 @@ FROM (SELECT doc AS name, move_type,
              CAST(count(*) FILTER (WHERE ok AND acc_id IS NULL) AS INT) AS lines_without_account,
              CAST(count(*) FILTER (WHERE NOT ok) AS INT) AS rejected_lines,
              CAST(coalesce(sum(q * p) FILTER (WHERE ok), 0) AS DECIMAL(22,4)) AS amount_untaxed
-      FROM v WHERE doc IS NOT NULL AND move_type IS NOT NULL GROUP BY doc, move_type)
+      FROM v WHERE doc IS NOT NULL AND move_type IS NOT NULL GROUP BY doc, move_type) d
+LEFT JOIN (SELECT name, move_type, arg_min(state, id) AS state FROM existing_invoices GROUP BY ALL) s ON s.name = d.name AND s.move_type = d.move_type
 """
 
 JOURNAL_ENTRIES_SQL = f"""

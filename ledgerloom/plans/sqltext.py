@@ -44,6 +44,11 @@ def number(x: str, dtype: str = "DECIMAL(18,4)", thai: bool = True) -> str:
             f"THEN TRY_CAST({s} AS {dtype}) END)")
 
 
+def amount(x: str) -> str:
+    """An amount cell: 0 when blank or ``-``, null when it is no number."""
+    return f"(CASE WHEN {cell(x)} IS NULL OR {num_text(x)} IN ('', '-') THEN 0 ELSE {number(x)} END)"
+
+
 def _ymd(y: str, m: str, d: str) -> str:
     return f"TRY_CAST(printf('%04d-%02d-%02d', TRY_CAST({y} AS INT), TRY_CAST({m} AS INT), TRY_CAST({d} AS INT)) AS DATE)"
 
