@@ -16,7 +16,7 @@ from ledgerloom.operators.merge import (allocate_ids, first_by_key, state_action
 from ledgerloom.plans import sqltext as Q
 from ledgerloom.session import cut_lineage
 from ledgerloom.sources.sinks import RunFolder, write_plan
-from ledgerloom.sources.tables import Tables
+from ledgerloom.sources.tables import SHEET_SCHEMAS, Tables
 
 # Header cells of a sales-order sheet that carry down over a document's later rows.
 SALES_HEADER_CELLS = ("ref_name", "date_order", "partner_code", "old_code_partner", "partner_id",
@@ -139,7 +139,8 @@ def write_sales_order_plan(plan: SalesOrderPlan, out_dir: str | None = None) ->
     numbered = O.positions(O.with_blocks(accepted), ["order_name"], ["_source", "_row"],
                            ["_source", "_blk"], out="sequence")
     run.write("lines", numbered.select("order_name", "sequence", "product_id", "quantity", "_source", "_row"))
-    run.write("rejects", plan.rejects.drop("_blk"))
+    cells = [c for c in SHEET_SCHEMAS["order_sheet_rows"].names if c in plan.rejects.columns]
+    run.write("rejects", plan.rejects.select(*[F.col("product_cell" if c == "product_id" else c).alias(c) for c in cells], "reject_reason"))
     run.write("summary", summarize_orders(orders))
     return orders
 

@@ -256,18 +256,25 @@ def resolve_product_opening(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("cell", "product_id", "product_tier", "product_candidates")
 
 
-def resolve_product_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stock product cells as deliveries find them: code, part of a code, barcode, part of a name,
-    then a code embedded in the text, which must belong to an active product."""
-    t = Tables(spark, tables_dir)
-    text = F.regexp_replace(F.regexp_replace("product_id", "\ufffd", ""), r"(?U)\s+", " ")
-    text = F.regexp_replace(F.regexp_replace(text, r"([(\[]) ", "$1"), r" ([)\]])", "$1")
-    cell = F.lower("cell")
-    embedded = F.regexp_extract("cell", r"[A-Z0-9]{2,}[0-9]{2,}[A-Z0-9]*", 0)
-    tiers = [Tier("code", cell, _lc("default_code")), Tier("code_part", cell, _lc("default_code"), "contains"),
+def delivery_product_cell(c: str) -> Column:
+    """A product cell (blank as null) with single spaces and none just inside brackets."""
+    return C.cell(C.clean_text(c))
+
+
+def product_delivery_tiers(cell_text: str) -> list[Tier]:
+    """Code, part of a code, barcode, part of a name, then a code embedded in the text, which
+    must belong to an active product."""
+    cell = F.lower(cell_text)
+    embedded = F.regexp_extract(cell_text, r"[A-Z0-9]{2,}[0-9]{2,}[A-Z0-9]*", 0)
+    return [Tier("code", cell, _lc("default_code")), Tier("code_part", cell, _lc("default_code"), "contains"),
              Tier("barcode", cell, _lc("barcode")), Tier("name_part", cell, _lc("name"), "contains"),
              Tier("embedded", F.when(embedded != "", F.lower(embedded)), _lc("default_code"), "contains", where=F.col("active"))]
-    out = resolve(_stock_cells(t, C.cell(text)), t.product_master, tiers, "product")
+
+
+def resolve_product_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock product cells as deliveries find them (see :func:`product_delivery_tiers`)."""
+    t = Tables(spark, tables_dir)
+    out = resolve(_stock_cells(t, delivery_product_cell("product_id")), t.product_master, product_delivery_tiers("cell"), "product")
     return out.select("cell", "product_id", "product_tier", "product_candidates")
 
 
