@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import cells as C
 from ledgerloom.operators import ordering as O
 from ledgerloom.operators.matching import Tier, resolve
+from ledgerloom.session import cut_lineage
+from ledgerloom.sources.sinks import RunFolder
 
 # Price rule scope labels and values; blank or unknown is the whole catalogue.
 APPLIED_ON = {
@@ -45,6 +47,14 @@ PRICE_BASE = {
 PRICE_BASE_DEFAULT = "list_price"
 
 
+def write_price_rules(rows: DataFrame, pricelists: DataFrame, products: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Writes the rules of price sheet rows, and the rejected rows with their cells and reasons.  Returns the rules."""
+    d = cut_lineage(price_verdicts(rows, pricelists, products))
+    run = RunFolder(rows.sparkSession, out_dir)
+    run.write("rejects", O.original_rows(d.where("reject_reason IS NOT NULL"), O.distinct_rows(rows), rows.columns))
+    return run.write("rules", _rules(d, rows.columns))
+
+
 def plan_price_rules(rows: DataFrame, pricelists: DataFrame, products: DataFrame) -> DataFrame:
     """Rules from price sheet rows (``pricelist``, ``product_code``,
     ``min_quantity``, ``fixed_price``).
@@ -60,6 +70,11 @@ def plan_price_rules(rows: DataFrame, pricelists: DataFrame, products: DataFrame
     price).  Rows with an unknown list or product, or a price that is not a
     number, are rejected.
     """
+    return _rules(price_verdicts(rows, pricelists, products), rows.columns)
+
+
+def price_verdicts(rows: DataFrame, pricelists: DataFrame, products: DataFrame) -> DataFrame:
+    """The distinct rows with the list and product they name, their numbers, and why they are rejected, if so."""
     d = O.fill_down(O.distinct_rows(rows), {"list_name": C.cell("pricelist")})
     d = resolve(d, pricelists, [Tier("name", F.lower("list_name"), F.lower("name")),
                                 Tier("name_contains", F.lower("list_name"), F.lower("name"), "contains")],
@@ -72,16 +87,19 @@ def plan_price_rules(rows: DataFrame, pricelists: DataFrame, products: DataFrame
     reason = (F.when(F.col("pricelist_id").isNull(), F.lit("unknown_pricelist"))
               .when(F.col("_code").isNotNull() & F.col("product_id").isNull(), F.lit("unknown_product"))
               .when(F.col("fixed_price").isNull(), F.lit("bad_price")))
-    d = d.withColumn("reject_reason", reason)
+    return d.withColumn("reject_reason", reason)
+
+
+def _rules(d: DataFrame, given_columns: list[str]) -> DataFrame:
     ok = d.where(F.col("reject_reason").isNull())
     derived = F.when(F.col("product_id").isNull(), F.lit("3_global")).otherwise(F.lit("1_product"))
     given = {"applied_on": C.vocabulary("applied_on", APPLIED_ON, APPLIED_ON_DEFAULT),
              "compute_price": C.vocabulary("compute_price", COMPUTE_PRICE, COMPUTE_PRICE_DEFAULT),
              "base": C.vocabulary("base", PRICE_BASE, PRICE_BASE_DEFAULT)}
     ok = ok.withColumns({
-        "_applied_on": given["applied_on"] if "applied_on" in rows.columns else derived,
-        "_compute": given["compute_price"] if "compute_price" in rows.columns else F.lit(COMPUTE_PRICE_DEFAULT),
-        "_base": given["base"] if "base" in rows.columns else F.lit(PRICE_BASE_DEFAULT)})
+        "_applied_on": given["applied_on"] if "applied_on" in given_columns else derived,
+        "_compute": given["compute_price"] if "compute_price" in given_columns else F.lit(COMPUTE_PRICE_DEFAULT),
+        "_base": given["base"] if "base" in given_columns else F.lit(PRICE_BASE_DEFAULT)})
     rules = ok.groupBy("pricelist_id", "product_id", "min_quantity").agg(
         F.max_by(F.struct("fixed_price", "_applied_on", "_compute", "_base"), F.struct("_source", "_row")).alias("_l"),
         F.count(F.lit(1)).alias("sheet_rows"),

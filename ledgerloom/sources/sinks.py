@@ -91,19 +91,17 @@ def write_snapshot(snapshot: DataFrame, base: str, run_id: str, dry_run: bool =
     return path
 
 
+def folders(spark: SparkSession, base: str) -> list[str]:
+    """Names of what lies in ``base``, sorted; none when it does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(path)) if fs.exists(path) else []
+
+
 def complete_runs(spark: SparkSession, base: str) -> list[str]:
     """Run ids under ``base`` whose snapshot is complete, oldest first (by name)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
-    runs = []
-    for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if name.startswith("run_id=") and is_complete(spark, f"{base}/{name}"):
-            runs.append(name[len("run_id="):])
-    return sorted(runs)
+    return [name[len("run_id="):] for name in folders(spark, base)
+            if name.startswith("run_id=") and is_complete(spark, f"{base}/{name}")]
 
 
 def read_latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
