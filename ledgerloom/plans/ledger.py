@@ -1,8 +1,8 @@
-"""Journal sheets with one account or one amount on each row."""
+"""Journal sheets with one account or one amount on each row, and the balances they lead to."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import cells as C
@@ -101,6 +101,50 @@ def load_accrual_entries(spark: SparkSession, tables_dir: str, out_dir: str | No
     return plan
 
 
+def account_tiers(cell: str) -> list[Tier]:
+    """The code that a cell starts with, then the name."""
+    return [Tier("code", account_code_digits(cell), F.col("code")), Tier("name", C.cell(cell), F.col("name"))]
+
+
+def plan_postings(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The date, amount and both accounts of each sheet row, or the reason why it can't be posted.
+
+    A document has the date of its first row with a readable one.
+    """
+    numbered = O.fill_down(O.distinct_rows(rows), {"doc": C.cell("document_number")})
+    debit, credit = C.amount("debit")[0], C.amount("credit")[0]
+    d = cut_lineage(numbered.select("_source", "_row", "doc", C.parse_date("date", ("dmy", "mdy")).alias("day"), F.when(debit > 0, debit).otherwise(credit).alias("amount"),
+                                    "account_debit", "account_credit"))
+    days = d.where("doc IS NOT NULL AND day IS NOT NULL").groupBy("doc").agg(F.min(F.struct("_source", "_row", "day")).getField("day").alias("entry_date"))
+    company = accounts.where("company_id = 1")
+    found = resolve_all(d.drop("day").join(days, "doc", "left"), [Lookup(company, account_tiers(c), c) for c in ("account_debit", "account_credit")])
+    reason = (F.when(F.col("doc").isNull(), "missing_number").when(F.col("entry_date").isNull(), "missing_date").when(F.col("amount") <= 0, "missing_amount")
+              .when(F.col("account_debit_id").isNull() | F.col("account_credit_id").isNull(), "unknown_account"))
+    return found.select("_source", "_row", "entry_date", "amount", "account_debit_id", "account_credit_id", reason.alias("reject_reason"))
+
+
+def trial_balance(postings: DataFrame) -> DataFrame:
+    """Balance of each account in each month with postings (entry_date, amount, account_debit_id, account_credit_id)."""
+    wide, none = "decimal(28,4)", F.lit(0).cast("decimal(18,4)")
+    both = F.array(F.struct(F.col("account_debit_id").alias("account_id"), F.col("amount").alias("debit"), none.alias("credit")),
+                   F.struct(F.col("account_credit_id").alias("account_id"), none.alias("debit"), F.col("amount").alias("credit")))
+    months = (postings.select(F.trunc("entry_date", "month").alias("month"), F.inline(both)).groupBy("account_id", "month")
+              .agg(F.sum("debit").cast(wide).alias("debit"), F.sum("credit").cast(wide).alias("credit")))
+    closing = F.sum(F.col("debit") - F.col("credit")).over(Window.partitionBy("account_id").orderBy("month"))
+    months = months.withColumn("closing", closing.cast(wide))
+    return months.select("account_id", "month", (F.col("closing") - F.col("debit") + F.col("credit")).cast(wide).alias("opening"), "debit", "credit", "closing")
+
+
+def build_trial_balance(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly account balances of the journal sheets, to hold against those of the system they come from.
+    Writes the balances, and the rows that can't be posted with reasons."""
+    t = Tables(spark, tables_dir)
+    run = RunFolder(spark, out_dir)
+    postings = run.write("postings", plan_postings(t.journal_sheet_rows, t.account_chart))
+    run.write("rejects", O.original_rows(postings.where("reject_reason IS NOT NULL"), O.distinct_rows(t.journal_sheet_rows), t.journal_sheet_rows.columns))
+    return run.write("balances", trial_balance(postings.where("reject_reason IS NULL")))
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------
 
 _JOURNAL_ROWS = f"""
@@ -135,3 +179,19 @@ SELECT _source, _row, doc AS document_number, entry_date, journal_id, debit_acco
             WHEN partner_code IS NOT NULL AND partner_id IS NULL THEN 'no_partner' END AS reason
 FROM m
 """
+
+TRIAL_BALANCE_SQL = f"""
+WITH f AS (SELECT *, {Q.filled('document_number')} AS doc, {Q.date('date', ('dmy', 'mdy'))} AS day, coalesce({Q.amount('debit')}, 0) AS dr, coalesce({Q.amount('credit')}, 0) AS cr
+           FROM {Q.distinct_rows('journal_sheet_rows')}),
+h AS (SELECT doc, arg_min(day, (_source, _row)) AS day FROM f WHERE doc IS NOT NULL GROUP BY doc),
+c AS {Q.lowest_id('account_chart', 'code', 'company_id = 1')},
+n AS {Q.lowest_id('account_chart', 'name', 'company_id = 1')},
+r AS (SELECT date_trunc('month', h.day) AS month, CASE WHEN dr > 0 THEN dr ELSE cr END AS amount, coalesce(dc.id, dn.id) AS debit_id, coalesce(cc.id, cn.id) AS credit_id
+      FROM f JOIN h USING (doc) LEFT JOIN c dc ON dc.k = regexp_extract({Q.cell('account_debit')}, '^([0-9]+)', 1) LEFT JOIN n dn ON dn.k = {Q.cell('account_debit')}
+             LEFT JOIN c cc ON cc.k = regexp_extract({Q.cell('account_credit')}, '^([0-9]+)', 1) LEFT JOIN n cn ON cn.k = {Q.cell('account_credit')}),
+v AS (SELECT * FROM r WHERE month IS NOT NULL AND amount > 0 AND debit_id IS NOT NULL AND credit_id IS NOT NULL),
+m AS (SELECT account_id, month, sum(debit) AS debit, sum(credit) AS credit
+      FROM (SELECT debit_id AS account_id, month, amount AS debit, 0 AS credit FROM v UNION ALL SELECT credit_id, month, 0, amount FROM v) GROUP BY ALL),
+b AS (SELECT *, sum(debit - credit) OVER (PARTITION BY account_id ORDER BY month) AS closing FROM m)
+SELECT account_id, CAST(month AS DATE) AS month, closing - debit + credit AS opening, debit, credit, closing FROM b
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import cells as C
+from ledgerloom.operators.hierarchy import parent_lines
 from ledgerloom.operators.merge import allocate_ids, with_scalars
 from ledgerloom.session import cut_lineage
 
@@ -80,3 +81,10 @@ def plan_employees(rows: DataFrame, employees: DataFrame | None = None,
         F.when(F.col("_stored").isNull(), F.lit("create")).otherwise(F.lit("update")).alias("action"),
         "department", "department_id", "job", "job_id", "location", "location_id",
         manager.cast("long").alias("manager_id"))
+
+
+def check_reporting_lines(employees: DataFrame) -> DataFrame:
+    """Level, top manager and team size of ``employees`` (employee_id, manager_id), and who can't be
+    loaded because managers lead in a loop."""
+    lines = parent_lines(employees.select(F.col("employee_id").alias("id"), F.col("manager_id").alias("parent_id")))
+    return lines.select(F.col("id").alias("employee_id"), "status", "top_id", "level", F.col("below").alias("team_size"))
