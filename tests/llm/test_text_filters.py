@@ -1,5 +1,7 @@
 """Benchmark leaks, quality rules and page extraction."""
+import random
 import re
+import tracemalloc
 from collections import Counter
 
 from ledgerloom.llm import decontamination, extraction, quality
@@ -33,6 +35,47 @@ def test_an_edited_item_in_many_documents(spark, documents):
     assert decontamination.drop_leaking(docs, benchmark).count() == 0
 
 
+def plain_score(item, text):
+    """Smith-Waterman over the whole text, cell by cell."""
+    best, above = 0, [0] * (len(text) + 1)
+    for word in item:
+        row = [0]
+        for k, other in enumerate(text):
+            row.append(max(0, above[k] + (4 if word == other else -1), above[k + 1] - 1, row[k] - 5))
+        best, above = max(best, *row), row
+    return best
+
+
+def test_leaks_equal_brute_force(spark, documents):
+    """Edits at random places, of exactly a fifth of the words and of up to twice as many."""
+    draw = random.Random(8)
+    items = [invented(800 + k, length).split() for k, length in enumerate([10, 10, 11, 14, 15, 16, 20, 24, 25, 40, 40, 60])]
+    texts, fifths = [], set()
+    for k, item in enumerate(items * 12):
+        exact = k % 2 == 0
+        edits = len(item) // 5 if exact else draw.randint(0, 2 * len(item) // 5)
+        copy = list(item)
+        for place in sorted(draw.sample(range(len(item)), edits), reverse=True):
+            kind = "change" if exact else draw.choice(["change", "drop", "add"])
+            copy[place : place + (kind != "add")] = [] if kind == "drop" else [f"new{draw.randint(0, 9)}"]
+        if exact:
+            fifths.add((k, k % len(items)))
+        texts.append(invented(900 + k, 15).split() + copy + invented(1100 + k, 15).split())
+    expected = {(k, n): score / len(item) for k, text in enumerate(texts) for n, item in enumerate(items)
+                for score in [plain_score(item, text)] if score >= 3 * len(item)}
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id long, text string")
+    found = decontamination.benchmark_leaks(documents([(k, " ".join(text)) for k, text in enumerate(texts)]), benchmark).collect()
+    assert {(r.doc_id, r.item_id): round(5 * r.similarity - 1, 6) for r in found} == {pair: round(score, 6) for pair, score in expected.items()}
+    assert fifths <= set(expected) and len(expected) < len(texts)
+
+
+def test_short_items_are_not_found_by_chance(spark, documents):
+    seven = "which of these is not a planet"
+    docs = documents([(1, "Yes, it is."), (2, "yes"), (3, f"I ask: {seven}?"), (4, "which of those is not a planet"), (5, "YES!"), (5, "YES!")])
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, seven)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, benchmark).collect()) == [(2, 1), (3, 2), (5, 1), (5, 1)]
+
+
 def plain_counts(text):
     """The counts of a text, word by word."""
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -89,3 +132,11 @@ def test_odd_pages(spark):
     assert [found[k].text for k in (0, 1, 2, 3, len(ODD) + 3)] == ["", "", "", "word", ""]
     assert found[5].text == ODD[5] and found[5].n_chars == len(ODD[5])
     assert extraction.extract_text(pages.limit(0)).count() == 0
+
+
+def test_unclosed_tags_take_memory_once():
+    tracemalloc.start()
+    text = extraction.main_text("<div>word " * 50_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert text == " ".join(["word"] * 50_000) and peak < 50_000_000
