@@ -14,6 +14,7 @@ Nulls, empty pages and pages of furniture alone have an empty text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -44,27 +45,35 @@ NEARLY_ALL = 0.85
 
 
 class Lines(HTMLParser):
-    """The lines of a page: text, tags, the numbers of the regions around it from outside in, and whether it is all links."""
+    """The lines of a page: text, tags, the number of the region it is in, and whether it is all links.
+
+    Regions are numbered as they open, from 1; 0 is the page.  ``parents`` and ``articles`` give for each the region
+    around it and the outermost article around it, 0 where there is none.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, int, tuple[int, ...], bool]] = []
-        self.articles: set[int] = set()
-        self.open: list[tuple[str, bool, tuple[int, ...]]] = []  # tag, in furniture, regions
+        self.found: list[tuple[str, int, int, bool]] = []
+        self.parents, self.articles = [0], [0]
+        self.open: list[tuple[str, bool, int]] = []  # tag, in furniture, region
+        self.around: Counter[str] = Counter()  # how often each tag is open
         self.text: list[str] = []
-        self.tags = self.regions = 0
+        self.tags = 0
         self.links = True
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.found.append((text, self.tags, self.open[-1][2] if self.open else (), self.links))
+            self.found.append((text, self.tags, self.open[-1][2] if self.open else 0, self.links))
             self.tags = 0
         self.text, self.links = [], True
 
     def close_to(self, tag: str, within: frozenset[str] = frozenset()) -> None:
         """Closes the innermost open ``tag``, and all in it, unless one of ``within`` is in between."""
+        if not self.around[tag]:
+            return
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
+                self.around.subtract(closed for closed, _, _ in self.open[k:])
                 del self.open[k:]
                 return
             if self.open[k][0] in within:
@@ -75,7 +84,7 @@ class Lines(HTMLParser):
         names, own = ({part.lower() for part in NAME_PARTS.findall(values.get(name, ""))} for name in ("class", "id"))
         if tag not in HEADINGS and (tag != "section" or own <= FURNITURE_NAMES):  # theirs are often made from a title
             names |= own
-        headers = not any(open_tag in ARTICLES for open_tag, _, _ in self.open) and (tag in HEADERS or names & HEADERS)
+        headers = not any(self.around[article] for article in ARTICLES) and (tag in HEADERS or names & HEADERS)
         return bool(tag in FURNITURE or headers or tag not in ("html", "body", *ARTICLES) and (
             names & FURNITURE_NAMES or values.get("role", "").lower() in FURNITURE_ROLES or "hidden" in values
             or re.search(r"display\s*:\s*none", values.get("style", ""))))
@@ -93,13 +102,14 @@ class Lines(HTMLParser):
         if tag in (*ARTICLES, "body"):  # a menu or head that was never closed
             self.close_to("nav", ARTICLES)
             self.close_to("head")
-        inside, regions = (self.open[-1][1], self.open[-1][2]) if self.open else (False, ())
+        inside, region = (self.open[-1][1], self.open[-1][2]) if self.open else (False, 0)
         if tag in REGIONS:
-            self.regions += 1
-            regions = (*regions, self.regions)
-            if tag in ARTICLES:
-                self.articles.add(self.regions)
-        self.open.append((tag, inside or self.furniture(tag, attrs), regions))
+            self.parents.append(region)
+            article = self.articles[region]
+            region = len(self.articles)
+            self.articles.append(article or (region if tag in ARTICLES else 0))
+        self.open.append((tag, inside or self.furniture(tag, attrs), region))
+        self.around[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -116,8 +126,7 @@ class Lines(HTMLParser):
         if not (self.open and self.open[-1][1]):
             self.text.append(data)
             if self.links and any(map(str.isalnum, data)):
-                around = {tag for tag, _, _ in self.open}
-                self.links = "a" in around and not around & HEADINGS
+                self.links = self.around["a"] > 0 and not any(self.around[heading] for heading in HEADINGS)
 
 
 def content_lines(sizes: np.ndarray, tags: np.ndarray) -> np.ndarray:
@@ -137,18 +146,28 @@ def main_text(html: str) -> str:
     page.end_line()
     if not page.found:
         return ""
-    texts, tags, paths, links = zip(*page.found, strict=True)
+    texts, tags, regions, links = zip(*page.found, strict=True)
     sizes = np.array([len(text) for text in texts])
     content = sizes * content_lines(sizes, np.array(tags))
     held: dict[int, int] = {}
-    for path, size in zip(paths, content.tolist(), strict=True):
-        if article := next((region for region in path if region in page.articles), None):
+    for region, size in zip(regions, content.tolist(), strict=True):
+        if article := page.articles[region]:
             held[article] = held.get(article, 0) + size
-    region = max(held, key=held.get, default=None)
-    if region is None or held[region] < NEARLY_ALL * content.sum():
-        needed = [path for path, size, link in zip(paths, content.tolist(), links, strict=True) if size or not link]
-        region = next((region for region in needed[0][::-1] if all(region in path for path in needed)), None)
-    return " ".join(text for text, path in zip(texts, paths, strict=True) if region is None or region in path)
+    chosen = max(held, key=held.get, default=0)
+    if not chosen or held[chosen] < NEARLY_ALL * content.sum():
+        needed = np.bincount([region for region, size, link in zip(regions, content.tolist(), links, strict=True) if size or not link], minlength=len(page.parents)).tolist()
+        total = sum(needed)
+        for region in range(len(needed) - 1, 0, -1):  # regions inside come after those around them
+            if needed[region] == total:
+                break
+            needed[page.parents[region]] += needed[region]
+        else:
+            region = 0
+        chosen = region
+    inside = [chosen == 0]
+    for region in range(1, len(page.parents)):
+        inside.append(region == chosen or inside[page.parents[region]])
+    return " ".join(text for text, region in zip(texts, regions, strict=True) if inside[region])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
