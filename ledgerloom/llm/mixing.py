@@ -7,7 +7,7 @@ its target allows, and once more those of its documents that come first in a see
 random order, up to the target. A document is only ever taken whole.
 
 Nulls and texts without words have size 0 and are repeated like the rest. A null source is a
-source of its own. Rows with the same doc_id are repeated alike.
+source of its own. Rows with the same doc_id and text are repeated alike.
 """
 
 from __future__ import annotations
@@ -34,9 +34,9 @@ def text_size(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def place(doc_id: Column, seed: int) -> Column:
-    """A document's place in the random order."""
-    return F.shiftright(F.xxhash64(F.lit(seed), doc_id), 64 - PLACE_BITS)
+def place(seed: int) -> Column:
+    """A document's place in the random order. The text sets documents without a doc_id, or with the same one, apart."""
+    return F.shiftright(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - PLACE_BITS)
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -92,15 +92,15 @@ def _with_repetitions(rows: DataFrame, sizes: DataFrame) -> DataFrame:
 def mixing_plan(docs: DataFrame, seed: int = 0) -> DataFrame:
     """(doc_id, source, size, source_size, target, taken) for each row of ``docs`` (doc_id, source, text):
     ``taken`` is the words that the mix takes of it, repetitions counted."""
-    sizes = cut_lineage(docs.select("doc_id", "source", text_size(F.col("text")).alias("size"), place(F.col("doc_id"), seed).alias("place")))
+    sizes = cut_lineage(docs.select("doc_id", "source", text_size(F.col("text")).alias("size"), place(seed).alias("place")))
     return _with_repetitions(sizes, sizes).select(
         "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: rows of ``docs`` as often as they are taken."""
-    sizes = cut_lineage(docs.select("source", text_size(F.col("text")).alias("size"), place(F.col("doc_id"), seed).alias("place")))
-    whole = docs.select(F.struct(*docs.columns).alias("row"), "source", place(F.col("doc_id"), seed).alias("place"))
+    sizes = cut_lineage(docs.select("source", text_size(F.col("text")).alias("size"), place(seed).alias("place")))
+    whole = docs.select(F.struct(*docs.columns).alias("row"), "source", place(seed).alias("place"))
     return (_with_repetitions(whole, sizes).select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
             .select("row.*"))
 

@@ -39,6 +39,17 @@ def test_mix_equals_rounds_of_sharing(spark):
     assert mixing.mixing_plan(docs.limit(0)).count() == 0 and mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_documents_without_an_id_are_mixed_one_by_one(spark):
+    rows = [(None if k % 2 else 7, "a", invented(k, 10)) for k in range(300)] + [(k, "b", invented(400 + k, 10)) for k in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    plan = mixing.mixing_plan(docs).where("source = 'a'").collect()
+    assert len(plan) == 300
+    assert abs(sum(r.taken for r in plan) - plan[0].target) <= 10
+    docs = docs.where("source = 'a'")
+    plan = mixing.mixing_plan(docs).collect()
+    assert abs(sum(r.taken for r in plan) - 1.5 * 3000) <= 10
+
+
 def test_small_sections_and_deep_paths_have_templates_of_their_own(spark):
     rows = [(f"http://wide.org/s{k % 150}/{k}", int(k % 150 != 7)) for k in range(150 * 20)]
     rows += [(f"http://deep.org/a/b/c/d/e/f/g/{'bad' if k % 4 == 0 else 'good'}/{k}", int(k % 4 != 0)) for k in range(160)]
