@@ -3,6 +3,8 @@
 So they reach every store that Spark does, and a task that is run again replaces its
 file. Spark's text writer ends each row with a line feed; formats written this way
 let each chunk end with one.
+
+A file has a bounded number of chunks, since each is read back whole.
 """
 
 from __future__ import annotations
@@ -15,16 +17,20 @@ from pyspark.sql import functions as F
 from ledgerloom.session import checkpoint_dir
 
 
+#: Chunks of a file. Writers end a chunk at a few megabytes, so that a file has less than a hundred unless one text is longer.
+FILE_CHUNKS = 8
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path that nothing has yet, in the folder that all executors share."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def write_chunks(chunks: DataFrame, folder: str) -> None:
-    """Writes each partition of ``chunks`` (chunk binary) as one file, a line feed after each chunk.
-    File names sort as partitions do."""
+def write_chunks(chunks: DataFrame, folder: str, file_chunks: int = FILE_CHUNKS) -> None:
+    """Writes ``chunks`` (chunk binary), a line feed after each, and starts a new file after every ``file_chunks`` of a partition.
+    File names sort as partitions do, and as the chunks in them."""
     (chunks.select(F.col("chunk").cast("string").alias("value")).write
-     .option("lineSep", "\n").option("maxRecordsPerFile", 0).option("compression", "none").text(folder))
+     .option("lineSep", "\n").option("maxRecordsPerFile", file_chunks).option("compression", "none").text(folder))
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:

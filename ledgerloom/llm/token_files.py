@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import simple8b
-from ledgerloom.llm.binary_files import new_folder, read_files, write_chunks
+from ledgerloom.llm.binary_files import FILE_CHUNKS, new_folder, read_files, write_chunks
 from ledgerloom.llm.token_counts import byte_symbols
 from ledgerloom.llm.workers import tidy
 from ledgerloom.session import cut_lineage
@@ -104,7 +104,7 @@ def chunks(content: memoryview) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
         at += n_words + 1
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> None:
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, chunk_ids: int = CHUNK_IDS, file_chunks: int = FILE_CHUNKS) -> None:
     """Writes the ids of ``docs`` (doc_id, text), each with ``end_id`` behind it. ``tokenizer`` is the
     path of a file that every executor has."""
 
@@ -117,7 +117,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
                 doc_ids.append(doc_id)
                 texts.append(encoder.ids(text.as_py() or "") + end)
                 size += len(texts[-1]) // 4
-                if size >= CHUNK_IDS:
+                if size >= chunk_ids:
                     yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk(doc_ids, texts)], pa.binary())})
                     doc_ids, texts, size = [], [], 0
         if texts:
@@ -125,7 +125,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
 
     order = ["doc_id", "place"]
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("place")).repartitionByRange(*order).sortWithinPartitions(*order)
-    write_chunks(rows.select("doc_id", "text").mapInArrow(encode, "chunk binary"), folder)
+    write_chunks(rows.select("doc_id", "text").mapInArrow(encode, "chunk binary"), folder, file_chunks)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.binary_files import new_folder, read_files, write_chunks
+from ledgerloom.llm.binary_files import FILE_CHUNKS, new_folder, read_files, write_chunks
 
 SKIPPABLE = 0x184D2A50
 DICTIONARY = 0x184D2A5D
@@ -31,6 +31,8 @@ DICTIONARY_BYTES = 64 * 1024
 #: Records that the dictionary is built from, and the largest payload among them.
 SAMPLE = 400
 SAMPLE_BYTES = 64 * 1024
+#: Compressed records that are written at once.
+CHUNK_BYTES = 2**23
 RECORD_ID = "<urn:page:{}>"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -98,24 +100,32 @@ def dictionary(pages: DataFrame, date: str) -> bytes:
         return b""
 
 
-def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> None:
+def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z",
+                   chunk_bytes: int = CHUNK_BYTES, file_chunks: int = FILE_CHUNKS) -> None:
     """Writes ``pages`` (page_id, url, html). Payloads under ``least_bytes`` are stored each time; ``date`` is that of the capture."""
     shared = dictionary(pages, date)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = zstandard.ZstdCompressionDict(shared) if shared else None
-        writer, first = zstandard.ZstdCompressor(level=3, dict_data=known), bool(shared)
+        writer = zstandard.ZstdCompressor(level=3, dict_data=known)
+        lead = struct.pack("<II", DICTIONARY, len(shared)) + shared if shared else b""
+        made, size, written = [lead], 0, 0
         for batch in batches:
-            made = [struct.pack("<II", DICTIONARY, len(shared)) + shared + LINE_END] if first else []
-            first = False
-            made += [writer.compress(record(r["page_id"], r["url"], (r["html"] or "").encode(), r["first"], r["revisit"], date)) + LINE_END
-                     for r in batch.to_pylist()]
-            yield pa.RecordBatch.from_pydict({"chunk": pa.array(made, pa.binary())})
+            for r in batch.to_pylist():
+                made.append(writer.compress(record(r["page_id"], r["url"], (r["html"] or "").encode(), r["first"], r["revisit"], date)))
+                size += len(made[-1])
+                if size >= chunk_bytes:
+                    yield pa.RecordBatch.from_pydict({"chunk": pa.array([b"".join(made) + LINE_END], pa.binary())})
+                    written += 1
+                    made, size = [] if written % file_chunks else [lead], 0
+        if size:
+            yield pa.RecordBatch.from_pydict({"chunk": pa.array([b"".join(made) + LINE_END], pa.binary())})
 
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.sha1("html"))
     firsts = rows.groupBy("digest").agg(F.min("page_id").alias("first"))
     revisit = (F.octet_length("html") >= least_bytes) & F.coalesce(~F.col("page_id").eqNullSafe(F.col("first")), F.lit(False))
-    write_chunks(rows.join(firsts, "digest").select("page_id", "url", "html", "first", revisit.alias("revisit")).mapInArrow(compress, "chunk binary"), folder)
+    write_chunks(rows.join(firsts, "digest").select("page_id", "url", "html", "first", revisit.alias("revisit")).mapInArrow(compress, "chunk binary"),
+                 folder, file_chunks)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,6 +43,15 @@ def test_token_files_read_back(documents):
     assert token_files.encode_documents(documents([])).count() == 0
 
 
+def test_a_partition_fills_several_token_files(spark, documents):
+    docs = documents((k, invented(k, 30)) for k in range(300)).repartition(1)
+    whole, parts = binary_files.new_folder(spark, "tokens"), binary_files.new_folder(spark, "tokens")
+    token_files.write_token_files(docs, whole, tokenizer("byte_bpe_50k.json"), 2)
+    token_files.write_token_files(docs, parts, tokenizer("byte_bpe_50k.json"), 2, chunk_ids=100, file_chunks=3)
+    assert binary_files.read_files(spark, parts).count() > 10 * binary_files.read_files(spark, whole).count()
+    assert sorted(token_files.token_index(spark, parts).collect()) == sorted(token_files.token_index(spark, whole).collect())
+
+
 @pytest.mark.parametrize("length", [0, 1, 59, 60, 61, 70_000])
 @pytest.mark.parametrize("bits", [0, 1, 5, 16, 31, 62])
 def test_packing_round_trip(length, bits):
@@ -64,6 +73,10 @@ def test_archives_read_back(spark):
         of = first.setdefault(payload, k)
         assert (r.payload_bytes, r.payload_digest) == (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
         assert (r.record_type, r.refers_to, r.payload) == (("response", None, payload) if of == k else ("revisit", of, None))
+    many = binary_files.new_folder(spark, "archives")
+    web_archive.write_archives(pages, many, chunk_bytes=500, file_chunks=3)
+    assert binary_files.read_files(spark, many).count() > 2 * binary_files.read_files(spark, folder).count()
+    assert {r.page_id: r for r in web_archive.read_archives(spark, many).collect()} == found
     empty = binary_files.new_folder(spark, "archives")
     web_archive.write_archives(pages.limit(0), empty)
     assert web_archive.read_archives(spark, empty).count() == 0
