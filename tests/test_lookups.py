@@ -52,3 +52,22 @@ def test_a_prefix_that_most_values_share(spark, monkeypatch):
     assert {tuple(r) for r in M.contains_pairs(asked, hay).collect()} == expected
     lowest = {r.v: (r.low, r.n) for r in M.contains_lowest(asked, hay).collect()}
     assert lowest == {n: (min(k for m, k in expected if m == n), sum(m == n for m, _ in expected)) for n in {n for n, _ in expected}}
+
+
+def broadcasts(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange")
+
+
+def test_only_short_needles_and_common_grams_are_broadcast(spark):
+    names = spark.range(50).select("id", F.format_string("company number %s", "id").alias("h"))
+    asked = names.select(F.substring("h", 9, 20).alias("v"))
+    found = M.contains_lowest(asked, names)
+    assert broadcasts(found) <= 3  # the common 3-grams are on both sides
+    assert {(r.v, r.low, r.n) for r in found.collect()} == {(f"number {k}", k, 11 if 0 < k < 5 else 1) for k in range(50)}
+
+
+def test_an_exact_lookup_broadcasts_no_master_keys(spark):
+    master = spark.range(50).select("id", F.format_string("C%s", "id").alias("code"))
+    keys = master.select(F.struct(F.col("code").alias("_k0")).alias("_key"))
+    lookup = M.Lookup(master, [M.Tier("code", F.col("code"), [F.col("code"), F.upper("code")])], "found")
+    assert broadcasts(M._best_matches(keys, lookup)) == 0
