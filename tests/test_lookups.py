@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import matching as M
-from ledgerloom.plans import accounting, orders, stock
+from ledgerloom.plans import accounting, orders, resolution, stock
 from ledgerloom.sources.tables import Tables
 
 JOBS = {
@@ -71,3 +71,11 @@ def test_an_exact_lookup_broadcasts_no_master_keys(spark):
     keys = master.select(F.struct(F.col("code").alias("_k0")).alias("_key"))
     lookup = M.Lookup(master, [M.Tier("code", F.col("code"), [F.col("code"), F.upper("code")])], "found")
     assert broadcasts(M._best_matches(keys, lookup)) == 0
+
+
+def test_delivery_addresses_prefer_the_parent(spark):
+    partners = spark.createDataFrame([(1, "North depot"), (2, "South Depot"), (3, "Office")], "id long, name string")
+    pairs = spark.createDataFrame([(2, "depot"), (3, "Depot"), (None, "depot"), (3, "harbour"), (9, "office")], "parent_id long, cell string")
+    found = resolution.delivery_addresses(pairs, partners)
+    assert {tuple(r) for r in found.collect()} == {(2, "depot", 2, "parent"), (3, "Depot", 1, "any_partner"), (None, "depot", 1, "any_partner"),
+                                                   (3, "harbour", None, "create"), (9, "office", 3, "any_partner")}
