@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import matching as M
+from ledgerloom.operators.similarity import nearest_texts
 from ledgerloom.plans import accounting, orders, resolution, stock
 from ledgerloom.sources.tables import Tables
 
@@ -79,3 +80,8 @@ def test_delivery_addresses_prefer_the_parent(spark):
     found = resolution.delivery_addresses(pairs, partners)
     assert {tuple(r) for r in found.collect()} == {(2, "depot", 2, "parent"), (3, "Depot", 1, "any_partner"), (None, "depot", 1, "any_partner"),
                                                    (3, "harbour", None, "create"), (9, "office", 3, "any_partner")}
+
+
+def test_similar_texts_are_not_broadcast(spark):
+    rows = spark.range(40).select("id", F.concat(F.lit("supplier "), F.sha2(F.col("id").cast("string"), 256)).alias("text"))
+    assert broadcasts(nearest_texts(rows)) == 0
