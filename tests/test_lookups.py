@@ -85,3 +85,7 @@ def test_delivery_addresses_prefer_the_parent(spark):
 def test_similar_texts_are_not_broadcast(spark):
     rows = spark.range(40).select("id", F.concat(F.lit("supplier "), F.sha2(F.col("id").cast("string"), 256)).alias("text"))
     assert broadcasts(nearest_texts(rows)) == 0
+
+
+def test_suggestions_broadcast_only_short_prefixes_and_common_grams(spark, tables_dir):
+    assert broadcasts(resolution.suggest_partner_matches(spark, tables_dir)) <= 3
