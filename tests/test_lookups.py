@@ -87,5 +87,9 @@ def test_similar_texts_are_not_broadcast(spark):
     assert broadcasts(nearest_texts(rows)) == 0
 
 
+def test_product_variants_are_not_broadcast(spark, tables_dir):
+    assert broadcasts(resolution.match_product_variants(spark, tables_dir)) == 0
+
+
 def test_suggestions_broadcast_only_short_prefixes_and_common_grams(spark, tables_dir):
     assert broadcasts(resolution.suggest_partner_matches(spark, tables_dir)) <= 3
