@@ -29,6 +29,15 @@ def lookup_rows(spark):
     return rows, master, [M.Tier("code", F.col("code"), F.col("m_code")), M.Tier("name", F.col("name"), F.col("m_name"), "contains")]
 
 
+def test_many_keys_are_shuffled_and_find_the_same(spark, monkeypatch):
+    rows, master, tiers = lookup_rows(spark)
+    few = sorted(map(str, M.resolve(rows, master, tiers, "found").collect()))
+    monkeypatch.setattr(M, "FEW_KEYS", 0)
+    many = M.resolve(rows, master, tiers, "found")
+    assert broadcasts(many) <= 3  # short needles, and the common 3-grams on both sides
+    assert sorted(map(str, many.collect())) == few
+
+
 def test_exact_matches_skip_the_substring_tiers_after_them(spark, monkeypatch):
     asked = []
     search = M.contains_lowest
