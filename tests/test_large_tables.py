@@ -38,6 +38,19 @@ def test_many_keys_are_shuffled_and_find_the_same(spark, monkeypatch):
     assert sorted(map(str, many.collect())) == few
 
 
+def test_rows_without_a_key_are_spread(spark, monkeypatch, sizes_unknown):
+    monkeypatch.setattr(M, "FEW_KEYS", 0)
+    _, master, _ = lookup_rows(spark)
+    rows = spark.range(1000).select("id", F.when(F.col("id") < 10, F.format_string("C%s", "id")).alias("code"))
+    found = M.resolve(rows, master, [M.Tier("code", F.col("code"), F.col("m_code"))], "found")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(sizes) == 1000 and max(sizes) < 500
+
+
 def test_exact_matches_skip_the_substring_tiers_after_them(spark, monkeypatch):
     asked = []
     search = M.contains_lowest
