@@ -60,3 +60,10 @@ def test_exact_matches_skip_the_substring_tiers_after_them(spark, monkeypatch):
     tiers = [M.Tier("part", F.col("code"), F.col("m_code"), "contains"), M.Tier("name", name, F.col("m_name")), M.Tier("name_part", name, F.col("m_name"), "contains")]
     M.resolve(rows.where("id IN (5, 50)"), master, tiers, "found").collect()
     assert sorted(asked) == [(0, "C5"), (0, "C50"), (2, "the shop 50")]
+
+
+def test_rejected_rows_are_not_broadcast(spark):
+    sheet = spark.range(20).select(F.lit("a").alias("_source"), F.col("id").alias("_row"), F.lit("x").alias("cell"))
+    picked = sheet.where("_row > 9").withColumn("reject_reason", F.lit("bad"))
+    found = O.original_rows(picked, sheet, sheet.columns)
+    assert broadcasts(found) == 0 and found.count() == 10
