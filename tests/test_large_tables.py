@@ -67,3 +67,7 @@ def test_rejected_rows_are_not_broadcast(spark):
     picked = sheet.where("_row > 9").withColumn("reject_reason", F.lit("bad"))
     found = O.original_rows(picked, sheet, sheet.columns)
     assert broadcasts(found) == 0 and found.count() == 10
+
+
+def test_words_of_cells_are_not_broadcast(spark, tables_dir):
+    assert broadcasts(catalogue.resolve_product_loose(spark, tables_dir)) <= 3  # short words and common 3-grams
