@@ -66,6 +66,8 @@ def test_a_batch_reads_its_buckets_and_a_replay_changes_nothing(spark, tmp_path)
     counts = {r.order_name: r.line_count for r in load.result().collect()}
     assert counts == {**{f"SO{k}": 1 for k in range(40)}, "SO7": 2, "SO99": 1}
     bucket = spark.createDataFrame([("SO7",)], "o string").select(F.pmod(F.hash("o"), F.lit(256)).alias("b")).first().b
+    asked = spark.createDataFrame([("SO99",), ("SO7",)], "order_name string")
+    assert load.batches_of(asked, 1) == [0] and load.batches_of(asked.where("order_name = 'SO99'"), 1) == []
     stored = load.stored_rows([bucket], 1)
     assert f"bucket#" in (plan := stored._jdf.queryExecution().executedPlan().toString()) and "PartitionFilters: [isnotnull(bucket" in plan
     before = {os.path.join(at, f) for at, _, names in os.walk(tmp_path) for f in names}
