@@ -71,3 +71,9 @@ def test_rejected_rows_are_not_broadcast(spark):
 
 def test_words_of_cells_are_not_broadcast(spark, tables_dir):
     assert broadcasts(catalogue.resolve_product_loose(spark, tables_dir)) <= 3  # short words and common 3-grams
+
+
+def test_order_rows_are_kept_as_a_table(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    plan = orders.plan_sales_orders(t.order_sheet_rows, t.partner_master, t.product_master, t.existing_orders)
+    assert any(name.endswith(".parquet") for name in plan.lines.inputFiles())
