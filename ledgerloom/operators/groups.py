@@ -32,10 +32,10 @@ def connected_groups(links: DataFrame) -> DataFrame:
     while True:
         known = hung.unionByName(hung.select(F.col("root").alias("node"), F.col("node").alias("root")))
         lowest = known.groupBy("node").agg(F.min("root").alias("low")).select("node", F.least("node", "low").alias("low"))
-        handed = _hung(known.where("root > node").join(lowest, "node"), F.col("root"), F.col("low"))
+        handed = _hung(known.where("root > node").join(lowest.hint("merge"), "node"), F.col("root"), F.col("low"))
         handed = rounds.hand_on(handed)
         lowest = handed.groupBy("node").agg(F.min("root").alias("low"))
-        others = handed.join(lowest, "node").where("root != low")
+        others = handed.join(lowest.hint("merge"), "node").where("root != low")
         hung = rounds.hand_on(_hung(others, F.col("root"), F.col("low")).unionByName(lowest.withColumnRenamed("low", "root")).distinct())
         after = _state(hung)
         if after == before:

@@ -73,6 +73,12 @@ def test_words_of_cells_are_not_broadcast(spark, tables_dir):
     assert broadcasts(catalogue.resolve_product_loose(spark, tables_dir)) <= 3  # short words and common 3-grams
 
 
+def test_employees_are_not_broadcast(spark):
+    lines = parent_lines(spark.range(1, 30).select("id", F.when(F.col("id") > 1, F.col("id") - 1).alias("parent_id")))
+    assert broadcasts(lines) == 0
+    assert {(r.level, r.below) for r in lines.collect()} == {(k, 28 - k) for k in range(29)}
+
+
 def test_order_rows_are_kept_as_a_table(spark, tables_dir):
     t = Tables(spark, tables_dir)
     plan = orders.plan_sales_orders(t.order_sheet_rows, t.partner_master, t.product_master, t.existing_orders)
