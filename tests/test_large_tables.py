@@ -83,3 +83,12 @@ def test_order_rows_are_kept_as_a_table(spark, tables_dir):
     t = Tables(spark, tables_dir)
     plan = orders.plan_sales_orders(t.order_sheet_rows, t.partner_master, t.product_master, t.existing_orders)
     assert any(name.endswith(".parquet") for name in plan.lines.inputFiles())
+
+
+def test_a_folder_of_files_is_listed_once(spark, tmp_path):
+    (tmp_path / "below").mkdir()
+    for name in ("A1.png", "A2.png", "A1.jpg", "below/A1.png"):
+        (tmp_path / name).write_bytes(b"made-up image")
+    files = FS.spark_files(spark, str(tmp_path / "*.png"))
+    assert "InMemoryFileIndex(1 paths)" in files._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r._file for r in files.collect()) == ["A1.png", "A2.png"]
