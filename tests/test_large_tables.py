@@ -85,6 +85,15 @@ def test_order_rows_are_kept_as_a_table(spark, tables_dir):
     assert any(name.endswith(".parquet") for name in plan.lines.inputFiles())
 
 
+def test_cells_of_files_are_not_shuffled(spark, tmp_path, sizes_unknown):
+    (tmp_path / "a.csv").write_text("Printed today,\nName,Qty\nbolt,2\n")
+    cells = FS.read_delimited(spark, str(tmp_path / "*.csv"), least_columns=2)
+    assert broadcasts(cells) == 1
+    rows = FS.promote_header(cells, ["Qty"])
+    assert broadcasts(rows) == 2
+    assert [(r.Name, r.Qty) for r in rows.collect()] == [("bolt", "2")]
+
+
 def test_a_folder_of_files_is_listed_once(spark, tmp_path):
     (tmp_path / "below").mkdir()
     for name in ("A1.png", "A2.png", "A1.jpg", "below/A1.png"):
