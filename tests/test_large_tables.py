@@ -101,3 +101,11 @@ def test_a_folder_of_files_is_listed_once(spark, tmp_path):
     files = FS.spark_files(spark, str(tmp_path / "*.png"))
     assert "InMemoryFileIndex(1 paths)" in files._jdf.queryExecution().executedPlan().toString()
     assert sorted(r._file for r in files.collect()) == ["A1.png", "A2.png"]
+
+
+def test_error_counts_keep_only_the_cells_they_need(spark, tables_dir, monkeypatch):
+    kept = []
+    write = orders.RunFolder.write
+    monkeypatch.setattr(orders.RunFolder, "write", lambda self, name, df: kept.extend(df.columns) or write(self, name, df))
+    assert orders.summarize_import_errors(spark, tables_dir).count()
+    assert "product_cell" in kept and not {"note", "tags", "price_unit"} & {*kept}
