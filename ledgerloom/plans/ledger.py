@@ -57,7 +57,7 @@ def plan_general_journal(rows: DataFrame, accounts: DataFrame, journals: DataFra
     lines = O.positions(d.where("reject_reason IS NULL"), ["doc"], ["_source", "_row"], ["_source", "_blk"], out="line_no")
     lines = lines.select(F.col("doc").alias("document_number"), "line_no", "journal_id", "entry_date", F.col("account_debit_id").alias("account_id"),
                          "partner_id", F.coalesce("label", "doc").alias("label"), "debit", "credit", "balanced")
-    return lines, O.original_rows(d.where("reject_reason IS NOT NULL"), O.distinct_rows(rows), rows.columns)
+    return lines, O.original_rows(d.where("reject_reason IS NOT NULL"), rows, rows.columns)
 
 
 def _inputs(t: Tables) -> tuple[DataFrame, ...]:
@@ -97,7 +97,7 @@ def load_accrual_entries(spark: SparkSession, tables_dir: str, out_dir: str | No
                    F.struct(F.col("credit_account_id").alias("account_id"), none.alias("debit"), F.col("amount").alias("credit")))
     run.write("lines", plan.where("reason IS NULL").select("document_number", "_source", "_row", "entry_date", "journal_id", "partner_id", F.lit("draft").alias("state"),
                                                            F.inline(both)))
-    run.write("rejects", O.original_rows(plan.where("reason IS NOT NULL").withColumnRenamed("reason", "reject_reason"), O.distinct_rows(t.journal_sheet_rows), t.journal_sheet_rows.columns))
+    run.write("rejects", O.original_rows(plan.where("reason IS NOT NULL").withColumnRenamed("reason", "reject_reason"), t.journal_sheet_rows, t.journal_sheet_rows.columns))
     return plan
 
 
@@ -141,7 +141,7 @@ def build_trial_balance(spark: SparkSession, tables_dir: str, out_dir: str | Non
     t = Tables(spark, tables_dir)
     run = RunFolder(spark, out_dir)
     postings = run.write("postings", plan_postings(t.journal_sheet_rows, t.account_chart))
-    run.write("rejects", O.original_rows(postings.where("reject_reason IS NOT NULL"), O.distinct_rows(t.journal_sheet_rows), t.journal_sheet_rows.columns))
+    run.write("rejects", O.original_rows(postings.where("reject_reason IS NOT NULL"), t.journal_sheet_rows, t.journal_sheet_rows.columns))
     return run.write("balances", trial_balance(postings.where("reject_reason IS NULL")))
 
 

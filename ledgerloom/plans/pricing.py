@@ -51,7 +51,7 @@ def write_price_rules(rows: DataFrame, pricelists: DataFrame, products: DataFram
     """Writes the rules of price sheet rows, and the rejected rows with their cells and reasons.  Returns the rules."""
     d = cut_lineage(price_verdicts(rows, pricelists, products))
     run = RunFolder(rows.sparkSession, out_dir)
-    run.write("rejects", O.original_rows(d.where("reject_reason IS NOT NULL"), O.distinct_rows(rows), rows.columns))
+    run.write("rejects", O.original_rows(d.where("reject_reason IS NOT NULL"), rows, rows.columns))
     return run.write("rules", _rules(d, rows.columns))
 
 

@@ -109,3 +109,11 @@ def test_error_counts_keep_only_the_cells_they_need(spark, tables_dir, monkeypat
     monkeypatch.setattr(orders.RunFolder, "write", lambda self, name, df: kept.extend(df.columns) or write(self, name, df))
     assert orders.summarize_import_errors(spark, tables_dir).count()
     assert "product_cell" in kept and not {"note", "tags", "price_unit"} & {*kept}
+
+
+def test_copies_of_rejected_rows_are_dropped_without_another_shuffle(spark, sizes_unknown):
+    sheet = spark.range(20).select(F.lit("a").alias("_source"), F.col("id").alias("_row"), F.lit("x").alias("cell"))
+    picked = sheet.where("_row > 9").withColumn("reject_reason", F.lit("bad"))
+    found = O.original_rows(picked, sheet.unionByName(sheet), sheet.columns)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert found.count() == 10
