@@ -10,7 +10,7 @@ from ledgerloom.operators import ordering as O
 from ledgerloom.operators.matching import Tier, resolve
 from ledgerloom.plans import resolution as R
 from ledgerloom.plans import sqltext as Q
-from ledgerloom.plans.orders import plan_sales_orders
+from ledgerloom.plans.orders import SALES_PLAN_CELLS, plan_sales_orders
 from ledgerloom.sources.sinks import RunFolder
 from ledgerloom.sources.tables import Tables
 
@@ -32,11 +32,13 @@ def load_sales_order_lines(spark: SparkSession, tables_dir: str, out_dir: str |
     """Every line of the sales orders that are created or get new lines.
 
     Warehouse, pricelist, team and tags are those of the order's first row.  Writes the lines, and the
-    dropped ones with their cells and reasons.
+    dropped ones with their cells and reasons.  Tables of rows are joined by shuffles: Spark goes by the size of
+    compressed files and would broadcast them.
     """
     t = Tables(spark, tables_dir)
     sheet = t.order_sheet_rows
-    plan = plan_sales_orders(sheet, t.partner_master, t.product_master, t.existing_orders)
+    cells = sheet.select(*SALES_PLAN_CELLS, "pricelist_id", "team_id", "price_unit", "discount", "discount_fixed")
+    plan = plan_sales_orders(cells, t.partner_master, t.product_master, t.existing_orders)
     heads = plan.lines.groupBy("order_name").agg(F.min(F.struct(
         "_source", "_row", F.col("h_warehouse_id").alias("warehouse"), C.cell("pricelist_id").alias("pricelist"), C.cell("team_id").alias("team"))).alias("f"))
     heads = heads.join(plan.orders.where(F.col("action").isin("create", "replace_lines")), "order_name", "left_semi").select("order_name", "f.*")
@@ -46,15 +48,15 @@ def load_sales_order_lines(spark: SparkSession, tables_dir: str, out_dir: str |
     warehouses = R.resolve_warehouses(spark, tables_dir).select(F.col("cell").alias("warehouse"), "warehouse_id")
     pricelists = R.resolve_pricelists(spark, tables_dir).select(F.col("cell").alias("pricelist"), "pricelist_id")
     tags = R.resolve_order_tags(spark, tables_dir).select("_source", "_row", "tag_ids")
-    heads = O.join_back(heads.join(warehouses, "warehouse", "left"), pricelists, ["pricelist"]).join(tags, ["_source", "_row"], "left")
+    heads = O.join_back(heads.join(warehouses, "warehouse", "left"), pricelists, ["pricelist"]).join(tags.hint("merge"), ["_source", "_row"], "left")
     none = F.array().cast("array<bigint>")
     heads = heads.select("order_name", "warehouse_id", "pricelist_id", "team_id", F.coalesce("tag_ids", none).alias("tag_ids"))
     accepted = plan.lines.where("line_ok").select("order_name", "_source", "_row", "_blk", "product_id", "quantity", C.amount("price_unit")[0].alias("price_unit"),
                                                   discount_percent("discount").alias("discount"), C.amount("discount_fixed")[0].alias("discount_fixed"))
-    lines = O.positions(accepted.join(heads, "order_name"), ["order_name"], ["_source", "_row"], ["_source", "_blk"], out="sequence")
-    lines = lines.join(R.resolve_taxes_sales(spark, tables_dir).select("_source", "_row", "tax_ids"), ["_source", "_row"], "left")
+    lines = O.positions(accepted.join(heads.hint("merge"), "order_name"), ["order_name"], ["_source", "_row"], ["_source", "_blk"], out="sequence")
+    lines = lines.join(R.resolve_taxes_sales(spark, tables_dir).select("_source", "_row", "tax_ids").hint("merge"), ["_source", "_row"], "left")
     run = RunFolder(spark, out_dir)
-    run.write("dropped", O.original_rows(plan.rejects, O.distinct_rows(sheet), sheet.columns))
+    run.write("dropped", O.original_rows(plan.rejects, sheet, sheet.columns))
     return run.write("lines", lines.select("order_name", "sequence", "product_id", "quantity", "price_unit", "discount", "discount_fixed",
                                            F.coalesce("tax_ids", none).alias("tax_ids"), "warehouse_id", "pricelist_id", "team_id", "tag_ids"))
 

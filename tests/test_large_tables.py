@@ -1,11 +1,13 @@
 """What goes to every task, and what a job reads again, when tables are large."""
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import matching as M
 from ledgerloom.operators import ordering as O
 from ledgerloom.operators.hierarchy import parent_lines
-from ledgerloom.plans import catalogue, orders
+from ledgerloom.plans import catalogue, order_lines, orders
 from ledgerloom.sources import files as FS
 from ledgerloom.sources.tables import Tables
 
@@ -117,3 +119,12 @@ def test_copies_of_rejected_rows_are_dropped_without_another_shuffle(spark, size
     found = O.original_rows(picked, sheet.unionByName(sheet), sheet.columns)
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
     assert found.count() == 10
+
+
+def test_order_lines_are_not_broadcast(spark, tables_dir, monkeypatch):
+    plans = []
+    write = order_lines.RunFolder.write
+    monkeypatch.setattr(order_lines.RunFolder, "write", lambda self, name, df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(self, name, df))
+    order_lines.load_sales_order_lines(spark, tables_dir)
+    assert re.search(r"SortMergeJoin \[order_name#\d+\], \[order_name#\d+\], Inner", plans[-1])
+    assert len(re.findall(r"SortMergeJoin \[_source#\d+, _row#\d+L\], \[_source#\d+, _row#\d+L\], LeftOuter", plans[-1])) >= 2
